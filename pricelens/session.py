@@ -86,3 +86,32 @@ def join_lookup(
     n = lookup.count() if rows is None else rows
     side = F.broadcast(lookup) if n <= BROADCAST_ROWS else lookup
     return df.join(side, on=on, how=how)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs that run Python on executors (Arrow-batched image decoding, model
+    scoring helpers) need the package there; when it is not installed on the
+    executors, a zip of it is distributed with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    zdir = tempfile.mkdtemp(prefix="pricelens-pkg-")
+    zpath = os.path.join(zdir, "pricelens.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zpath)
+    _SHIPPED.add(app)
