@@ -307,6 +307,13 @@ def word_tokens(t: Column) -> Column:
     return F.regexp_extract_all(t, F.lit(WORD_CHARS + "{2,}"), 0)
 
 
+def _ngram_at(toks: Column, n: int):
+    def at(i: Column) -> Column:
+        return F.array_join(F.slice(toks, i, n), " ")
+
+    return at
+
+
 def ngrams(toks: Column, lo: int, hi: int) -> Column:
     """All n-grams for n in lo..hi, unigrams first, each in text order, joined by one space."""
     parts = []
@@ -316,7 +323,5 @@ def ngrams(toks: Column, lo: int, hi: int) -> Column:
             continue
         count = F.greatest(F.size(toks) - (n - 1), F.lit(0))
         idx = F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
-        parts.append(
-            F.transform(idx, lambda i, n=n: F.array_join(F.slice(toks, i, n), " "))
-        )
+        parts.append(F.transform(idx, _ngram_at(toks, n)))
     return parts[0] if len(parts) == 1 else F.concat(*parts)
