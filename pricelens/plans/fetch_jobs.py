@@ -60,3 +60,55 @@ def approx_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("q")[1].alias("p95"),
         F.col("q")[2].alias("p99"),
     )
+
+
+# ---------------------------------------------------------------- resumable image fetch
+
+
+def fetched_images(tb: Tables) -> DataFrame:
+    """All committed fetch outcomes of this catalog (empty when nothing was fetched yet)."""
+    from pricelens.sources import append_table
+    from pricelens.sources.fetch import FETCH_SCHEMA
+
+    current = append_table.read(tb.spark, tb.out("fetched_images"))
+    if current is None:
+        return tb.spark.createDataFrame([], FETCH_SCHEMA).withColumn("fetched_at", F.current_timestamp())
+    return current
+
+
+def latest_fetches(tb: Tables) -> DataFrame:
+    """One row per product: its successful fetch if any, else its latest attempt."""
+    rows = fetched_images(tb)
+    best = F.max_by(F.struct(*[c for c in rows.columns if c not in ("sample_id", "split")]),
+                    F.struct(F.col("ok"), F.col("fetched_at")))
+    return rows.groupBy("sample_id", "split").agg(best.alias("r")).select("sample_id", "split", "r.*")
+
+
+def fetch_missing(tb: Tables, policy=None, fetcher=None, chunks: int = 4) -> DataFrame:
+    """Fetch every pending product not fetched successfully before, committing one run per chunk.
+
+    The work list is split into ``chunks`` by a hash of sample_id; each chunk
+    is committed as soon as it is done, so a stopped job resumes with the
+    chunks it had not finished and never fetches a stored image twice.
+    """
+    from pricelens.operators import assets as asset_ops
+    from pricelens.sources import append_table
+    from pricelens.sources import assets as store
+    from pricelens.sources.fetch import POLICY_PLAIN, fetch_assets
+
+    path = tb.out("fetched_images")
+    pending = asset_ops.pending(tb.products, store.list_assets(tb.table("image_files")))
+    for c in range(chunks):
+        done = fetched_images(tb).where(F.col("ok")).select("sample_id", "split")
+        todo = pending.where(F.pmod(F.xxhash64("sample_id"), F.lit(chunks)) == c).join(
+            done, ["sample_id", "split"], "left_anti"
+        )
+        fetched = fetch_assets(todo, policy or POLICY_PLAIN, fetcher).withColumn("fetched_at", F.current_timestamp())
+        append_table.append(fetched, path)
+    return latest_fetches(tb)
+
+
+def fetch_missing_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download the image of every product with a link and no stored file; resumable, never twice."""
+    out = fetch_missing(Tables(spark, data_dir))
+    return out.drop("content")
