@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.text import strip_blank
 
-EXT_RANK = F.when(F.col("ext") == "jpg", 0).when(F.col("ext") == "jpeg", 1).otherwise(2)
+
+def ext_rank() -> Column:
+    """Preference among a product's files: jpg, then jpeg, then png."""
+    return F.when(F.col("ext") == "jpg", 0).when(F.col("ext") == "jpeg", 1).otherwise(2)
 
 
 def asset_names(products: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def attach(products: DataFrame, listed: DataFrame) -> DataFrame:
     best = (
         listed.where(F.col("stem_id").isNotNull())
         .groupBy("split", F.col("stem_id").alias("sample_id"))
-        .agg(F.min(F.struct(EXT_RANK.alias("r"), F.col("path").alias("p"))).alias("best"))
+        .agg(F.min(F.struct(ext_rank().alias("r"), F.col("path").alias("p"))).alias("best"))
         .select("split", "sample_id", F.col("best.p").alias("img_path"))
     )
     return products.select("sample_id", "split").join(best, ["split", "sample_id"], "left").select(
@@ -153,7 +156,7 @@ def chosen_files(audit_log: DataFrame, listed: DataFrame) -> DataFrame:
         listed.select("path", "ext"), "path"
     )
     return ok.groupBy("split", "sample_id").agg(
-        F.min(F.struct(EXT_RANK.alias("r"), F.col("path").alias("p"))).getField("p").alias("path")
+        F.min(F.struct(ext_rank().alias("r"), F.col("path").alias("p"))).getField("p").alias("path")
     )
 
 

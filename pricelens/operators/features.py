@@ -17,8 +17,15 @@ from pyspark.sql import functions as F
 from pricelens.functions import lexicons as lx
 from pricelens.functions import text as tx
 
-O = F.col("_o")
-T = F.col("_t")
+
+def o_col() -> Column:
+    """The original text column added by ``with_text``."""
+    return F.col("_o")
+
+
+def t_col() -> Column:
+    """The lower-cased text column added by ``with_text``."""
+    return F.col("_t")
 
 
 def with_text(df: DataFrame, text_col: str = "catalog_content") -> DataFrame:
@@ -39,16 +46,16 @@ def log1p(c: Column) -> Column:
 
 
 def tabular_raw_columns() -> "OrderedDict[str, Column]":
-    qty = tx.strict_value(O)
-    unit = tx.strict_unit(O)
-    pack = tx.tabular_pack_count(T)
+    qty = tx.strict_value(o_col())
+    unit = tx.strict_unit(o_col())
+    pack = tx.tabular_pack_count(t_col())
     scaled = tx.scale_quantity(qty, unit)
     return OrderedDict(
-        brand=tx.brand(O),
+        brand=tx.brand(o_col()),
         quantity=scaled,
         pack_count=pack,
         _pack=pack,
-        category=tx.first_keyword(T, lx.TABULAR_CATEGORIES),
+        category=tx.first_keyword(t_col(), lx.TABULAR_CATEGORIES),
     )
 
 
@@ -64,8 +71,8 @@ def tabular_raw(df: DataFrame) -> DataFrame:
 
 
 def value_unit_columns(classes=lx.UNIT_CLASSES_GROCERY) -> "OrderedDict[str, Column]":
-    unit = tx.lenient_unit(T)
-    return OrderedDict(value=tx.lenient_value(T), unit=unit, unit_type=tx.unit_class(unit, classes))
+    unit = tx.lenient_unit(t_col())
+    return OrderedDict(value=tx.lenient_value(t_col()), unit=unit, unit_type=tx.unit_class(unit, classes))
 
 
 def quantity_columns(value: Column, pack: Column) -> "OrderedDict[str, Column]":
@@ -85,24 +92,24 @@ def quantity_columns(value: Column, pack: Column) -> "OrderedDict[str, Column]":
 
 
 def keyword_columns() -> "OrderedDict[str, Column]":
-    score, count = tx.weighted_presence(T, lx.BRAND_WEIGHTS_GROCERY)
+    score, count = tx.weighted_presence(t_col(), lx.BRAND_WEIGHTS_GROCERY)
     cols = OrderedDict(brand_score=score, brand_count=count)
     for name, words in lx.CATEGORIES_GROCERY:
-        cols[f"cat_{name}"] = tx.flag(tx.contains_any(T, words))
-    prem = tx.count_present(T, lx.PREMIUM_GROCERY)
-    budg = tx.count_present(T, lx.BUDGET_GROCERY)
+        cols[f"cat_{name}"] = tx.flag(tx.contains_any(t_col(), words))
+    prem = tx.count_present(t_col(), lx.PREMIUM_GROCERY)
+    budg = tx.count_present(t_col(), lx.BUDGET_GROCERY)
     cols["premium_count"] = prem
     cols["budget_count"] = budg
     cols["quality_score"] = (prem - budg).cast("int")
     for name, words in lx.DIET_GROCERY:
-        cols[name] = tx.flag(tx.contains_any(T, words))
+        cols[name] = tx.flag(tx.contains_any(t_col(), words))
     return cols
 
 
 def storage_columns() -> "OrderedDict[str, Column]":
-    gb = tx.storage_gb(T)
+    gb = tx.storage_gb(t_col())
     return OrderedDict(
-        storage_gb=gb, storage_log=F.log1p(gb), has_storage=tx.flag(gb > 0), ram_gb=tx.ram_gb(T)
+        storage_gb=gb, storage_log=F.log1p(gb), has_storage=tx.flag(gb > 0), ram_gb=tx.ram_gb(t_col())
     )
 
 
@@ -110,10 +117,10 @@ def grocery_columns() -> "OrderedDict[str, Column]":
     """The grocery preset's 44 numeric text columns plus ``unit_type`` (encoded later)."""
     vu = value_unit_columns()
     value = vu["value"]
-    pack = tx.pack_count(T, "grocery")
+    pack = tx.pack_count(t_col(), "grocery")
     q = quantity_columns(value, pack)
     stats = tx.text_stat_columns(F.col("_o"))
-    nums = tx.number_stat_columns(T)
+    nums = tx.number_stat_columns(t_col())
     st = storage_columns()
     kw = keyword_columns()
     cols = OrderedDict(value=value)
@@ -137,8 +144,8 @@ def grocery_columns() -> "OrderedDict[str, Column]":
 
 def robust_columns() -> "OrderedDict[str, Column]":
     """The robust preset's 17 numeric text columns plus ``unit`` (encoded later)."""
-    val = tx.robust_measure(T)
-    pack = tx.robust_pack(T)
+    val = tx.robust_measure(t_col())
+    pack = tx.robust_pack(t_col())
     packd = pack.cast("double")
     cols = OrderedDict(
         val=val,
@@ -153,12 +160,12 @@ def robust_columns() -> "OrderedDict[str, Column]":
         val_x_pack=val * packd,
     )
     for name, words in lx.WORD_FLAGS_ROBUST:
-        cols[name] = tx.flag(T.rlike(tx.whole_word_regex(words)))
-    cols["premium"] = F.regexp_count(T, F.lit(tx.whole_word_regex(lx.PREMIUM_WORDS_ROBUST))).cast("int")
-    cols["txt_len"] = F.length(T).cast("int")
-    cols["word_cnt"] = F.size(tx.tokens(T)).cast("int")
-    cols["digit_cnt"] = F.regexp_count(T, F.lit(r"\p{Nd}")).cast("int")
-    cols["unit"] = tx.unit_class_words(T)
+        cols[name] = tx.flag(t_col().rlike(tx.whole_word_regex(words)))
+    cols["premium"] = F.regexp_count(t_col(), F.lit(tx.whole_word_regex(lx.PREMIUM_WORDS_ROBUST))).cast("int")
+    cols["txt_len"] = F.length(t_col()).cast("int")
+    cols["word_cnt"] = F.size(tx.tokens(t_col())).cast("int")
+    cols["digit_cnt"] = F.regexp_count(t_col(), F.lit(r"\p{Nd}")).cast("int")
+    cols["unit"] = tx.unit_class_words(t_col())
     return cols
 
 
@@ -168,7 +175,7 @@ def robust_columns() -> "OrderedDict[str, Column]":
 def deep_image_columns() -> "OrderedDict[str, Column]":
     vu = value_unit_columns()
     value = vu["value"]
-    pack = tx.pack_count(T, "image")
+    pack = tx.pack_count(t_col(), "image")
     stats = tx.text_stat_columns(F.col("_o"))
     cols = OrderedDict(
         value=value,
@@ -185,10 +192,10 @@ def deep_image_columns() -> "OrderedDict[str, Column]":
         total_volume=value * pack.cast("double"),
     )
     for name, words in lx.CATEGORIES_DEEP_IMAGE:
-        cols[f"cat_{name}"] = tx.flag(tx.contains_any(T, words))
-    cols["premium_count"] = tx.count_present(T, lx.PREMIUM_DEEP_IMAGE)
-    cols["gluten_free"] = tx.flag(tx.contains_any(T, ["gluten free", "gluten-free"]))
-    cols["organic"] = tx.flag(T.contains("organic"))
+        cols[f"cat_{name}"] = tx.flag(tx.contains_any(t_col(), words))
+    cols["premium_count"] = tx.count_present(t_col(), lx.PREMIUM_DEEP_IMAGE)
+    cols["gluten_free"] = tx.flag(tx.contains_any(t_col(), ["gluten free", "gluten-free"]))
+    cols["organic"] = tx.flag(t_col().contains("organic"))
     cols["unit_type"] = vu["unit_type"]
     return cols
 
@@ -196,7 +203,7 @@ def deep_image_columns() -> "OrderedDict[str, Column]":
 def simple_image_columns() -> "OrderedDict[str, Column]":
     vu = value_unit_columns(lx.UNIT_CLASSES_SIMPLE)
     value = vu["value"]
-    pack = tx.pack_count(T, "image")
+    pack = tx.pack_count(t_col(), "image")
     total = value * pack.cast("double")
     cols = OrderedDict(
         value=value,
@@ -209,10 +216,10 @@ def simple_image_columns() -> "OrderedDict[str, Column]":
         total_vol_log=log1p(total),
     )
     for name, words in lx.CATEGORIES_SIMPLE:
-        cols[f"cat_{name}"] = tx.flag(tx.contains_any(T, words))
-    cols["premium"] = tx.count_present(T, lx.PREMIUM_SIMPLE)
-    cols["organic"] = tx.flag(T.contains("organic"))
-    cols["gluten_free"] = tx.flag(T.contains("gluten"))
+        cols[f"cat_{name}"] = tx.flag(tx.contains_any(t_col(), words))
+    cols["premium"] = tx.count_present(t_col(), lx.PREMIUM_SIMPLE)
+    cols["organic"] = tx.flag(t_col().contains("organic"))
+    cols["gluten_free"] = tx.flag(t_col().contains("gluten"))
     cols["unit_type"] = vu["unit_type"]
     return cols
 
@@ -229,36 +236,36 @@ def general_columns() -> "OrderedDict[str, Column]":
         (k, stats[k])
         for k in ("text_len", "word_count", "unique_words", "avg_word_len", "capital_ratio", "digit_ratio")
     )
-    ipq = tx.pack_count(T, "general")
+    ipq = tx.pack_count(t_col(), "general")
     cols["ipq"] = ipq
     cols["ipq_log"] = log1p(ipq)
     cols["ipq_sqrt"] = F.sqrt(ipq.cast("double"))
     cols["ipq_sq"] = (ipq * ipq).cast("double")
     cols["is_multipack"] = tx.flag(ipq > 1)
-    cols.update(tx.number_stat_columns(T, with_range=True))
+    cols.update(tx.number_stat_columns(t_col(), with_range=True))
     st = storage_columns()
     cols.update(st)
-    score, count = tx.weighted_presence(T, lx.BRAND_WEIGHTS_GENERAL)
+    score, count = tx.weighted_presence(t_col(), lx.BRAND_WEIGHTS_GENERAL)
     cols["brand_score"] = score
     cols["brand_count"] = count
     cols["has_premium_brand"] = tx.flag(score >= 4)
     for b in lx.BRAND_FLAGS_GENERAL:
-        cols[f"brand_{b}"] = tx.flag(T.contains(b))
+        cols[f"brand_{b}"] = tx.flag(t_col().contains(b))
     for name, words in lx.CATEGORIES_GENERAL:
-        cols[f"cat_{name}"] = tx.flag(tx.contains_any(T, words))
-    prem = tx.count_present(T, lx.PREMIUM_GENERAL)
-    budg = tx.count_present(T, lx.BUDGET_GENERAL)
+        cols[f"cat_{name}"] = tx.flag(tx.contains_any(t_col(), words))
+    prem = tx.count_present(t_col(), lx.PREMIUM_GENERAL)
+    budg = tx.count_present(t_col(), lx.BUDGET_GENERAL)
     cols["premium_count"] = prem
     cols["budget_count"] = budg
     cols["quality_score"] = (prem - budg).cast("int")
     cols["is_premium"] = tx.flag(prem > budg)
     for name, words in lx.FEATURE_FLAGS_GENERAL:
-        cols[name] = tx.flag(tx.contains_any(T, words))
+        cols[name] = tx.flag(tx.contains_any(t_col(), words))
     for name, words in lx.MATERIAL_FLAGS_GENERAL:
-        cols[name] = tx.flag(tx.contains_any(T, words))
-    cols["color_count"] = tx.count_present(T, lx.COLORS_GENERAL)
-    cols["has_size"] = tx.flag(tx.contains_any(T, lx.SIZE_WORDS_GENERAL))
-    cols["primary_category"] = tx.primary_category(T)
+        cols[name] = tx.flag(tx.contains_any(t_col(), words))
+    cols["color_count"] = tx.count_present(t_col(), lx.COLORS_GENERAL)
+    cols["has_size"] = tx.flag(tx.contains_any(t_col(), lx.SIZE_WORDS_GENERAL))
+    cols["primary_category"] = tx.primary_category(t_col())
     return cols
 
 

@@ -15,8 +15,10 @@ LOG_COLUMNS = [
 ]
 
 
-def is_success(status: Column = F.col("status"), content_type: Column = F.col("content_type")) -> Column:
+def is_success(status: Column | None = None, content_type: Column | None = None) -> Column:
     """HTTP 200 carrying an image (an HTML page with status 200 is a failure)."""
+    status = F.col("status") if status is None else status
+    content_type = F.col("content_type") if content_type is None else content_type
     return F.coalesce((status == 200) & F.lower(content_type).startswith("image/"), F.lit(False))
 
 

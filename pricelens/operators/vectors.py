@@ -186,7 +186,9 @@ def svd_features(
     """
     text = F.col(text_col)
     if strip_accents:
-        text = strip_accents_column(text)
+        # The Python step runs in its own projection, before the JVM-side tokenizer.
+        products = products.select("sample_id", "split", strip_accents_column(text).alias("_stripped"))
+        text = F.col("_stripped")
     docs = products.select("sample_id", "split", ngram_column(text, *ngram_range).alias("ngrams")).persist()
     vocab = fit_vocabulary(docs.where(F.col("split") == "train"), "ngrams", **vocab_kwargs)
     n_terms = vocab.size

@@ -84,13 +84,13 @@ def listing_value_unit(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_count_grocery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items per pack under the grocery preset's nine patterns."""
     df = fx.with_text(Tables(spark, data_dir).products)
-    return df.select("sample_id", tx.pack_count(fx.T, "grocery").alias("pack_count"))
+    return df.select("sample_id", tx.pack_count(fx.t_col(), "grocery").alias("pack_count"))
 
 
 def quantity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-item and total quantities and their transforms, grocery preset."""
     df = fx.with_text(Tables(spark, data_dir).products)
-    df = df.select("sample_id", tx.lenient_value(fx.T).alias("_v"), tx.pack_count(fx.T, "grocery").alias("_p"))
+    df = df.select("sample_id", tx.lenient_value(fx.t_col()).alias("_v"), tx.pack_count(fx.t_col(), "grocery").alias("_p"))
     return fx.project(df, fx.quantity_columns(F.col("_v"), F.col("_p")))
 
 
@@ -106,7 +106,7 @@ def text_stats_of(products: DataFrame) -> DataFrame:
 def number_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics over all plausible numbers written in each listing."""
     df = fx.with_text(Tables(spark, data_dir).products)
-    cols = tx.number_stat_columns(fx.T, with_range=True)
+    cols = tx.number_stat_columns(fx.t_col(), with_range=True)
     return fx.project(df, cols)
 
 
@@ -125,7 +125,7 @@ def keyword_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def primary_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category with the most distinct keyword hits, general lexicon."""
     df = fx.with_text(Tables(spark, data_dir).products)
-    return df.select("sample_id", tx.primary_category(fx.T).alias("primary_category"))
+    return df.select("sample_id", tx.primary_category(fx.t_col()).alias("primary_category"))
 
 
 def robust_measure_pack(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +133,9 @@ def robust_measure_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     df = fx.with_text(Tables(spark, data_dir).products)
     return df.select(
         "sample_id",
-        tx.robust_measure(fx.T).alias("val"),
-        tx.unit_class_words(fx.T).alias("unit"),
-        tx.robust_pack(fx.T).alias("pack"),
+        tx.robust_measure(fx.t_col()).alias("val"),
+        tx.unit_class_words(fx.t_col()).alias("unit"),
+        tx.robust_pack(fx.t_col()).alias("pack"),
     )
 
 
