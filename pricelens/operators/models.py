@@ -1,7 +1,8 @@
 """Boosted-tree price models: profiles, folds, cross-fitting, blending and scoring.
 
-Every fit is an MLlib ``GBTRegressor`` (squared error).  The reference
-libraries' three boosters become three parameter profiles of it.  Fits over
+Every fit is an MLlib ``GBTRegressor`` (squared error).  The three booster
+flavours an ensemble mixes (leaf-wise, symmetric, depth-wise) are three
+parameter profiles of it.  Fits over
 folds and members are independent Spark jobs, so they are submitted from a
 small thread pool and share one checkpointed training frame; scoring chains
 ``transform`` calls, which stay inside the JVM with no shuffle.

@@ -138,19 +138,19 @@ def preview_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def placeholder_link_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links shared by two or more products, with their share of the catalog."""
     products = Tables(spark, data_dir).products.persist()
-    n = products.agg(F.count("*").alias("_n"))
+    n = products.agg(F.count("*")).scalar()
     linked = products.where(F.col("image_link").isNotNull() & (F.col("image_link") != ""))
     shared = linked.groupBy("image_link").agg(
         F.count("*").alias("products"),
         F.count_if(F.col("split") == "train").alias("train"),
         F.count_if(F.col("split") == "test").alias("test"),
     ).where(F.col("products") >= 2)
-    return shared.crossJoin(F.broadcast(n)).select(
+    return shared.select(
         "image_link",
         F.col("products").cast("bigint"),
         F.col("train").cast("bigint"),
         F.col("test").cast("bigint"),
-        (F.col("products") / F.col("_n")).alias("share"),
+        (F.col("products") / n).alias("share"),
     )
 
 
