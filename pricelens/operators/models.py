@@ -25,6 +25,9 @@ from pricelens.session import cut_lineage
 
 PARALLEL_FITS = 4
 
+# Session setting choosing the boosting budget of the model jobs.
+BUDGET_CONF = "pricelens.boosting.budget"
+
 
 @dataclass(frozen=True)
 class Profile:
@@ -70,6 +73,16 @@ class Budget:
     def full() -> "Budget":
         return Budget(rounds=None, depth=None, min_step=None, max_min_leaf=None)
 
+    @staticmethod
+    def from_session(spark) -> "Budget":
+        """The session's budget: ``pricelens.boosting.budget`` = ``capped`` (default) or ``full``."""
+        mode = (spark.conf.get(BUDGET_CONF, None) or "capped").strip().lower()
+        if mode == "full":
+            return Budget.full()
+        if mode == "capped":
+            return Budget()
+        raise ValueError(f"{BUDGET_CONF} must be 'capped' or 'full', not {mode!r}")
+
     def apply(self, p: Profile) -> Profile:
         return replace(
             p,

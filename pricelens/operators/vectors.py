@@ -1,12 +1,12 @@
 """Text vectors: n-grams, vocabulary, TF-IDF and truncated SVD.
 
 * The vocabulary is fitted with two map-side-combined counts (occurrences and
-  documents per term) and a distributed top-k; only the k kept terms reach the
-  driver.
+  documents per term), a distributed top-k and a distributed ranking of the
+  kept terms; no step gathers the vocabulary on the driver.
 * TF-IDF is computed in long form ``(sample_id, term, weight)`` on products
-  already hash-partitioned by ``sample_id``: the vocabulary is broadcast (its
-  size is the parameter k), so counting terms per document and normalizing
-  per document need no further shuffle.
+  already hash-partitioned by ``sample_id``: the vocabulary is broadcast when
+  its counted size allows (it is the parameter k in every preset), so counting
+  terms per document and normalizing per document need no further shuffle.
 * SVD uses ``RowMatrix.computeSVD`` on the training TF-IDF rows (a Gramian
   tree-aggregate plus a small eigen-solve), and the projection multiplies each
   Arrow batch of sparse rows by the broadcast k-column basis.
@@ -26,7 +26,8 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from pricelens.functions import text as tx
-from pricelens.session import ship_package
+from pricelens.operators.encoding import ordered_index
+from pricelens.session import cut_lineage, join_lookup, ship_package
 
 
 def ngram_column(text: Column, lo: int = 1, hi: int = 2) -> Column:
@@ -66,9 +67,10 @@ def fit_vocabulary(
 ) -> Vocabulary:
     """Terms with min_df ≤ df ≤ max_df × N, the k with the greatest total (ties: smaller term).
 
-    ``index`` is the kept term's rank in code-point order.
+    ``index`` is the kept term's rank in code-point order, assigned by a
+    distributed ranking, so a vocabulary without ``k`` never passes through
+    the driver.
     """
-    spark = docs.sparkSession
     bag = docs.select(ngrams).persist()
     n = bag.count()
     total = bag.select(F.explode(ngrams).alias("term")).groupBy("term").agg(F.count("*").alias("total"))
@@ -77,19 +79,12 @@ def fit_vocabulary(
     kept = stats.where((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df) * n))
     if k is not None:
         kept = kept.orderBy(F.col("total").desc(), F.col("term").asc()).limit(k)
-    rows = kept.collect()
+    kept = cut_lineage(kept)
     bag.unpersist()
-    rows.sort(key=lambda r: r["term"].encode("utf-8"))
-    schema = T.StructType(
-        [
-            T.StructField("term", T.StringType()),
-            T.StructField("index", T.IntegerType()),
-            T.StructField("df", T.LongType()),
-            T.StructField("total", T.LongType()),
-        ]
+    terms = ordered_index(kept, "term", "index").join(kept, "term").select(
+        "term", F.col("index").cast("int"), F.col("df").cast("long"), F.col("total").cast("long")
     )
-    terms = spark.createDataFrame([(r["term"], i, r["df"], r["total"]) for i, r in enumerate(rows)], schema)
-    return Vocabulary(terms=terms, n_docs=n)
+    return Vocabulary(terms=cut_lineage(terms), n_docs=n)
 
 
 def tfidf_long(docs: DataFrame, ngrams: str, vocab: Vocabulary) -> DataFrame:
@@ -104,7 +99,7 @@ def tfidf_long(docs: DataFrame, ngrams: str, vocab: Vocabulary) -> DataFrame:
         (F.log((F.lit(1.0 + vocab.n_docs)) / (F.col("df") + 1)) + 1).alias("idf"),
     )
     tokens = docs.select("sample_id", F.explode(ngrams).alias("term"))
-    kept = tokens.join(F.broadcast(idf), "term")
+    kept = join_lookup(tokens, idf, "term", how="inner", rows=vocab.size)
     tf = kept.groupBy("sample_id", "term", "index", "idf").agg(F.count("*").alias("tf"))
     raw = tf.withColumn("raw", (1 + F.log(F.col("tf").cast("double"))) * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("sample_id")))

@@ -135,7 +135,7 @@ class EnsembleResult:
 
 def run_preset(tb: Tables, preset: Preset, budget: mdl.Budget | None = None) -> EnsembleResult:
     spark = tb.spark
-    budget = budget or mdl.Budget()
+    budget = budget or mdl.Budget.from_session(spark)
     profiles = [budget.apply(p) for p in preset.profiles]
     ff = build_features(tb, preset)
     frame = ff.frame

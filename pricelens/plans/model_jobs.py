@@ -1,9 +1,9 @@
 """Model jobs: folds and holdout, the tabular model, single boosters, cross-fitting and the presets.
 
 Boosting budgets: every job takes its preset's profiles through a ``Budget``
-(default: at most 20 rounds, depth 4, step ≥ 0.1) so a run finishes in
-minutes; pass ``Budget.full()`` to the library functions for the preset
-values as stated.
+chosen by the session setting ``pricelens.boosting.budget``.  ``capped`` (the
+default: at most 20 rounds, depth 4, step ≥ 0.1) makes a run finish in
+minutes; ``full`` fits the preset values as stated.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def _tabular_model_dir(tb: Tables) -> str:
 def fit_tabular(tb: Tables, budget: mdl.Budget | None = None) -> DataFrame:
     """Fit the tabular booster on the fitting rows and save it with its median and code maps."""
     spark = tb.spark
-    budget = budget or mdl.Budget()
+    budget = budget or mdl.Budget.from_session(spark)
     raw = fx.tabular_raw(tb.products)
     train_raw = raw.where(F.col("split") == "train")
     model_dir = _tabular_model_dir(tb)
@@ -161,7 +161,7 @@ def fit_booster(spark: SparkSession, data_dir: str) -> DataFrame:
     tb = Tables(spark, data_dir)
     frame, _ = robust_text_frame(tb)
     data = _priced(frame).withColumn("role", holdout_role(F.col("sample_id"))).persist()
-    profile = mdl.Budget().apply(PRESETS["robust"].profiles[0])
+    profile = mdl.Budget.from_session(spark).apply(PRESETS["robust"].profiles[0])
     model = mdl.fit(data.where(F.col("role") == "fit"), profile, label="log_label")
     model.write().overwrite().save(tb.out("models", "robust_text_booster"))
     return model.transform(data.where(F.col("role") == "valid")).select(
@@ -175,7 +175,7 @@ def early_stopped_booster(spark: SparkSession, data_dir: str, rounds: int = 40,
     frame, _ = robust_text_frame(tb)
     data = _priced(frame).withColumn("role", holdout_role(F.col("sample_id"))).persist()
     fitting, valid = data.where(F.col("role") == "fit"), data.where(F.col("role") == "valid")
-    profile = mdl.Budget(rounds=rounds).apply(PRESETS["robust"].profiles[0])
+    profile = replace(mdl.Budget.from_session(spark), rounds=rounds).apply(PRESETS["robust"].profiles[0])
     full = mdl.fit(fitting, profile, label="log_label")
     curve, best, _ = mdl.early_stopping_curve(full, valid.withColumn("label", F.col("log_label")), patience)
     best_model = mdl.fit(fitting, replace(profile, rounds=best), label="log_label")
@@ -191,14 +191,14 @@ def early_stopped_booster(spark: SparkSession, data_dir: str, rounds: int = 40,
     return spark.createDataFrame(rows, schema)
 
 
-def _robust_members() -> list[mdl.Profile]:
-    return [mdl.Budget().apply(p) for p in PRESETS["robust"].profiles]
+def _robust_members(spark: SparkSession) -> list[mdl.Profile]:
+    return [mdl.Budget.from_session(spark).apply(p) for p in PRESETS["robust"].profiles]
 
 
 def _cross_fit_robust_text(tb: Tables):
     frame, _ = robust_text_frame(tb)
     train = _priced(frame).withColumn("fold", fold_of(F.col("sample_id"), 5))
-    models, oof = mdl.cross_fit(train, _robust_members(), ROBUST_WEIGHTS, 5)
+    models, oof = mdl.cross_fit(train, _robust_members(tb.spark), ROBUST_WEIGHTS, 5)
     models.save(tb.spark, tb.out("models", "robust_text_folds"))
     return frame, models, oof
 
@@ -230,7 +230,7 @@ def fit_full_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member fitted once on all priced train rows; test prices are the fixed-weight blend."""
     tb = Tables(spark, data_dir)
     frame, _ = robust_text_frame(tb)
-    fitted = mdl.fit_full(_priced(frame), _robust_members())
+    fitted = mdl.fit_full(_priced(frame), _robust_members(tb.spark))
     for i, m in enumerate(fitted):
         m.write().overwrite().save(tb.out("models", "robust_text_full", f"member={i}"))
     scored = mdl.predict_blend(fitted, ROBUST_WEIGHTS, frame.where(F.col("split") == "test"))
@@ -244,7 +244,7 @@ def tune_booster(spark: SparkSession, data_dir: str, trials: int = 6) -> DataFra
     data = _priced(frame).withColumn("role", holdout_role(F.col("sample_id")))
     data = cut_lineage(data.select("sample_id", "label", "log_label", "features", "role"))
     fitting, valid = data.where(F.col("role") == "fit"), data.where(F.col("role") == "valid")
-    base = mdl.Budget().apply(PRESETS["robust"].profiles[0])
+    base = mdl.Budget.from_session(spark).apply(PRESETS["robust"].profiles[0])
     candidates = mdl.random_profiles(base, trials)
     fitted = mdl.run_parallel([lambda p=p: mdl.fit(fitting, p, label="log_label") for p in candidates])
     scores = [
@@ -271,7 +271,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     tb = Tables(spark, data_dir)
     ff = build_features(tb, PRESETS["robust"])
     train = _priced(ff.frame)
-    model = mdl.fit(train, mdl.Budget().apply(PRESETS["robust"].profiles[0]), label="log_label")
+    model = mdl.fit(train, mdl.Budget.from_session(spark).apply(PRESETS["robust"].profiles[0]), label="log_label")
     imp = model.featureImportances.toArray()
     block_of = {n: b for b, names in ff.blocks.items() for n in names}
     ranked = sorted(range(len(imp)), key=lambda i: (-imp[i], i))[:10]
