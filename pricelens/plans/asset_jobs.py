@@ -65,9 +65,8 @@ def _audit(tb: Tables) -> DataFrame:
 def image_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored file: product, new name and SUCCESS / FAILED / NO_MATCH; written per split."""
     tb = Tables(spark, data_dir)
-    path = tb.out("assets", "audit_log")
-    write_table(_audit(tb), path, partition_by=["split"])
-    return spark.read.parquet(path).select("split", "path", "original", "renamed", "sample_id", "status")
+    written = write_table(_audit(tb), tb.out("assets", "audit_log"), partition_by=["split"])
+    return spark.read.parquet(written).select("split", "path", "original", "renamed", "sample_id", "status")
 
 
 def reconcile_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,14 +104,12 @@ def reconcile_image_store(spark: SparkSession, data_dir: str) -> DataFrame:
     The store's original files are only read, never changed.
     """
     tb = Tables(spark, data_dir)
-    log_path = tb.out("assets", "audit_log")
-    write_table(_audit(tb), log_path, partition_by=["split"])
-    log = spark.read.parquet(log_path)
+    log = spark.read.parquet(write_table(_audit(tb), tb.out("assets", "audit_log"), partition_by=["split"]))
     _publish(tb, log)
     rep = ops.report(log, ops.reconcile(log, tb.products))
-    rep_path = tb.out("assets", "reconciliation_report")
-    write_table(rep, rep_path, fmt="csv")
-    return rep
+    written = write_table(rep, tb.out("assets", "reconciliation_report"))
+    write_table(spark.read.parquet(written), tb.out("assets", "reconciliation_report_csv"), fmt="csv")
+    return spark.read.parquet(written)
 
 
 def image_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

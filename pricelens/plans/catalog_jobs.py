@@ -19,17 +19,16 @@ from pricelens.sources import catalog as cat
 def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean catalog: one row per product with a valid split, written partitioned by split.
 
-    Rows with any other split go to a quarantine table.  The table is
-    overwritten on every run, so a rerun yields the same table.
+    Rows with any other split go to a quarantine table.  Each run writes a new
+    version of both tables, so a rerun yields the same rows.
     """
     tb = Tables(spark, data_dir)
     raw = tb.listings.select(
         *[F.col(f.name).cast(f.dataType) for f in cat.CATALOG_SCHEMA.fields]
     )
     cat.write_table(cat.quarantined(raw), tb.out("catalog_quarantine"))
-    path = tb.out("catalog")
-    cat.write_catalog(cat.clean_catalog(raw), path)
-    return cat.read_catalog(spark, path)
+    written = cat.write_catalog(cat.clean_catalog(raw), tb.out("catalog"))
+    return cat.read_catalog(spark, written)
 
 
 # ---------------------------------------------------------------- tabular
@@ -67,9 +66,7 @@ def extract_tabular_features(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = fx.tabular_raw(tb.products)
     brand_codes, category_codes = tabular_codes(tb, raw)
     feats = encode_tabular(raw, brand_codes, category_codes)
-    path = tb.out("tabular", "features")
-    cat.write_table(feats, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(cat.write_table(feats, tb.out("tabular", "features")))
 
 
 # ---------------------------------------------------------------- grocery building blocks

@@ -102,9 +102,7 @@ def fit_tabular_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the tabular booster on median-filled train features; score the seeded 20% holdout."""
     tb = Tables(spark, data_dir)
     out = fit_tabular(tb)
-    path = tb.out("reports", "tabular_holdout")
-    write_table(out, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_table(out, tb.out("reports", "tabular_holdout")))
 
 
 def score_prices_by_id(spark: SparkSession, data_dir: str) -> DataFrame:

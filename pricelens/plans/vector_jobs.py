@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import vectors as vec
 from pricelens.plans.context import Tables
+from pricelens.sources.catalog import write_table
 
 ROBUST_VOCAB = {"min_df": 5, "max_df": 0.9, "k": 100}
 ROBUST_RANK = 60
@@ -36,9 +37,7 @@ def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     tb = Tables(spark, data_dir)
     docs = _docs(tb).where(F.col("split") == "train")
     vocab = vec.fit_vocabulary(docs, "ngrams", **ROBUST_VOCAB)
-    path = tb.out("vectors", "robust_vocabulary")
-    vocab.terms.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_table(vocab.terms, tb.out("vectors", "robust_vocabulary")))
 
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

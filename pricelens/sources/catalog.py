@@ -85,24 +85,46 @@ def clean_catalog(listings: DataFrame) -> DataFrame:
     return distinct_listings(valid_split(listings)).select(*CATALOG_SCHEMA.fieldNames())
 
 
-def write_catalog(df: DataFrame, path: str) -> None:
-    """Write the clean catalog partitioned by split; a rerun replaces the whole table."""
-    df.write.mode("overwrite").partitionBy("split").parquet(path)
+def next_version(spark: SparkSession, path: str) -> str:
+    """Folder of the next version ``v=<n>`` of the table at ``path`` (after every version present)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    taken = [-1]
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("v=") and name[2:].isdigit():
+                taken.append(int(name[2:]))
+    return f"{path.rstrip('/')}/v={max(taken) + 1}"
+
+
+def write_catalog(df: DataFrame, path: str) -> str:
+    """Write the clean catalog, partitioned by split, as a new version; return its folder."""
+    target = next_version(df.sparkSession, path)
+    df.write.mode("errorifexists").partitionBy("split").parquet(target)
+    return target
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*CATALOG_SCHEMA.fieldNames())
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Write a feature table, audit log or report, replacing what was there."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
+    """Write a feature table, audit log or report as a new version ``v=<n>``; return its folder.
+
+    Earlier versions are never overwritten, so a DataFrame read from one stays
+    valid while a rerun writes the next; the newest folder is the current table.
+    """
+    target = next_version(df.sparkSession, path)
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
+        writer.option("header", True).option("escape", '"').csv(target)
     else:
-        writer.parquet(path)
+        writer.parquet(target)
+    return target
 
 
 def write_predictions(df: DataFrame, root: str, run_id: str) -> str:
