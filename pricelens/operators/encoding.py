@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pricelens.session import BROADCAST_ROWS
+from pricelens.sources import keyed_table
+from pricelens.sources.catalog import next_version
 
 
 def ordered_index(values: DataFrame, col: str, index_col: str = "code") -> DataFrame:
@@ -58,12 +60,17 @@ def apply_codes(df: DataFrame, codes: DataFrame, col: str, out: str, unseen: int
     )
 
 
-def save_codes(codes: DataFrame, path: str) -> None:
-    codes.write.mode("overwrite").parquet(path)
+def save_codes(codes: DataFrame, path: str) -> str:
+    """Save a code map as a new version under ``path`` and return the version's folder."""
+    target = next_version(codes.sparkSession, path)
+    codes.write.mode("errorifexists").parquet(target)
+    return target
 
 
 def load_codes(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The code map saved at ``path``: its newest committed version, or the folder itself."""
+    latest = keyed_table.read(spark, path)
+    return latest if latest is not None else spark.read.parquet(path)
 
 
 def codes_path(root: str, name: str) -> str:

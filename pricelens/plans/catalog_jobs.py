@@ -39,11 +39,11 @@ def tabular_codes(tb: Tables, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     train = raw.where(F.col("split") == "train")
     brand_codes = encoding.fit_codes(train, "brand")
     category_codes = encoding.fit_codes(train, "category")
-    encoding.save_codes(brand_codes, tb.out("tabular", "brand_codes"))
-    encoding.save_codes(category_codes, tb.out("tabular", "category_codes"))
+    brand_saved = encoding.save_codes(brand_codes, tb.out("tabular", "brand_codes"))
+    category_saved = encoding.save_codes(category_codes, tb.out("tabular", "category_codes"))
     return (
-        encoding.load_codes(tb.spark, tb.out("tabular", "brand_codes")),
-        encoding.load_codes(tb.spark, tb.out("tabular", "category_codes")),
+        encoding.load_codes(tb.spark, brand_saved),
+        encoding.load_codes(tb.spark, category_saved),
     )
 
 
@@ -150,8 +150,8 @@ def encoded_preset(tb: Tables, preset: str, products: DataFrame | None = None) -
         return raw.drop("split")
     raw = raw.persist()
     codes_path = tb.out("codes", preset)
-    encoding.save_codes(encoding.fit_codes(raw.where(F.col("split") == "train"), label), codes_path)
-    codes = encoding.load_codes(tb.spark, codes_path)
+    saved = encoding.save_codes(encoding.fit_codes(raw.where(F.col("split") == "train"), label), codes_path)
+    codes = encoding.load_codes(tb.spark, saved)
     cols = [c for c in raw.columns if c not in ("split", label)]
     return encoding.apply_codes(raw, codes, label, out, unseen).select(*cols, out)
 

@@ -63,12 +63,12 @@ def fit_tabular(tb: Tables, budget: mdl.Budget | None = None) -> DataFrame:
     model_dir = _tabular_model_dir(tb)
     brand_codes = encoding.fit_codes(train_raw, "brand")
     category_codes = encoding.fit_codes(train_raw, "category")
-    encoding.save_codes(brand_codes, os.path.join(model_dir, "brand_codes"))
-    encoding.save_codes(category_codes, os.path.join(model_dir, "category_codes"))
+    brand_saved = encoding.save_codes(brand_codes, os.path.join(model_dir, "brand_codes"))
+    category_saved = encoding.save_codes(category_codes, os.path.join(model_dir, "category_codes"))
     feats = catalog_jobs.encode_tabular(
         raw,
-        encoding.load_codes(spark, os.path.join(model_dir, "brand_codes")),
-        encoding.load_codes(spark, os.path.join(model_dir, "category_codes")),
+        encoding.load_codes(spark, brand_saved),
+        encoding.load_codes(spark, category_saved),
     )
     labelled = feats.join(
         tb.train_priced.select("sample_id", "price"), "sample_id"
