@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import personal_data, token_counts
-from pricelens.session import load_table
+from pricelens.llm import decontaminate, language, personal_data, token_counts
+from pricelens.session import checkpoint_dir, load_table
 
 TOKEN_LIMIT = 2048  # tokens of a training sequence
 
@@ -42,3 +42,28 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(personal_data.joined(base).cast("binary"), 256).alias("base_sha256"),
         personal_data.joined(F.col("spans")).alias("spans"),
     )
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language; a third of the ids is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    network = language.fit_languages(docs.where(~held_out))
+    return language.with_language(docs.drop("lang"), network).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
+def find_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats benchmark items word by word."""
+    checkpoint_dir(spark)
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontaminate.overlap(docs, load_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        "contaminated",
+    )

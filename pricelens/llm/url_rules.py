@@ -62,6 +62,11 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def small(side: DataFrame, rules: int) -> DataFrame:
+    """Mark a table with a few rows for each rule for broadcast, unless there are very many rules."""
+    return F.broadcast(side) if rules <= BROADCAST_RULES else side
+
+
 def judge(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to each row.
 
@@ -75,21 +80,16 @@ def judge(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:
     tokens = sites.select(
         "host", "path", F.explode(F.array_distinct(F.split(F.lower(F.concat_ws(" ", "host", "path")), "[^a-z0-9]+"))).alias("token")
     )
-    listed = spark.createDataFrame(
-        [(i, r.name, r.verdict, r.pattern, list(r.tokens), r.listed) for i, r in enumerate(rules)],
-        "id int, name string, rule_verdict string, pattern string, tokens array<string>, listed boolean",
-    )
-    small = F.broadcast if len(rules) <= BROADCAST_RULES else (lambda side: side)
-    rule_tokens = listed.select("id", F.explode("tokens").alias("token"))
-    found = tokens.join(small(rule_tokens.select("token").distinct()), "token").groupBy("token").agg(F.count("*").alias("urls"))
-    rarest = (
-        rule_tokens.join(found, "token", "left")
-        .groupBy("id")
-        .agg(F.min(F.struct(F.coalesce("urls", F.lit(0)).alias("urls"), "token"))["token"].alias("token"))
+    # Each rule is filed under its rarest token; the counts that reach the driver are of the rules' own tokens only.
+    named = spark.createDataFrame([(token,) for rule in rules for token in rule.tokens], "token string").distinct()
+    counted = tokens.join(small(named, len(rules)), "token").groupBy("token").agg(F.count("*").alias("urls"))
+    urls = {row["token"]: row["urls"] for row in counted.collect()}
+    index = spark.createDataFrame(
+        [(min(r.tokens, key=lambda t: (urls.get(t, 0), t)), r.name, r.verdict, r.pattern, r.listed) for r in rules],
+        "token string, name string, rule_verdict string, pattern string, listed boolean",
     )
-    index = listed.drop("tokens").join(rarest, "id")
     fits = (
-        tokens.join(small(index), "token")
+        tokens.join(small(index, len(rules)), "token")
         .where(F.expr("concat(host, path) rlike pattern"))
         .groupBy("host", "path")
         .agg(F.max(F.struct("listed", F.length("name"), F.col("rule_verdict") == "block", "name", "rule_verdict")).alias("best"))
