@@ -84,11 +84,16 @@ def phrase_matches(docs: DataFrame, items: DataFrame, window: int = 13) -> DataF
         .agg(F.count("*").alias("agree"))
     )
     sizes = phrases.select("item_id", "words", F.least(F.lit(window), F.size("words")).alias("least"))
-    likely = starts.join(small(sizes), "item_id").where(F.col("agree") >= F.least(F.lit(ANCHORS), F.col("least")))
+    likely = (
+        starts.join(small(sizes.drop("words")), "item_id")
+        .where(F.col("agree") >= F.least(F.lit(ANCHORS), F.col("least")))
+        .join(small(sizes.drop("least")), "item_id")
+        .checkpoint()
+    )
     # The item's words beside the document's.  An item may begin before the document does; those words have no counterpart.
     ahead = F.greatest(F.lit(0), -F.col("shift"))
     there = F.slice(raw_words(F.col("text")), F.greatest(F.lit(1), F.col("shift") + 1), F.size("words") - ahead)
-    texts = docs.join(likely, "doc_id").select(
+    texts = docs.join(small(likely), "doc_id").select(
         "doc_id", "item_id", "shift", "least",
         F.zip_with("words", F.concat(F.array_repeat(F.lit(""), ahead), there), lambda word, other: F.when(lowered(other) == word, "1").otherwise("0")).alias("agreement"),
     )

@@ -111,10 +111,13 @@ SITE_RULES = [
     site_rule("block", "net", "/es/"),
     site_rule("block", "net", "/fr/"),
 ]
-# Addresses that lead to no readable text wherever they are.
+# Files that hold no readable text, and hosts named for advertising or adult content, wherever they are.
 GENERAL_RULES = [
     Rule(f"*.{ending}", "block", rf"(?i)/[^/]*\.{ending}$", (ending,), listed=False)
     for ending in ("css", "exe", "gif", "jpg", "js", "mp4", "png", "zip")
+] + [
+    Rule(f"{word}-*", "block", rf"^(?:[^/]*[.-])?{word}[.-]", (word,), listed=False)
+    for word in ("ads", "adult", "casino", "porn", "track")
 ]
 
 
