@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import decontaminate, language, personal_data, token_counts
+from pricelens.llm import decontaminate, jaccard, language, personal_data, token_counts
 from pricelens.session import checkpoint_dir, load_table
 
 TOKEN_LIMIT = 2048  # tokens of a training sequence
@@ -67,3 +67,9 @@ def find_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word sequences."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return jaccard.similarity_groups(docs, width=3, percent=90)
