@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import decontaminate, jaccard, language, personal_data, token_counts
+from pricelens.llm import decontaminate, jaccard, language, personal_data, pieces, token_counts
 from pricelens.session import checkpoint_dir, load_table
 
 TOKEN_LIMIT = 2048  # tokens of a training sequence
@@ -73,3 +73,14 @@ def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word sequences."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
     return jaccard.similarity_groups(docs, width=3, percent=90)
+
+
+def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as piece ids, with its length and a digest of what the ids decode to."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    vocabulary = pieces.read_pieces(tokenizer_file("piece_bpe_32k.model"))
+    encoded = pieces.encode(docs, vocabulary)
+    text = pieces.decoded(F.col("ids"), vocabulary, spark)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.sha2(text.cast("binary"), 256).alias("decoded_sha256")
+    )
