@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import decontaminate, jaccard, language, personal_data, pieces, token_counts
+from pricelens.llm import decontaminate, jaccard, language, personal_data, pieces, repeats, token_counts
 from pricelens.session import checkpoint_dir, load_table
 
 TOKEN_LIMIT = 2048  # tokens of a training sequence
@@ -84,3 +84,9 @@ def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.sha2(text.cast("binary"), 256).alias("decoded_sha256")
     )
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without passages that the corpus holds more than once."""
+    found = repeats.without_repeats(load_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

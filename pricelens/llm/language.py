@@ -154,7 +154,7 @@ def fit_languages(labelled: DataFrame) -> LanguageNetwork:
     """Train on ``labelled`` (``doc_id``, ``text``, ``lang``): at most ``TEXTS_PER_LANGUAGE`` texts of each language.
 
     The sample is the texts with the smallest hashes of ``doc_id``, and of each up to ``WINDOWS_PER_TEXT`` windows at
-    even distances over its whole length reach the driver.
+    even distances over its whole length reach the driver.  Without any labelled text every language is unknown.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -184,7 +184,7 @@ def fit_languages(labelled: DataFrame) -> LanguageNetwork:
         .sort_values(["doc_id", "place", "lang"])
     )
     if sample.empty:
-        raise ValueError("no labelled text to learn from")
+        return train(np.zeros((0, WINDOW), np.uint8), np.zeros(0, int), [UNKNOWN])
     languages = sorted(sample["lang"].unique())
     windows = np.frombuffer(b"".join(sample["window"]), np.uint8).reshape(-1, WINDOW)
     return train(windows, np.searchsorted(languages, sample["lang"]), languages)
