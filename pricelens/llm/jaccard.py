@@ -32,6 +32,7 @@ from pricelens.session import checkpoint_dir, ship_package
 
 MOST_SHARED = 4  # greatest k that a document may choose
 POOL = 2  # width of the counted hash range, in prefixes
+BITS = 512  # size of a set's parities
 COMPARE_COST = 10  # cost of comparing a pair, in list entries read
 BROADCAST_ROWS = 200_000  # rows of one or two ids
 
@@ -92,14 +93,24 @@ def described(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def whole_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id`` and all ``elements`` of its set."""
+    """``doc_id``, all ``elements`` of its set and their ``parities``."""
 
     def elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [ngram_set(text, width).view(np.int64) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "elements": sets})
+            sets = [ngram_set(text, width) for text in batch["text"]]
+            own = {"elements": [s.view(np.int64) for s in sets], "parities": list(map(parities, sets))}
+            yield pd.DataFrame({"doc_id": batch["doc_id"], **own})
 
-    return docs.select("doc_id", "text").mapInPandas(elements, "doc_id long, elements array<long>")
+    return docs.select("doc_id", "text").mapInPandas(elements, "doc_id long, elements array<long>, parities array<long>")
+
+
+def parities(elements: np.ndarray) -> np.ndarray:
+    """For each of ``BITS`` parts of the hash range, whether it holds an odd number of elements, packed into longs.
+
+    Two sets differ in at least as many elements as their parities differ in bits.
+    """
+    odd = np.bincount((elements % np.uint64(BITS)).astype(np.int64), minlength=BITS).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64)
 
 
 def small(side: DataFrame) -> DataFrame:
@@ -111,7 +122,7 @@ def similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
     """Those of ``pairs`` (``a``, ``b``) whose whole sets reach the threshold."""
     pairs = pairs.checkpoint()
     wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id")
-    sets = whole_sets(docs.join(small(wanted), "doc_id", "left_semi"), width).checkpoint()
+    sets = whole_sets(docs.join(small(wanted), "doc_id", "left_semi"), width).drop("parities").checkpoint()
     left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
     both = F.size(F.array_intersect("left", "right"))
     return (
@@ -124,7 +135,8 @@ def similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
 
 
 def prefixes(classes: DataFrame, percent: int) -> DataFrame:
-    """The inverted lists: ``element``, ``doc_id``, ``n`` and ``k``, how many elements a similar document must share.
+    """The inverted lists: ``element``, ``doc_id``, ``n``, ``k`` (how many elements a similar document must share) and
+    ``shareable`` (how many it can share at most, as the others are known to be in no second document).
 
     Elements that only one document has lead to no pair and are left out.
     """
@@ -147,7 +159,7 @@ def prefixes(classes: DataFrame, percent: int) -> DataFrame:
     return (
         ranked.withColumn("k", F.array_min(F.array_compact(F.array(*costs)))["k"])
         .where(F.col("place") < first + F.col("k") - 1)
-        .select("element", "doc_id", "n", "k")
+        .select("element", "doc_id", "n", "k", (F.col("n") - F.col("alone")).alias("shareable"))
     )
 
 
@@ -165,25 +177,40 @@ def leading_pairs(lists: DataFrame) -> DataFrame:
     )
 
 
-def remaining_pairs(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs from different groups that share enough elements.
-
-    Of each list, only members outside its largest group look for partners, so one large group is never paired with itself.
-    """
+def open_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """Lists whose members belong to more than one group, each member with its ``own`` group and the list's ``largest``."""
     member = lists.join(groups.toDF("doc_id", "own"), "doc_id", "left").withColumn("own", F.coalesce("own", "doc_id"))
-    sizes = member.groupBy("element", "own").count()
     largest = (
-        sizes.groupBy("element")
+        member.groupBy("element", "own")
+        .count()
+        .groupBy("element")
         .agg(F.max_by("own", F.struct("count", "own")).alias("largest"), F.count("*").alias("groups"))
         .where("groups > 1")
         .drop("groups")
     )
-    open_lists = member.join(largest, "element").checkpoint()
-    one = open_lists.where("own != largest").select("element", F.struct("doc_id", "n", "k", "own").alias("x"))
-    other = open_lists.select("element", F.struct("doc_id", "n", "k", "own", (F.col("own") == F.col("largest")).alias("in_largest")).alias("y"))
+    return member.join(largest, "element").checkpoint()
+
+
+def remaining_pairs(lists: DataFrame, groups: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs from different groups that may be similar.
+
+    The documents in question get new lists from their whole sets, counted among themselves.  This tells exactly
+    how much each can share, and pairs that are too far apart by size or parities are never made.  Of each list, only members outside its largest group look for partners, so one large group is
+    never paired with itself.
+    """
+    in_question = open_lists(lists, groups).select("doc_id").distinct().checkpoint()
+    sets = whole_sets(docs.join(small(in_question), "doc_id", "left_semi"), width).checkpoint()
+    size = F.size("elements")
+    whole = sets.select("doc_id", size.cast("long").alias("n"), size.alias("counted"), F.col("elements").alias("pool"))
+    members = open_lists(prefixes(whole, percent), groups).join(sets.select("doc_id", "parities"), "doc_id")
+    about = ["doc_id", "n", "k", "shareable", "own", "parities"]
+    one = members.where("own != largest").select("element", F.struct(*about).alias("x"))
+    other = members.select("element", F.struct(*about, (F.col("own") == F.col("largest")).alias("in_largest")).alias("y"))
+    # Two upper bounds of what a pair has in common, neither of which misses a similar pair.
+    apart = " + ".join(f"bit_count(x.parities[{i}] ^ y.parities[{i}])" for i in range(BITS // 64))
+    both = f"least(x.shareable, y.shareable, (x.n + y.n - ({apart})) div 2)"
     near = F.expr(
-        f"x.own != y.own and (y.in_largest or x.doc_id < y.doc_id)"
-        f" and 100 * x.n >= {percent} * y.n and 100 * y.n >= {percent} * x.n"
+        f"x.own != y.own and (y.in_largest or x.doc_id < y.doc_id) and 100 * {both} >= {percent} * (x.n + y.n - {both})"
     )
     return (
         one.join(other, "element")
@@ -211,7 +238,7 @@ def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     )
     lists = prefixes(classes, percent).checkpoint()
     links = similar(leading_pairs(lists), docs, width, percent).checkpoint()
-    more = similar(remaining_pairs(lists, connected_components(links), percent), docs, width, percent)
+    more = similar(remaining_pairs(lists, connected_components(links), docs, width, percent), docs, width, percent)
     groups = connected_components(links.union(more)).toDF("class_id", "component")
     members = sets.join(classes.select("digest", "n", F.col("doc_id").alias("class_id")), ["digest", "n"], "left")
     return members.join(groups, "class_id", "left").select(
