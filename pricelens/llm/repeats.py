@@ -94,18 +94,23 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
 
     The text's beginning follows its end, as in the Burrows-Wheeler transform.
     """
-    key = np.zeros(len(text), np.uint64)
+    n = len(text)
+    key = np.zeros(n, np.uint64)
     for k in range(8):
         key = key << np.uint64(8) | np.roll(text, -k)
-    length = 8
+    order, slots, rank, length = np.arange(n), np.arange(n), np.zeros(n, np.uint64), 8
     while True:
-        order = np.argsort(key, kind="stable")
-        new = np.r_[False, key[order][1:] != key[order][:-1]]
-        rank = np.empty(len(text), np.uint64)
-        rank[order] = np.cumsum(new).astype(np.uint64) + np.uint64(1)
-        if length >= depth:
+        # Only places that are still tied with others are sorted again, within their share of the order.
+        by_key = np.argsort(key)
+        order[slots] = order[slots][by_key]
+        key = key[by_key]
+        new = np.r_[True, key[1:] != key[:-1]]
+        rank[order[slots]] = np.maximum.accumulate(np.where(new, slots, 0)).astype(np.uint64)
+        slots = slots[~(new & np.r_[new[1:], True])]
+        if length >= depth or not len(slots):
             return order
-        key = rank << np.uint64(32) | np.roll(rank, -length)
+        places = order[slots]
+        key = rank[places] << np.uint64(32) | rank[(places + length) % n]
         length *= 2
 
 
