@@ -32,18 +32,22 @@ def fingerprint(text: Column) -> Column:
 
 def summed(paragraphs: Column, seed: int) -> Column:
     """60 coordinates of the sum, from one 64-bit hash of each paragraph."""
-    hashes = F.transform(paragraphs, lambda p: F.xxhash64(p, F.lit(seed)))
 
-    def number(k: Column) -> Column:
-        return F.aggregate(
-            hashes,
-            F.lit(0).cast("long"),
-            lambda total, h: (total + F.call_function("shiftright", h, k).bitwiseAND(F.lit(FIELDS))).bitwiseAND(
-                F.lit(MODULUS - 1)
-            ),
-        )
+    def numbers(hashes: Column) -> Column:
+        def number(k: Column) -> Column:
+            return F.aggregate(
+                hashes,
+                F.lit(0).cast("long"),
+                lambda total, h: (total + F.call_function("shiftright", h, k).bitwiseAND(F.lit(FIELDS))).bitwiseAND(
+                    F.lit(MODULUS - 1)
+                ),
+            )
+
+        return F.transform(F.sequence(F.lit(0), F.lit(FIELD_BITS - 1)), number)
 
-    return F.transform(F.sequence(F.lit(0), F.lit(FIELD_BITS - 1)), number)
+    # As an element of an array the hashes are computed once, not again for each number.
+    hashes = F.transform(paragraphs, lambda p: F.xxhash64(p, F.lit(seed)))
+    return F.get(F.transform(F.array(hashes), numbers), F.lit(0))
 
 
 def added(one: Column, other: Column) -> Column:
