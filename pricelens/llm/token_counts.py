@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pricelens.session import ship_package
 
 WORD = re.compile(rb"[^ \t-\r]+")
-REMEMBERED = 500_000  # words a worker keeps; later it starts anew
+REMEMBERED = 1_000_000  # words a worker keeps; later it starts anew
 LONGEST_REMEMBERED = 64  # bytes; longer words hardly repeat
 
 
@@ -42,7 +42,7 @@ class WordCosts:
 
     def encoded(self, words: list[bytes]) -> list[int]:
         texts = [w.decode() for w in words]
-        return [len(e.ids) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def of(self, words: list[bytes]) -> list[int]:
         known = self.known
