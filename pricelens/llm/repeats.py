@@ -31,7 +31,7 @@ from pricelens.session import checkpoint_dir, ship_package
 
 LENGTH = 200
 GRAM = 32
-GROUP_BYTES = 2_000_000  # text of one suffix array, about
+GROUP_BYTES = 500_000  # text of one suffix array, about
 MOST_SEGMENTS = 20_000  # of one anchor in one group
 SEPARATOR = b"\xff"  # no byte of UTF-8
 
