@@ -148,7 +148,7 @@ def with_personal_data(docs: DataFrame, text: str = "text", out: str = "spans")
 
     @F.pandas_udf(SPANS)
     def spans(texts: pd.Series) -> pd.Series:
-        return texts.map(find)
+        return pd.Series(list(map(find, texts)), dtype=object)
 
     return docs.withColumn(out, spans(F.col(text)))
 
@@ -159,7 +159,7 @@ def redacted(docs: DataFrame, text: str = "text") -> DataFrame:
 
     @F.pandas_udf("string")
     def clean(texts: pd.Series) -> pd.Series:
-        return texts.map(redact)
+        return pd.Series(list(map(redact, texts)), dtype=object)
 
     return docs.withColumn(text, clean(F.col(text)))
 
