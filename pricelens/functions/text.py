@@ -237,7 +237,9 @@ def number_stat_columns(t: Column, with_range: bool = False) -> dict[str, Column
     n = F.size(nums)
     total = F.aggregate(nums, F.lit(0.0), lambda acc, x: acc + x)
     mean = total / n
-    var = F.aggregate(nums, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean)) / n
+    # As an element of an array the mean is computed once, not again for each number.
+    squares = F.transform(F.array(mean), lambda m: F.aggregate(nums, F.lit(0.0), lambda acc, x: acc + (x - m) * (x - m)))
+    var = F.get(squares, F.lit(0)) / n
     mid_hi = F.element_at(nums, (n / 2).cast("int") + 1)
     mid_lo = F.element_at(nums, F.greatest((n / 2).cast("int"), F.lit(1)))
     median = F.when(n % 2 == 1, mid_hi).otherwise((mid_lo + mid_hi) / 2)
@@ -307,13 +309,6 @@ def word_tokens(t: Column) -> Column:
     return F.regexp_extract_all(t, F.lit(WORD_CHARS + "{2,}"), 0)
 
 
-def _ngram_at(toks: Column, n: int):
-    def at(i: Column) -> Column:
-        return F.array_join(F.slice(toks, i, n), " ")
-
-    return at
-
-
 def ngrams(toks: Column, lo: int, hi: int) -> Column:
     """All n-grams for n in lo..hi, unigrams first, each in text order, joined by one space."""
     parts = []
@@ -321,7 +316,10 @@ def ngrams(toks: Column, lo: int, hi: int) -> Column:
         if n == 1:
             parts.append(toks)
             continue
+        # Shifted copies side by side, so that the work grows with the text and not with its square.
         count = F.greatest(F.size(toks) - (n - 1), F.lit(0))
-        idx = F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
-        parts.append(F.transform(idx, _ngram_at(toks, n)))
+        grams = F.slice(toks, F.lit(1), count)
+        for k in range(1, n):
+            grams = F.zip_with(grams, F.slice(toks, F.lit(k + 1), count), lambda left, right: F.concat_ws(" ", left, right))
+        parts.append(grams)
     return parts[0] if len(parts) == 1 else F.concat(*parts)

@@ -18,12 +18,12 @@ from pricelens.streaming import fetch_log as sfl
 def clean_log_table(spark: SparkSession, data_dir: str) -> str:
     """Bring the clean (deduplicated) log up to date and return its path.
 
-    The log's files are the ``fetch_log*.parquet`` files of ``data_dir``; new
-    files that arrive there are picked up by the next run.
+    The log is whatever ``fetch_log*.parquet`` matches in ``data_dir``, files or
+    folders of files; new files that arrive there are picked up by the next run.
     """
     tb = Tables(spark, data_dir)
     table = tb.out("stream", "clean_log")
-    stream = sfl.read_log_stream(spark, tb.data_dir, file_glob="fetch_log*.parquet")
+    stream = sfl.read_log_stream(spark, f"{tb.data_dir}/fetch_log*.parquet")
     sfl.dedup_log(stream, table, tb.out("stream", "_checkpoints", "clean_log"))
     return table
 

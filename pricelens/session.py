@@ -46,7 +46,9 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """Path under the shared work folder for tables, models and runs."""
     root = spark.conf.get(WORK_DIR_CONF, None)
     if not root:
-        root = os.path.join(checkpoint_dir(spark), "pricelens")
+        # The configured folder itself: Spark's own checkpoints go to a subfolder with a new name in each application.
+        shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+        root = os.path.join(shared, "pricelens")
     return os.path.join(root, *parts)
 
 

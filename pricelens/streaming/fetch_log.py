@@ -1,12 +1,13 @@
 """Structured Streaming over the image-fetch log.
 
-The log arrives in ``logged_at`` order, and rows can be logged up to three
-days after the attempt started (``fetched_at``), and some rows are delivered
-twice.  The pipeline has two layers:
+Rows can be logged days after the attempt started (``fetched_at``), log files
+can arrive in any order, and some rows are delivered twice.  No row is ever too
+late to count.  The pipeline has two layers:
 
 1. **Clean log** (``dedup_log``): every attempt once, appended to a Parquet
-   table by the exactly-once file sink.  Duplicate suppression is keyed by
-   ``attempt_id`` under a watermark on arrival time, so its state stays small.
+   table by the exactly-once file sink.  The ids seen so far are the stream's
+   state, spread over its partitions; for very long logs use Spark's RocksDB
+   state store, which keeps them on disk.
 2. **Views over the clean log**: hourly outcome counts, per-product download
    state and throttling alerts.  Each reads the clean table as a stream, keeps
    its aggregation state in the checkpoint and upserts the changed rows into a
@@ -23,26 +24,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pricelens.operators import fetch_log as fl
 from pricelens.sources import keyed_table
 
-# Longest arrival delay the log promises (three days) plus a margin.
-LATE_ROWS_DELAY = "73 hours"
-# The log is read in arrival order, so duplicates arrive close together.
-ARRIVAL_DELAY = "1 hour"
-
-
-def read_log_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files: int | None = None
-) -> DataFrame:
-    """The fetch log files of ``folder`` (optionally only names matching ``file_glob``) as a stream."""
-    reader = spark.read
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    schema = reader.parquet(folder).schema
-    stream = spark.readStream.schema(schema)
-    if file_glob:
-        stream = stream.option("pathGlobFilter", file_glob)
+def read_log_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The fetch log files at ``path`` as a stream; it may be a pattern and match files as well as folders of files."""
+    stream = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         stream = stream.option("maxFilesPerTrigger", max_files)
-    return stream.parquet(folder)
+    return stream.parquet(path)
 
 
 def _run(writer, available_now: bool = True) -> StreamingQuery:
@@ -55,7 +42,7 @@ def _run(writer, available_now: bool = True) -> StreamingQuery:
 
 def dedup_log(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Append each attempt once to the clean log table (exactly once across restarts)."""
-    clean = stream.withWatermark("logged_at", ARRIVAL_DELAY).dropDuplicates(["attempt_id", "logged_at"])
+    clean = stream.dropDuplicates(["attempt_id"])
     writer = (
         clean.select(*fl.LOG_COLUMNS)
         .writeStream.format("parquet")
@@ -75,7 +62,7 @@ def _upsert_into(path: str, keys: list[str]):
 
 def hourly_outcomes(clean: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Keep hourly outcome counts of the clean log current; late rows update their window."""
-    agg = fl.hourly_outcomes(clean.withWatermark("fetched_at", LATE_ROWS_DELAY))
+    agg = fl.hourly_outcomes(clean)
     writer = (
         agg.writeStream.outputMode("update")
         .foreachBatch(_upsert_into(table, ["window_start"]))
@@ -97,7 +84,7 @@ def download_state(clean: DataFrame, table: str, checkpoint: str) -> StreamingQu
 
 def throttle_alerts(clean: DataFrame, counts_table: str, alerts_table: str, checkpoint: str) -> StreamingQuery:
     """Keep ten-minute throttling counts current and rewrite the alert table as windows change."""
-    counts = fl.throttle_windows(clean.withWatermark("fetched_at", LATE_ROWS_DELAY))
+    counts = fl.throttle_windows(clean)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         merged = keyed_table.merge(batch, counts_table, ["window_start"])

@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pricelens.functions import text
 from pricelens.plans import catalog_jobs, fetch_jobs, image_jobs, model_jobs, stream_jobs
 from pricelens.plans.context import Tables
+from pricelens.session import work_dir
 
 
 def _scratch() -> str:
@@ -175,3 +177,26 @@ def test_robust_ensemble_prices_every_test_product(spark, sf001):
     assert got.count() == test_ids
     assert got.select("sample_id").distinct().count() == test_ids
     assert got.where(F.col("price").isNull() | F.isnan("price") | (F.col("price") < 0.01)).count() == 0
+
+
+def test_log_files_in_reverse_order_lose_no_attempt(spark, odd, tmp_path):
+    log = spark.read.parquet(os.path.join(odd, "fetch_log.parquet"))
+    middle = log.selectExpr("percentile_approx(logged_at, 0.5)").first()[0]
+    folder = str(tmp_path / "late")
+    log.where(F.col("logged_at") > middle).coalesce(1).write.parquet(f"{folder}/fetch_log.parquet")
+    stream_jobs.fetch_log_dedup_stream(spark, folder)
+    log.where(F.col("logged_at") <= middle).coalesce(1).write.mode("append").parquet(f"{folder}/fetch_log.parquet")
+    found = stream_jobs.fetch_log_dedup_stream(spark, folder)
+    assert found.count() == found.select("attempt_id").distinct().count() == log.select("attempt_id").distinct().count()
+
+
+def test_outputs_are_found_again_by_the_next_application(spark):
+    assert work_dir(spark) == os.path.join(spark.conf.get("spark.checkpoint.dir"), "pricelens")
+
+
+def test_number_stats_and_ngrams_of_a_long_text(spark):
+    df = spark.range(1).select(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(20000)), lambda i: i.cast("string")), " ").alias("t"))
+    stats = text.number_stat_columns(F.col("t"))
+    row = df.select(stats["num_std"].alias("std"), F.size(text.ngrams(text.word_tokens(F.col("t")), 1, 2)).alias("grams")).first()
+    assert abs(row["std"] - ((20000**2 - 1) / 12) ** 0.5) < 1e-6
+    assert row["grams"] == 2 * (20000 - 9) - 1  # one-digit numbers are no tokens
