@@ -31,10 +31,10 @@ from pricelens.llm.components import connected_components
 from pricelens.session import checkpoint_dir, ship_package
 
 MOST_SHARED = 4  # greatest k that a document may choose
-POOL = 2  # width of the counted hash range, in prefixes
+POOL = 1.5  # width of the counted hash range, in prefixes
 BITS = 512  # size of a set's parities
 COMPARE_COST = 10  # cost of comparing a pair, in list entries read
-BROADCAST_ROWS = 200_000  # rows of one or two ids
+BROADCAST_ROWS = 1_000_000  # rows of one id; a larger side is joined by a shuffle
 
 # Odd multipliers that give each place in an n-gram a weight of its own.
 WEIGHT = np.uint64(0x9E3779B97F4A7C15)
@@ -141,15 +141,17 @@ def prefixes(classes: DataFrame, percent: int) -> DataFrame:
     Elements that only one document has lead to no pair and are left out.
     """
     pool = classes.select("doc_id", "n", "counted", F.posexplode("pool").alias("place", "element"))
+    # A counted element's place is yet to be found; leaving it out keeps the shuffled rows small.
+    pool = pool.withColumn("place", F.when(F.col("place") >= F.col("counted"), F.col("place")))
     shared = pool.groupBy("element").agg(F.count("*").alias("docs")).where("docs > 1")
     listed = pool.join(shared.hint("shuffle_hash"), "element")
     # Within the counted range rare elements come first, and before them those left out.
     of_doc = Window.partitionBy("doc_id")
-    counted = F.col("place") < F.col("counted")
+    counted = F.col("place").isNull()
     order = of_doc.orderBy(~counted, F.when(counted, F.col("docs")), F.when(counted, F.col("element")))
     alone = F.col("counted") - F.sum(counted.cast("int")).over(of_doc)
     ranked = listed.withColumn("rank", F.row_number().over(order)).withColumn("alone", alone)
-    ranked = ranked.withColumn("place", F.when(counted, F.col("alone") + F.col("rank") - 1).otherwise(F.col("place")))
+    ranked = ranked.withColumn("place", F.coalesce("place", F.col("alone") + F.col("rank") - 1))
     first = prefix_length(F.col("n"), percent)
     most = F.least(F.lit(MOST_SHARED), F.col("n") - first + 1)
     costs = []
@@ -230,17 +232,13 @@ def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     """
     checkpoint_dir(docs.sparkSession)
     sets = described(docs, width, percent).checkpoint()
-    classes = (
-        sets.where("n > 0")
-        .groupBy("digest", "n")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("counted").alias("counted"), F.first("pool").alias("pool"))
-        .checkpoint()
-    )
-    lists = prefixes(classes, percent).checkpoint()
+    classes = sets.where("n > 0").groupBy("digest", "n").agg(F.min("doc_id").alias("class_id")).checkpoint()
+    first = sets.join(small(classes.select(F.col("class_id").alias("doc_id"))), "doc_id", "left_semi")
+    lists = prefixes(first, percent).checkpoint()
     links = similar(leading_pairs(lists), docs, width, percent).checkpoint()
     more = similar(remaining_pairs(lists, connected_components(links), docs, width, percent), docs, width, percent)
     groups = connected_components(links.union(more)).toDF("class_id", "component")
-    members = sets.join(classes.select("digest", "n", F.col("doc_id").alias("class_id")), ["digest", "n"], "left")
+    members = sets.join(classes, ["digest", "n"], "left")
     return members.join(groups, "class_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class_id", "doc_id").alias("component_id")
     )
