@@ -15,9 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.operators.topk import top_k
 from pricelens.session import ship_package
 
 UNKNOWN = "und"
@@ -156,15 +157,11 @@ def fit_languages(labelled: DataFrame) -> LanguageNetwork:
     The sample is the texts with the smallest hashes of ``doc_id``, and of each up to ``WINDOWS_PER_TEXT`` windows at
     even distances over its whole length reach the driver.  Without any labelled text every language is unknown.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    chosen = (
-        known.select("doc_id", "lang")
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= TEXTS_PER_LANGUAGE)
-        .select("doc_id")
-        .distinct()
-    )
+    # A language may hold most of the corpus, so its documents are not ranked in one task.
+    ranked = top_k(known.select("doc_id", "lang"), ["lang"], order, TEXTS_PER_LANGUAGE, ["doc_id"])
+    chosen = ranked.select("doc_id").distinct()
     ship_package(labelled.sparkSession)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
