@@ -250,13 +250,18 @@ def predict_blend(models, weights: list[float], df: DataFrame, out: str = "predi
 
 
 def early_stopping_curve(model: GBTRegressionModel, valid: DataFrame, patience: int) -> tuple[list[float], int, int]:
-    """Validation RMSE per round, the best round (first minimum) and the last round evaluated.
+    """RMSE per round of the predicted prices of ``valid`` against its ``price``, the best round (first minimum) and the last
+    round evaluated.  The model predicts logarithms, which are mapped back before errors are taken.
 
     Rounds are scanned in order and scanning stops ``patience`` rounds after
     the best so far, as a round-by-round booster with early stopping would.
     """
-    mse = model.evaluateEachIteration(valid, "squared")
-    rmse = [float(v) ** 0.5 for v in mse]
+    so_far, errors = F.lit(0.0), []
+    for i, (tree, weight) in enumerate(zip(model.trees, model.treeWeights)):
+        valid = tree.setPredictionCol(f"tree_{i}").transform(valid).withColumn(f"sum_{i}", so_far + weight * F.col(f"tree_{i}"))
+        so_far = F.col(f"sum_{i}")
+        errors.append(F.sqrt(F.avg(F.pow(from_log(so_far) - F.col("price"), F.lit(2)))))
+    rmse = list(valid.agg(*errors).first())
     best, last = 0, 0
     for i, v in enumerate(rmse):
         last = i

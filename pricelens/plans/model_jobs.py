@@ -168,14 +168,14 @@ def fit_booster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def early_stopped_booster(spark: SparkSession, data_dir: str, rounds: int = 40, patience: int = 8) -> DataFrame:
-    """Validation RMSE per boosting round with patience-based stopping; saves the best-round model."""
+    """Validation RMSE of the price per boosting round with patience-based stopping; saves the best-round model."""
     tb = Tables(spark, data_dir)
     frame, _ = robust_text_frame(tb)
     data = _priced(frame).withColumn("role", holdout_role(F.col("sample_id"))).persist()
     fitting, valid = data.where(F.col("role") == "fit"), data.where(F.col("role") == "valid")
     profile = replace(mdl.Budget.from_session(spark), rounds=rounds).apply(PRESETS["robust"].profiles[0])
     full = mdl.fit(fitting, profile, label="log_label")
-    curve, best, _ = mdl.early_stopping_curve(full, valid.withColumn("label", F.col("log_label")), patience)
+    curve, best, _ = mdl.early_stopping_curve(full, valid, patience)
     best_model = mdl.fit(fitting, replace(profile, rounds=best), label="log_label")
     best_model.write().overwrite().save(tb.out("models", "robust_text_booster_best"))
     rows = [(i + 1, float(v), i + 1 == best) for i, v in enumerate(curve)]

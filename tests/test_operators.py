@@ -192,3 +192,21 @@ def test_append_table_reads_only_committed_runs(spark):
     assert sorted(r["x"] for r in append_table.read(spark, path).collect()) == [1, 2]
     committed, every = append_table.runs(spark, path)
     assert committed == [0, 2] and every == [0, 1, 2]
+
+
+def test_early_stopping_measures_prices(spark):
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import GBTRegressor
+
+    from pricelens.operators import models
+
+    rows = spark.range(60).select(
+        array_to_vector(F.array(F.col("id").cast("double"))).alias("features"), (F.col("id") % 7 * 10 + F.col("id")).alias("price")
+    )
+    rows = rows.withColumn("log_label", models.to_log(F.col("price")))
+    model = GBTRegressor(labelCol="log_label", maxIter=4, maxDepth=2, seed=1).fit(rows)
+    curve, best, last = models.early_stopping_curve(model, rows, patience=4)
+    scored = model.transform(rows).select("price", models.from_log(F.col("prediction")).alias("predicted")).collect()
+    expected = (sum((r["price"] - r["predicted"]) ** 2 for r in scored) / len(scored)) ** 0.5
+    assert last == 4 and abs(curve[-1] - expected) < 1e-6
+    assert best == curve.index(min(curve)) + 1
