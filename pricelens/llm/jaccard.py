@@ -38,27 +38,58 @@ BROADCAST_ROWS = 1_000_000  # rows of one id; a larger side is joined by a shuff
 
 # Odd multipliers that give each place in an n-gram a weight of its own.
 WEIGHT = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(WEIGHT), -1, 2**64))
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
+# What each byte adds to the hash of a word: a fixed random number, the same for A-Z as for a-z, and nothing for white space.
+BYTE = np.random.Generator(np.random.PCG64(7)).integers(1, 2**64, 256, np.uint64)
+BYTE[65:91] = BYTE[97:123]
+BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+BYTE[BLANK] = 0
+WORDS_AT_ONCE = 1 << 12  # bounds the memory for a long text
+POWERS, INVERSES = (np.cumprod(np.full(1 << 16, base)) for base in (WEIGHT, INVERSE))
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A hash of each word in turn: its bytes' numbers, each times a power of ``WEIGHT`` that tells its place in the word."""
+    raw = np.frombuffer(b" " + text + b" ", np.uint8)
+    blank = BLANK[raw]
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, ends = edges[::2] + 1, edges[1::2] + 1
+    hashes = np.empty(len(starts), np.uint64)
+    for i in range(0, len(starts), WORDS_AT_ONCE):
+        first = starts[i : i + WORDS_AT_ONCE]
+        block = raw[first[0] : ends[i + len(first) - 1]]
+        first = first - first[0]
+        powers, inverses = POWERS, INVERSES
+        if len(block) > len(powers):
+            powers, inverses = (np.cumprod(np.full(len(block), base)) for base in (WEIGHT, INVERSE))
+        # Powers count from the start of the block; dividing by that of a word's first byte makes them count from there.
+        hashes[i : i + len(first)] = np.add.reduceat(BYTE[block] * powers[: len(block)], first) * inverses[first]
+    return hashes ^ (hashes >> np.uint64(32))
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; sorts in place, which is faster than ``np.unique``."""
+    values.sort()
+    return values[np.diff(values, prepend=~values[:1]) != 0]
+
 
 def ngram_set(text: str | None, width: int) -> np.ndarray:
     """Sorted distinct hashes of a text's ``width``-word n-grams; of the whole sequence if it has fewer words.
 
     Words are what ASCII white space leaves between, with A-Z in lower case.  A null text or one without words has none.
     """
-    from xxhash import xxh3_64_intdigest
-
-    words = (text or "").encode().lower().split()
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    span = min(width, len(words))
+    hashes = word_hashes((text or "").encode())
+    span = min(width, len(hashes))
     if not span:
         return hashes
-    total = np.full(len(words) - span + 1, span, np.uint64)
+    total = np.full(len(hashes) - span + 1, span, np.uint64)
     for k in range(span):
-        total = total * WEIGHT + hashes[k : len(words) - span + 1 + k]
+        total = total * WEIGHT + hashes[k : len(hashes) - span + 1 + k]
         total ^= total >> np.uint64(29)
     total *= MIX
-    return np.unique(total ^ (total >> np.uint64(32)))
+    return distinct(total ^ (total >> np.uint64(32)))
 
 
 def prefix_length(n: int | Column, percent: int) -> int | Column:

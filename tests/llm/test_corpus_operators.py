@@ -41,6 +41,20 @@ def test_similarity_groups_equal_brute_force(corpus, width, percent):
     }
 
 
+def test_words_have_equal_hashes_exactly_if_they_are_equal(monkeypatch):
+    monkeypatch.setattr(jaccard, "WORDS_AT_ONCE", 7)
+    rng = random.Random(2)
+    words = ["ab", "ba", "AB", "a", "aa", "é", "É", "\x00", "\x1c", "y" * 200_000, "y" * 199_999]
+    words += ["".join(rng.choices("abC1", k=rng.randrange(1, 9))) for _ in range(3000)]
+    rng.shuffle(words)
+    text = "\n " + "".join(word + rng.choice([" ", "\t", "\r\n", "\v", " \f "]) for word in words)
+    plain = text.encode().lower().split()
+    hashes = jaccard.word_hashes(text.encode()).tolist()
+    assert len(hashes) == len(plain)
+    assert len(set(zip(hashes, plain))) == len(set(hashes)) == len(set(plain))
+    assert len(jaccard.word_hashes(b"")) == len(jaccard.word_hashes(b" \n")) == 0
+
+
 def test_similarity_groups_of_an_empty_table(corpus):
     assert jaccard.similarity_groups(corpus([])).count() == 0
 
