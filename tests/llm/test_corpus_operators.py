@@ -84,6 +84,26 @@ def test_benchmark_overlap_equals_brute_force(spark, corpus):
         assert (row["n_words"], row["n_hit"], row["items"]) == (len(own), len(hit), sorted(names))
 
 
+def test_benchmark_overlap_of_repeated_items_and_ids(spark, corpus):
+    texts = [" ".join(f"{letter}{i}" for i in range(20)) for letter in "abc"]
+    items = [(1, texts[0]), (1, texts[0]), (2, texts[0].upper()), (3, texts[1]), (3, texts[2])]
+    found = decontaminate.overlap(
+        corpus(list(enumerate([*texts, "none of it"]))), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert {r["doc_id"]: (r["n_hit"], r["items"], r["contaminated"]) for r in found.collect()} == {
+        0: (20, ["1", "2"], True),
+        1: (20, ["3"], True),
+        2: (20, ["3"], True),
+        3: (0, [], False),
+    }
+
+
+def test_proximity_finds_copies_with_a_changed_word(spark, corpus):
+    items = spark.createDataFrame([(1, "alpha beta gamma delta"), (1, "alpha beta gamma delta")], "item_id long, text string")
+    docs = corpus([(1, "x alpha beta gamma changed"), (2, "alpha alone")])
+    assert {r["doc_id"] for r in decontaminate.proximity_matches(docs, items).collect()} == {1}
+
+
 def test_proximity_finds_reordered_terms(spark, corpus):
     items = spark.createDataFrame([(1, "alpha beta gamma")], "item_id long, text string")
     docs = corpus([(1, "x alpha y beta gamma"), (2, "alpha"), (3, "none of it")])
