@@ -25,6 +25,7 @@ UNKNOWN = "und"
 WINDOW = 256  # bytes
 WIDTHS = (2, 3, 4)
 FILTERS = 10  # of each width
+SURE = 0.9  # a score that tells a language, however much higher those of a few held-out texts are
 BATCH_WINDOWS = 64  # bounds a worker's memory, however long a text is
 
 TEXTS_PER_LANGUAGE = 1500  # the training sample's bound
@@ -216,3 +217,13 @@ def with_language(docs: DataFrame, network: LanguageNetwork, text: str = "text")
             "score": F.when(readable, F.col("_found.score")).otherwise(0.0),
         }
     ).drop("_found")
+
+
+def least_scores(held_out: DataFrame, network: LanguageNetwork) -> dict[str, float]:
+    """For each language the score that 99 of 100 rightly told texts reach, but at most ``SURE``.
+
+    ``held_out`` has labelled texts (``text``, ``lang``) that the network has not seen.
+    """
+    told = with_language(held_out, network).where("lang_pred = lang")
+    least = F.least(F.percentile_approx("score", 0.01), F.lit(SURE))
+    return dict(told.groupBy("lang").agg(least).collect())  # one row per language

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.llm import chat, fingerprint, language, personal_data, pieces, token_counts, url_rules
+from pricelens.llm import chat, fingerprint, language, personal_data, pieces, stages, token_counts, url_rules
 
 # Made up: odd texts, among them control strings and special tokens that a text may quote.
 TEXTS = [None, "", " ", "\n\n", "word", "Ünï çödé ▁ x", "a  b\t c d e", "<|endoftext|> it's 12", "</s>[INST] ok", "é" * 300, "ab " * 3000]
@@ -106,6 +106,19 @@ def test_languages_are_told_apart_on_held_out_texts(spark, corpus):
     assert {(r["lang_pred"], r["score"]) for r in odd} == {("und", 0.0)}
 
 
+def test_texts_in_unknown_languages_are_left_out(spark):
+    rng = random.Random(6)
+    words = {"xx": ["the", "with", "house", "tion"], "yy": ["über", "nicht", "schön", "keit"]}  # two made-up languages
+    rows = [(i, " ".join(rng.choices(words[lang], k=40)), lang) for i, lang in enumerate(["xx", "yy"] * 750)]
+    rows += [(1500 + i, text, None) for i, text, _ in rows[:20]]
+    rows += [(1600, "кот видел большой дом " * 10, None), (1601, "12 ?!", "xx"), (1602, None, "xx")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in stages.keep_known_languages(spark, docs, "").collect()}
+    assert kept == set(range(1520))
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r["doc_id"] for r in stages.keep_known_languages(spark, unlabelled, "").collect()} == {*range(1520), 1600}
+
+
 def test_personal_data_is_proposed_checked_and_weighed():
     # All made up; the numbers pass or fail their checksums on purpose.
     text = "mail a.b@c.example, ip 10.0.0.1 not 300.1.1.1, card 4111 1111 1111 1111 not 4111111111111112, call +1 (555) 010-2030"
