@@ -49,7 +49,18 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 CARD_PART = re.compile(r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 PHONE_PART = re.compile(r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+# As a lookahead it proposes at every word, also inside an earlier proposal that ran on into the next number.
+IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9]))")
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 SECRET = re.compile(r"(?<![A-Za-z0-9])[A-Za-z0-9]{32,64}(?![A-Za-z0-9])")
 
@@ -72,6 +83,23 @@ def passes_mod97(iban: str) -> bool:
     return int("".join(str(int(c, 36)) for c in packed[4:] + packed[:4])) % 97 == 1
 
 
+def ibans(text: str) -> Iterator[Span]:
+    """Account numbers, each as long as its country prescribes; a word in capitals or a number may follow."""
+    free = 0
+    for m in IBAN.finditer(text):
+        start, end = m.span(1)
+        if start < free:
+            continue
+        if length := IBAN_LENGTHS.get(text[start : start + 2]):
+            places = [i for i in range(start, end) if text[i] != " "]
+            if len(places) < length or places[length:] and places[length] == places[length - 1] + 1:
+                continue  # too short, or the prescribed length ends within a word
+            end = places[length - 1] + 1
+        if passes_mod97(text[start:end]):
+            free = end
+            yield "iban", start, end, score(text, "iban", start, 0.6), False
+
+
 def emails(text: str) -> Iterator[Span]:
     """Addresses around each ``@``; looking back from it keeps long words linear."""
     free = 0
@@ -120,9 +148,7 @@ def find(text: str | None) -> list[Span]:
         if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m.groups()):
             found.append(("ip", m.start(), m.end(), 1.0, True))
     found += numbers(text)
-    for m in IBAN.finditer(text):
-        if passes_mod97(m[0]):
-            found.append(("iban", m.start(), m.end(), score(text, "iban", m.start(), 0.6), False))
+    found += ibans(text)
     for kind, pattern in (("ssn", SSN), ("secret", SECRET)):
         for m in pattern.finditer(text):
             found.append((kind, m.start(), m.end(), score(text, kind, m.start(), 0.2), False))

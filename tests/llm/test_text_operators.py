@@ -119,6 +119,16 @@ def test_texts_in_unknown_languages_are_left_out(spark):
     assert {r["doc_id"] for r in stages.keep_known_languages(spark, unlabelled, "").collect()} == {*range(1520), 1600}
 
 
+def test_account_numbers_end_where_their_country_prescribes():
+    # Account numbers from public examples of the format.
+    spanish, belgian = "ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034"
+    for after in ("", " BIC: X", " BANK", " 1234 5678", " A", f" {belgian}"):
+        text = f"{spanish}{after}"
+        assert [text[a:b] for kind, a, b, *_ in personal_data.find(text) if kind == "iban"] == [spanish, *[belgian] * (belgian in after)]
+    assert personal_data.redact(f"AB12 CDEF GHIJ {belgian} BIC") == "AB12 CDEF GHIJ <iban> BIC"
+    assert personal_data.find("ES9121000418450200051332X") == []
+
+
 def test_personal_data_is_proposed_checked_and_weighed():
     # All made up; the numbers pass or fail their checksums on purpose.
     text = "mail a.b@c.example, ip 10.0.0.1 not 300.1.1.1, card 4111 1111 1111 1111 not 4111111111111112, call +1 (555) 010-2030"
