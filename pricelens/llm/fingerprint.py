@@ -2,8 +2,8 @@
 
 Each paragraph is hashed into a wide vector of ``2 * 60`` coordinates that are 0 or 1, and a document's fingerprint is
 the sum of its paragraphs' vectors.  So the order of paragraphs doesn't matter, and inserting or deleting one adds or
-subtracts its vector without reading the rest.  Four coordinates share one number, 15 bits apart, and sums are taken
-modulo 2**60.  The last number counts the paragraphs.
+subtracts its vector without reading the rest.  Each coordinate is a number of its own, which no text can fill.  The last
+number counts the paragraphs.
 
 A coordinate's excess of zeros over ones is a random walk with a step for each paragraph.  So the mean square of the
 difference between two fingerprints estimates how many paragraphs differ, which gives their likeness.
@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 PARAGRAPH_END = r"\n|(?<=[.!?]) "
 HASHES = 2
+COORDINATES = 60  # from each hash
+# While paragraphs are summed, four coordinates share one number, 15 bits apart.  AT_ONCE paragraphs can't fill a field.
 FIELD_BITS = 15
-MODULUS = 1 << 4 * FIELD_BITS
 FIELDS = sum(1 << FIELD_BITS * i for i in range(4))  # the lowest bit of each of a number's four coordinates
+AT_ONCE = (1 << FIELD_BITS) - 1
 
 
 def fingerprint(text: Column) -> Column:
-    """The vector of a text: an array of longs below ``MODULUS``."""
+    """The vector of a text: an array of longs."""
     paragraphs = F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END)
     return F.concat(*(summed(paragraphs, seed) for seed in range(HASHES)), F.array(F.size(paragraphs).cast("long")))
 
@@ -38,31 +40,35 @@ def summed(paragraphs: Column, seed: int) -> Column:
             return F.aggregate(
                 hashes,
                 F.lit(0).cast("long"),
-                lambda total, h: (total + F.call_function("shiftright", h, k).bitwiseAND(F.lit(FIELDS))).bitwiseAND(
-                    F.lit(MODULUS - 1)
-                ),
+                lambda total, h: total + F.call_function("shiftright", h, k).bitwiseAND(F.lit(FIELDS)),
             )
 
-        return F.transform(F.sequence(F.lit(0), F.lit(FIELD_BITS - 1)), number)
+        shared = F.transform(F.sequence(F.lit(0), F.lit(FIELD_BITS - 1)), number)
+        return F.flatten(F.transform(shared, lambda v: F.array(*(coordinate(v, i) for i in range(4)))))
+
+    def total(hashes: Column) -> Column:
+        begins = F.sequence(F.lit(1), F.size(hashes), F.lit(AT_ONCE))
+        zeros = F.array_repeat(F.lit(0).cast("long"), COORDINATES)
+        return F.aggregate(begins, zeros, lambda sums, at: added(sums, numbers(F.slice(hashes, at, AT_ONCE))))
 
     # As an element of an array the hashes are computed once, not again for each number.
     hashes = F.transform(paragraphs, lambda p: F.xxhash64(p, F.lit(seed)))
-    return F.get(F.transform(F.array(hashes), numbers), F.lit(0))
+    return F.get(F.transform(F.array(hashes), total), F.lit(0))
 
 
 def added(one: Column, other: Column) -> Column:
     """The fingerprint of both texts' paragraphs together."""
-    return F.zip_with(one, other, lambda a, b: (a + b).bitwiseAND(F.lit(MODULUS - 1)))
+    return F.zip_with(one, other, lambda a, b: a + b)
 
 
 def removed(one: Column, other: Column) -> Column:
     """The fingerprint of the first text without the second's paragraphs."""
-    return F.zip_with(one, other, lambda a, b: (a - b).bitwiseAND(F.lit(MODULUS - 1)))
+    return F.zip_with(one, other, lambda a, b: a - b)
 
 
 def written(vector: Column) -> Column:
-    """A fingerprint as text: 15 hexadecimal digits for each number."""
-    return F.array_join(F.transform(vector, lambda v: F.lpad(F.hex(v), 15, "0")), "")
+    """A fingerprint as text: its numbers in hexadecimal digits, comma-joined."""
+    return F.array_join(F.transform(vector, F.hex), ",")
 
 
 def coordinate(number: Column, i: int) -> Column:
@@ -74,21 +80,14 @@ def squares(one: Column, other: Column) -> Column:
     """Sum over all coordinates of the squared difference of their excess of zeros over ones."""
     apart = F.element_at(one, -1) - F.element_at(other, -1)
 
-    def of_number(a: Column, b: Column) -> Column:
-        total = F.lit(0).cast("long")
-        for i in range(4):
-            excess = apart - 2 * (coordinate(a, i) - coordinate(b, i))
-            total = total + excess * excess
-        return total
-
-    numbers = FIELD_BITS * HASHES
-    each = F.zip_with(F.slice(one, 1, numbers), F.slice(other, 1, numbers), of_number)
-    return F.aggregate(each, F.lit(0).cast("long"), lambda total, v: total + v)
+    numbers = COORDINATES * HASHES
+    excess = F.zip_with(F.slice(one, 1, numbers), F.slice(other, 1, numbers), lambda a, b: (apart - 2 * (a - b)).cast("double"))
+    return F.aggregate(excess, F.lit(0.0), lambda total, v: total + v * v)
 
 
 def likeness(one: Column, other: Column) -> Column:
     """Share of paragraphs that two fingerprints have in common, estimated, from 0 to 1; 1 for equal ones."""
-    none = F.array_repeat(F.lit(0).cast("long"), FIELD_BITS * HASHES + 1)
+    none = F.array_repeat(F.lit(0).cast("long"), COORDINATES * HASHES + 1)
     both = squares(one, none) + squares(other, none)
     share = 1 - squares(one, other) / F.when(both > 0, both)
     return F.when(one == other, 1.0).otherwise(F.greatest(F.lit(0.0), F.coalesce(share, F.lit(0.0))))

@@ -55,6 +55,15 @@ def test_fingerprint_likeness_follows_shared_paragraphs(spark):
     assert near[0] == 1.0 and abs(near[1] - 2 / 3) < 0.2 and near[2] < 0.3 and near[3] < 0.3
 
 
+def test_fingerprint_likeness_of_long_texts(spark):
+    lines = [f"line {i}" for i in range(100_000)]
+    texts = [lines, lines[:60_000], [f"new {i}" for i in range(100_000)]]
+    df = spark.createDataFrame([tuple("\n".join(t) for t in texts)], "a string, part string, new string")
+    vectors = df.select(*(fingerprint.fingerprint(F.col(c)).alias(c) for c in df.columns))
+    part, new = vectors.select(*(fingerprint.likeness(F.col("a"), F.col(c)) for c in ("part", "new"))).first()
+    assert abs(part - 0.75) < 0.2 and new < 0.3
+
+
 def test_token_counts_equal_the_library(corpus):
     from tokenizers import Tokenizer
 
