@@ -75,8 +75,8 @@ class Budget:
 
     @staticmethod
     def from_session(spark) -> "Budget":
-        """The session's budget: ``pricelens.boosting.budget`` = ``capped`` (default) or ``full``."""
-        mode = (spark.conf.get(BUDGET_CONF, None) or "capped").strip().lower()
+        """The session's budget: ``pricelens.boosting.budget`` = ``full`` (default) or ``capped``."""
+        mode = (spark.conf.get(BUDGET_CONF, None) or "full").strip().lower()
         if mode == "full":
             return Budget.full()
         if mode == "capped":

@@ -1,9 +1,9 @@
 """Model jobs: folds and holdout, the tabular model, single boosters, cross-fitting and the presets.
 
 Boosting budgets: every job takes its preset's profiles through a ``Budget``
-chosen by the session setting ``pricelens.boosting.budget``.  ``capped`` (the
-default: at most 20 rounds, depth 4, step ≥ 0.1) makes a run finish in
-minutes; ``full`` fits the preset values as stated.
+chosen by the session setting ``pricelens.boosting.budget``.  ``full`` (the default) fits the preset values
+as stated; ``capped`` (at most 20 rounds, depth 4, step ≥ 0.1) makes a trial
+run finish in minutes.
 """
 
 from __future__ import annotations
@@ -167,13 +167,18 @@ def fit_booster(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def early_stopped_booster(spark: SparkSession, data_dir: str, rounds: int = 40, patience: int = 8) -> DataFrame:
-    """Validation RMSE of the price per boosting round with patience-based stopping; saves the best-round model."""
+def early_stopped_booster(spark: SparkSession, data_dir: str, rounds: int | None = None, patience: int = 8) -> DataFrame:
+    """Validation RMSE of the price per boosting round with patience-based stopping; saves the best-round model.
+
+    ``rounds`` bounds the preset's rounds further than the session's budget does.
+    """
     tb = Tables(spark, data_dir)
     frame, _ = robust_text_frame(tb)
     data = _priced(frame).withColumn("role", holdout_role(F.col("sample_id"))).persist()
     fitting, valid = data.where(F.col("role") == "fit"), data.where(F.col("role") == "valid")
-    profile = replace(mdl.Budget.from_session(spark), rounds=rounds).apply(PRESETS["robust"].profiles[0])
+    profile = mdl.Budget.from_session(spark).apply(PRESETS["robust"].profiles[0])
+    if rounds is not None:
+        profile = replace(profile, rounds=min(rounds, profile.rounds))
     full = mdl.fit(fitting, profile, label="log_label")
     curve, best, _ = mdl.early_stopping_curve(full, valid, patience)
     best_model = mdl.fit(fitting, replace(profile, rounds=best), label="log_label")

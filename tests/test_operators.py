@@ -13,7 +13,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.operators import encoding, stats, topk, vectors
+from pricelens.operators import encoding, models, stats, topk, vectors
+from pricelens.plans.presets import PRESETS, TABULAR_PROFILE
 
 
 def _linear_quantile(values, p):
@@ -210,3 +211,9 @@ def test_early_stopping_measures_prices(spark):
     expected = (sum((r["price"] - r["predicted"]) ** 2 for r in scored) / len(scored)) ** 0.5
     assert last == 4 and abs(curve[-1] - expected) < 1e-6
     assert best == curve.index(min(curve)) + 1
+
+
+def test_models_have_their_stated_size_by_default(spark):
+    budget = models.Budget.from_session(spark)
+    profiles = [TABULAR_PROFILE, *(p for preset in PRESETS.values() for p in preset.profiles)]
+    assert [budget.apply(p) for p in profiles] == profiles
