@@ -25,7 +25,7 @@ UNKNOWN = "und"
 WINDOW = 256  # bytes
 WIDTHS = (2, 3, 4)
 FILTERS = 10  # of each width
-SURE = 0.9  # a score that tells a language, however much higher those of a few held-out texts are
+SURE = 0.9  # a clarity that tells a known language, however much higher those of a few held-out texts are
 BATCH_WINDOWS = 64  # bounds a worker's memory, however long a text is
 
 TEXTS_PER_LANGUAGE = 1500  # the training sample's bound
@@ -189,25 +189,35 @@ def fit_languages(labelled: DataFrame) -> LanguageNetwork:
 
 
 def with_language(docs: DataFrame, network: LanguageNetwork, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the geometric mean over all windows of the language's probability."""
+    """Add ``lang_pred``, ``score`` and ``clarity``.
+
+    ``score`` is the geometric mean over all windows of the language's probability, ``clarity`` that of each window's
+    greatest one.  So a text in several known languages is clear, too.
+    """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
-    @F.pandas_udf("struct<lang:string,score:double>")
+    @F.pandas_udf("struct<lang:string,score:double,clarity:double>")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model, fast = shared.value, FastNetwork(shared.value)
         for texts in batches:
             data = [t.encode() for t in texts]
             counts = np.array([max(1, -(-len(d) // WINDOW)) for d in data], int)
             totals = np.zeros((len(data), len(model.languages)))
+            greatest = np.zeros(len(data))
             owner = np.repeat(np.arange(len(data)), counts)
             windows = np.frombuffer(b"".join(d.ljust(n * WINDOW) for d, n in zip(data, counts)), np.uint8).reshape(-1, WINDOW)
             for at in range(0, len(windows), BATCH_WINDOWS):
                 own = slice(at, at + BATCH_WINDOWS)
-                np.add.at(totals, owner[own], fast.log_probabilities(windows[own]))
+                found = fast.log_probabilities(windows[own])
+                np.add.at(totals, owner[own], found)
+                np.add.at(greatest, owner[own], found.max(axis=1))
             best = totals.argmax(axis=1) if len(data) else np.zeros(0, int)
             score = np.exp(totals[np.arange(len(data)), best] / counts)
-            yield pd.DataFrame({"lang": [model.languages[i] for i in best], "score": np.clip(score, 0.0, 1.0)})
+            clarity = np.exp(greatest / counts)
+            yield pd.DataFrame(
+                {"lang": [model.languages[i] for i in best], "score": np.clip(score, 0.0, 1.0), "clarity": np.clip(clarity, 0.0, 1.0)}
+            )
 
     readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     found = docs.withColumn("_found", identify(F.coalesce(F.col(text), F.lit(""))))
@@ -215,15 +225,16 @@ def with_language(docs: DataFrame, network: LanguageNetwork, text: str = "text")
         {
             "lang_pred": F.when(readable, F.col("_found.lang")).otherwise(UNKNOWN),
             "score": F.when(readable, F.col("_found.score")).otherwise(0.0),
+            "clarity": F.when(readable, F.col("_found.clarity")).otherwise(0.0),
         }
     ).drop("_found")
 
 
-def least_scores(held_out: DataFrame, network: LanguageNetwork) -> dict[str, float]:
-    """For each language the score that 99 of 100 rightly told texts reach, but at most ``SURE``.
+def least_clarity(held_out: DataFrame, network: LanguageNetwork) -> dict[str, float]:
+    """For each language the clarity that 99 of 100 rightly told texts reach, but at most ``SURE``.
 
     ``held_out`` has labelled texts (``text``, ``lang``) that the network has not seen.
     """
     told = with_language(held_out, network).where("lang_pred = lang")
-    least = F.least(F.percentile_approx("score", 0.01), F.lit(SURE))
+    least = F.least(F.percentile_approx("clarity", 0.01), F.lit(SURE))
     return dict(told.groupBy("lang").agg(least).collect())  # one row per language

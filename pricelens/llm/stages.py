@@ -22,7 +22,7 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out texts without any letter, and those that are in none of the languages that ``lang`` names.
 
-    The network learns from nine tenths of the labelled texts; the others show which scores texts in each language reach.
+    The network learns from nine tenths of the labelled texts; the others show how clear texts in each language are.
     A text below that stays only if the network agrees with its label, or never learned the label's language.  Without any
     label all texts with letters stay.
     """
@@ -32,8 +32,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     if network.languages == [language.UNKNOWN]:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     reached = F.lit(True)
-    for lang, least in language.least_scores(labelled.where(held_out), network).items():
-        reached = F.when(F.col("lang_pred") == lang, F.col("score") >= least).otherwise(reached)
+    for lang, least in language.least_clarity(labelled.where(held_out), network).items():
+        reached = F.when(F.col("lang_pred") == lang, F.col("clarity") >= least).otherwise(reached)
     label = F.nullif(F.col("lang"), F.lit(language.UNKNOWN))
     confirmed = F.coalesce((label == F.col("lang_pred")) | ~label.isin(network.languages), F.lit(False))
     found = language.with_language(docs, network).where(F.col("lang_pred") != language.UNKNOWN)

@@ -121,11 +121,12 @@ def test_texts_in_unknown_languages_are_left_out(spark):
     rows = [(i, " ".join(rng.choices(words[lang], k=40)), lang) for i, lang in enumerate(["xx", "yy"] * 750)]
     rows += [(1500 + i, text, None) for i, text, _ in rows[:20]]
     rows += [(1600, "кот видел большой дом " * 10, None), (1601, "12 ?!", "xx"), (1602, None, "xx")]
+    rows += [(1520, " ".join(rows[i][1] for i in (0, 2, 4, 1, 3, 5)), None)]  # in both languages
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = {r["doc_id"] for r in stages.keep_known_languages(spark, docs, "").collect()}
-    assert kept == set(range(1520))
+    assert kept == set(range(1521))
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
-    assert {r["doc_id"] for r in stages.keep_known_languages(spark, unlabelled, "").collect()} == {*range(1520), 1600}
+    assert {r["doc_id"] for r in stages.keep_known_languages(spark, unlabelled, "").collect()} == {*range(1521), 1600}
 
 
 def test_account_numbers_end_where_their_country_prescribes():
