@@ -31,6 +31,9 @@ BATCH_WINDOWS = 64  # bounds a worker's memory, however long a text is
 TEXTS_PER_LANGUAGE = 1500  # the training sample's bound
 WINDOWS_PER_TEXT = 4
 EPOCHS = 8
+LEAST_STEPS = 600  # a small sample is passed over more often
+TOLD = 0.95  # share of a language's held-out texts that must be told rightly before clarity may judge its texts
+LEAST_HELD_OUT = 20
 
 
 @dataclass(frozen=True)
@@ -122,7 +125,8 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], seed: i
         )
 
     step = 0
-    for _ in range(EPOCHS):
+    steps_per_pass = -(-len(windows) // 256)
+    for _ in range(max(EPOCHS, -(-LEAST_STEPS // steps_per_pass)) if steps_per_pass else 0):
         order = rng.permutation(len(windows))
         for at in range(0, len(order), 256):
             batch, truth = windows[order[at : at + 256]], labels[order[at : at + 256]]
@@ -231,10 +235,14 @@ def with_language(docs: DataFrame, network: LanguageNetwork, text: str = "text")
 
 
 def least_clarity(held_out: DataFrame, network: LanguageNetwork) -> dict[str, float]:
-    """For each language the clarity that 99 of 100 rightly told texts reach, but at most ``SURE``.
+    """For each language that is told reliably, the clarity that 999 of 1000 rightly told texts reach, but at most ``SURE``.
 
-    ``held_out`` has labelled texts (``text``, ``lang``) that the network has not seen.
+    ``held_out`` has labelled texts (``text``, ``lang``) that the network has not seen.  A language is told reliably if at
+    least ``LEAST_HELD_OUT`` of its texts are held out and a share of ``TOLD`` gets its name.  The others are missing.
     """
-    told = with_language(held_out, network).where("lang_pred = lang")
-    least = F.least(F.percentile_approx("clarity", 0.01), F.lit(SURE))
-    return dict(told.groupBy("lang").agg(least).collect())  # one row per language
+    right = F.col("lang_pred") == F.col("lang")
+    least = F.least(F.percentile_approx(F.when(right, F.col("clarity")), 0.001), F.lit(SURE))
+    told = with_language(held_out.select("text", "lang"), network).groupBy("lang").agg(
+        least.alias("least"), F.avg(right.cast("int")).alias("told"), F.count("*").alias("n")
+    )
+    return dict(told.where((F.col("told") >= TOLD) & (F.col("n") >= LEAST_HELD_OUT)).select("lang", "least").collect())

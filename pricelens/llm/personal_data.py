@@ -145,7 +145,8 @@ def find(text: str | None) -> list[Span]:
         return []
     found = list(emails(text))
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m.groups()):
+        parts = [part.lstrip("0") or "0" for part in m.groups()]  # int() refuses thousands of zeros
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.append(("ip", m.start(), m.end(), 1.0, True))
     found += numbers(text)
     found += ibans(text)

@@ -13,6 +13,8 @@ from pricelens.llm import decontaminate, jaccard, language, personal_data, piece
 from pricelens.llm.jobs import tokenizer_file
 from pricelens.session import checkpoint_dir, load_table
 
+SHORT = 50  # characters; too few to tell a language from
+
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` is in ``unwanted``."""
@@ -23,7 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Leave out texts without any letter, and those that are in none of the languages that ``lang`` names.
 
     The network learns from nine tenths of the labelled texts; the others show how clear texts in each language are.
-    A text below that stays only if the network agrees with its label, or never learned the label's language.  Without any
+    A text below that stays only if the network agrees with its label, or never learned the label's language.  Nothing is
+    left out for being unclear in a language that the network does not tell reliably, or for being ``SHORT``.  Without any
     label all texts with letters stay.
     """
     labelled = docs.where(F.col("lang") != language.UNKNOWN).select("doc_id", "text", "lang")
@@ -36,8 +39,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
         reached = F.when(F.col("lang_pred") == lang, F.col("clarity") >= least).otherwise(reached)
     label = F.nullif(F.col("lang"), F.lit(language.UNKNOWN))
     confirmed = F.coalesce((label == F.col("lang_pred")) | ~label.isin(network.languages), F.lit(False))
-    found = language.with_language(docs, network).where(F.col("lang_pred") != language.UNKNOWN)
-    return found.where(confirmed | reached).select(docs.columns)
+    rows = docs.select("text", "lang", F.struct("*").alias("row"))  # whatever the columns of ``docs`` are called
+    found = language.with_language(rows, network).where(F.col("lang_pred") != language.UNKNOWN)
+    return found.where(confirmed | reached | (F.length("text") < SHORT)).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

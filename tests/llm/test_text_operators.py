@@ -129,6 +129,17 @@ def test_texts_in_unknown_languages_are_left_out(spark):
     assert {r["doc_id"] for r in stages.keep_known_languages(spark, unlabelled, "").collect()} == {*range(1521), 1600}
 
 
+def test_few_texts_in_each_language_all_stay(spark):
+    rng = random.Random(8)
+    words = {"xx": ["the", "with", "house", "tion"], "yy": ["über", "nicht", "schön", "keit"]}  # two made-up languages
+    rows = [(i, " ".join(rng.choices(words[lang], k=9)), lang, -1.0) for i, lang in enumerate(["xx"] * 60 + ["yy"] * 12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double")
+    kept = stages.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == set(rows)
+    assert stages.keep_known_languages(spark, docs.limit(0), "").count() == 0
+
+
 def test_account_numbers_end_where_their_country_prescribes():
     # Account numbers from public examples of the format.
     spanish, belgian = "ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034"
@@ -154,16 +165,31 @@ def test_personal_data_is_proposed_checked_and_weighed():
         personal_data.find(hard)  # long runs of one kind stay linear
 
 
+def plain_findings(text):
+    """The four base kinds by their patterns alone, without any care for speed."""
+    luhn = lambda d: sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    number = lambda m: re.sub("[^0-9]", "", m[0])
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m[0].split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(number(m)) <= 19 and luhn(number(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(number(m)) <= 15),
+    }
+    return [(kind, *m.span()) for kind, (pattern, valid) in kinds.items() for m in re.finditer(pattern, text) if valid(m)]
+
+
 def test_base_findings_equal_plain_patterns():
     rng = random.Random(5)
-    for _ in range(400):
-        text = "".join(rng.choices(["a", "@", ".", "1", "25", "300", "-", " ", "+4", "(", "b.c"], k=30))
-        mails = [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
-        ips = [m for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)]
-        ips = [m.span() for m in ips if all(int(p) <= 255 for p in m[0].split("."))]
-        found = personal_data.find(text)
-        assert [s[1:3] for s in found if s[0] == "email"] == mails
-        assert [s[1:3] for s in found if s[0] == "ip"] == ips
+    parts = ["a", "@", ".", "1", "25", "300", "-", " ", "+4", "(", "b.c", "4111 1111", "00000000", "4111-1111-1111-1111", "+1 555 010"]
+    for size in (12, 30):
+        for _ in range(1500):
+            text = "".join(rng.choices(parts, k=size))  # made up; some numbers pass their checksum
+            assert [s[:3] for s in personal_data.find(text) if s[4]] == plain_findings(text)
+
+
+def test_thousands_of_zeros_are_a_number():
+    text = "0" * 5000 + "1.1.1.1"
+    assert [s[:3] for s in personal_data.find(text) if s[0] == "ip"] == [("ip", 0, len(text))]
 
 
 @pytest.mark.parametrize(
