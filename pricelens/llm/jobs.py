@@ -1,16 +1,18 @@
 """Jobs over a corpus folder: each takes (spark, data_dir) and returns a DataFrame.
 
-The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars) and ``benchmark.parquet`` (item_id, text).
+The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``benchmark.parquet`` (item_id, text) and
+``embeddings.parquet`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import decontaminate, jaccard, language, personal_data, pieces, repeats, token_counts
+from pricelens.llm import decontaminate, jaccard, language, personal_data, pieces, repeats, token_counts, vector_codes, vector_links
 from pricelens.session import checkpoint_dir, load_table
 
 TOKEN_LIMIT = 2048  # tokens of a training sequence
@@ -90,3 +92,20 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without passages that the corpus holds more than once."""
     found = repeats.without_repeats(load_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as eight codes of one byte, with its error and that of all vectors with its label."""
+    coded, books = vector_codes.compress(load_table(spark, data_dir, "embeddings"), keep=("label",))
+    coded = coded.checkpoint()
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(books.written().encode()).hexdigest()
+    return coded.join(jaccard.small(by_label), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def link_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many others each vector is nearly parallel to, and which one of its group to keep."""
+    found = vector_links.link_vectors(load_table(spark, data_dir, "embeddings"), cosine=0.95)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
