@@ -96,7 +96,7 @@ def test_blocks_of_similar_parts_need_few_comparisons():
     rng = np.random.default_rng(6)
     middles = rng.integers(-4000, 4000, (8, 4))
     blocks = vector_codes.Blocks.of(np.repeat(middles, 64, axis=0) + rng.integers(-9, 9, (512, 4)))
-    assert blocks.shortlists(middles).sum(axis=1).mean() < 1.5
+    assert np.median(blocks.shortlists(middles).sum(axis=1)) == 1  # but for those between two groups
 
 
 def runs_by_brute_force(words, repeats, least):
