@@ -1,37 +1,35 @@
-"""Boosted-tree price models: profiles, folds, cross-fitting, blending and scoring.
-
-Every fit is an MLlib ``GBTRegressor`` (squared error).  The three booster
-flavours an ensemble mixes (leaf-wise, symmetric, depth-wise) are three
-parameter profiles of it.  Fits over
-folds and members are independent Spark jobs, so they are submitted from a
-small thread pool and share one checkpointed training frame; scoring chains
-``transform`` calls, which stay inside the JVM with no shuffle.
+"""Boosted-tree price models: profiles, fits stopped by validation error, cross-fitting and random search.
+
+Every fit is an MLlib ``GBTRegressor`` (squared error).  The three booster flavours an ensemble mixes (leaf-wise,
+level-wise, symmetric) are three parameter profiles of it.  Some training rows are held back from each fit, and it keeps as
+many rounds as price these rows best.  Fits over folds and members are independent Spark jobs, so they are submitted from a
+small thread pool and share one checkpointed training frame.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import random
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.functions.hashing import holdout_role
 from pricelens.session import cut_lineage
 
-PARALLEL_FITS = 4
-
-# Session setting choosing the boosting budget of the model jobs.
-BUDGET_CONF = "pricelens.boosting.budget"
+PARALLEL_FITS = 8
+FIRST_ROUNDS = 16  # of a fit that may stop early; then twice as many, and so on
+STOP_SHARE = 0.15  # of the training rows, held back to tell when to stop
+STOP_SEED = 7
+ROWS_PER_TASK = 50_000  # each round of a fit runs several jobs over all tasks
 
 
 @dataclass(frozen=True)
 class Profile:
-    """Parameters of one boosted-tree member."""
+    """Parameters of one boosted-tree member; without ``patience`` all rounds are fitted."""
 
     name: str
     rounds: int = 100
@@ -42,6 +40,8 @@ class Profile:
     feature_subset: str = "all"
     seed: int = 42
     max_bins: int = 64
+    patience: int | None = None
+    least_depth: int | None = None
 
     def estimator(self, features: str = "features", label: str = "label", prediction: str = "prediction"):
         return GBTRegressor(
@@ -60,39 +60,6 @@ class Profile:
         )
 
 
-@dataclass(frozen=True)
-class Budget:
-    """Caps applied to preset profiles so a run fits a time budget; ``full()`` applies none."""
-
-    rounds: int | None = 20
-    depth: int | None = 4
-    min_step: float | None = 0.1
-    max_min_leaf: int | None = 10
-
-    @staticmethod
-    def full() -> "Budget":
-        return Budget(rounds=None, depth=None, min_step=None, max_min_leaf=None)
-
-    @staticmethod
-    def from_session(spark) -> "Budget":
-        """The session's budget: ``pricelens.boosting.budget`` = ``full`` (default) or ``capped``."""
-        mode = (spark.conf.get(BUDGET_CONF, None) or "full").strip().lower()
-        if mode == "full":
-            return Budget.full()
-        if mode == "capped":
-            return Budget()
-        raise ValueError(f"{BUDGET_CONF} must be 'capped' or 'full', not {mode!r}")
-
-    def apply(self, p: Profile) -> Profile:
-        return replace(
-            p,
-            rounds=min(p.rounds, self.rounds) if self.rounds else p.rounds,
-            depth=min(p.depth, self.depth) if self.depth else p.depth,
-            step=max(p.step, self.min_step) if self.min_step else p.step,
-            min_leaf=min(p.min_leaf, self.max_min_leaf) if self.max_min_leaf else p.min_leaf,
-        )
-
-
 def smape_value(df: DataFrame, label: str, prediction: str) -> float:
     """SMAPE (percent) of a prediction column; a zero denominator counts 0."""
     a, p = F.col(label), F.col(prediction)
@@ -131,145 +98,91 @@ def floor_at(c: Column, floor: float) -> Column:
     return F.when(c.isNull() | F.isnan(c), c).when(c < floor, F.lit(floor)).otherwise(c)
 
 
-def fit(train: DataFrame, profile: Profile, features: str = "features", label: str = "label") -> GBTRegressionModel:
-    return profile.estimator(features, label).fit(train)
-
-
 def run_parallel(jobs):
     with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        futures = [pool.submit(j) for j in jobs]
-        return [f.result() for f in futures]
-
+        return list(pool.map(lambda job: job(), jobs))
 
-@dataclass
-class FoldModels:
-    """Fitted members per fold, the blend weights and the fold count."""
 
-    models: dict[tuple[int, int], GBTRegressionModel]
-    profiles: list[Profile]
-    weights: list[float]
-    k: int
+def packed(train: DataFrame) -> DataFrame:
+    """The checkpointed rows in as few partitions as ``ROWS_PER_TASK`` allows, cached for the rounds of many fits."""
+    kept = cut_lineage(train)
+    return kept.coalesce(max(1, -(-kept.count() // ROWS_PER_TASK))).persist()
 
-    def save(self, spark, path: str) -> None:
-        for (f, m), model in self.models.items():
-            model.write().overwrite().save(os.path.join(path, f"fold={f}", f"member={m}"))
-        manifest = {"k": self.k, "weights": self.weights, "profiles": [asdict(p) for p in self.profiles]}
-        write_text(spark, os.path.join(path, "manifest.json"), json.dumps(manifest))
 
-    @staticmethod
-    def load(spark, path: str) -> "FoldModels":
-        manifest = json.loads(read_text(spark, os.path.join(path, "manifest.json")))
-        profiles = [Profile(**p) for p in manifest["profiles"]]
-        models = {}
-        for f in range(manifest["k"]):
-            for m in range(len(profiles)):
-                models[(f, m)] = GBTRegressionModel.load(os.path.join(path, f"fold={f}", f"member={m}"))
-        return FoldModels(models, profiles, manifest["weights"], manifest["k"])
+def fit_until_worse(
+    fitting: DataFrame, stopping: DataFrame, profile: Profile, features: str = "features", label: str = "label"
+) -> tuple[GBTRegressionModel, list[float]]:
+    """Boost until ``patience`` rounds brought no lower squared error on ``stopping``, and keep the best round's model.
 
+    Returns the model and the error after each round looked at: the last is the best one plus the patience, or the
+    profile's last.
+    """
+    rounds = min(FIRST_ROUNDS, profile.rounds)
+    while True:
+        model = replace(profile, rounds=rounds).estimator(features, label).fit(fitting)
+        errors = model.evaluateEachIteration(stopping, "squared")
+        best = errors.index(min(errors)) + 1
+        if rounds == profile.rounds or best + profile.patience <= rounds:
+            break
+        rounds = min(2 * rounds, profile.rounds)
+    if best < rounds:
+        model = replace(profile, rounds=best).estimator(features, label).fit(fitting)
+    return model, errors[: best + profile.patience]
 
-def write_text(spark, path: str, text: str) -> None:
-    """Store a small text document (a manifest) as a one-file text table."""
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
+def fit(train: DataFrame, profile: Profile, features: str = "features", label: str = "label") -> GBTRegressionModel:
+    """Fit one member on ``train``, of which some rows (by ``sample_id``) only tell when to stop.
 
-def read_text(spark, path: str) -> str:
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    MLlib gives the first tree its full weight, so a deep one may overfit a small table before boosting begins.  With a
+    ``least_depth``, shallower trees down to it are tried as long as they do better on the rows held back.
+    """
+    if profile.patience is None:
+        return profile.estimator(features, label).fit(train)
+    role = holdout_role(F.col("sample_id"), STOP_SHARE, STOP_SEED)
+    fitting, stopping = train.where(role == "fit"), train.where(role == "valid")
+    if fitting.isEmpty() or stopping.isEmpty():
+        return profile.estimator(features, label).fit(train)
+    model, errors = fit_until_worse(fitting, stopping, profile, features, label)
+    while profile.least_depth and profile.depth - 2 >= profile.least_depth:
+        profile = replace(profile, depth=profile.depth - 2)
+        shallow, others = fit_until_worse(fitting, stopping, profile, features, label)
+        if min(others) >= min(errors):
+            break
+        model, errors = shallow, others
+    return model
 
 
 def cross_fit(
-    train: DataFrame,
-    profiles: list[Profile],
-    weights: list[float],
-    k: int,
-    features: str = "features",
-    label: str = "label",
-    fold: str = "fold",
-) -> tuple[FoldModels, DataFrame]:
-    """Fit every member on every fold's complement; return the models and out-of-fold predictions.
-
-    ``label`` is the price; members are fitted on its log (``to_log``) and
-    their predictions mapped back to prices.  The out-of-fold frame has one
-    row per training row: sample_id, fold, label, pred_m1 … pred_mN and the
-    weighted blend.
+    train: DataFrame, profiles: list[Profile], weights: list[float], k: int
+) -> tuple[list[list[GBTRegressionModel]], DataFrame]:
+    """Fit every member on every fold's complement; return the models by fold and member, and out-of-fold predictions.
+
+    ``train`` has ``sample_id``, ``fold``, ``label`` (the price) and ``features``.  Members are fitted on the price's
+    logarithm and their predictions mapped back.  The out-of-fold frame has one row per training row: sample_id, fold, label,
+    pred_m1 … pred_mN and the weighted blend.
     """
-    data = cut_lineage(train.select("sample_id", fold, label, features).withColumn("_log_label", to_log(F.col(label))))
-    jobs = []
-    keys = []
-    for f in range(k):
-        part = data.where(F.col(fold) != f)
-        for m, p in enumerate(profiles):
-            keys.append((f, m))
-            jobs.append(lambda part=part, p=p: fit(part, p, features, "_log_label"))
-    models = dict(zip(keys, run_parallel(jobs)))
-    preds = []
-    for f in range(k):
-        held = data.where(F.col(fold) == f)
-        scored = held
-        for m in range(len(profiles)):
-            col = f"pred_m{m + 1}"
-            scored = models[(f, m)].setPredictionCol(col).transform(scored).withColumn(col, from_log(F.col(col)))
-        preds.append(scored.drop(features, "_log_label"))
-    oof = preds[0]
-    for p in preds[1:]:
-        oof = oof.unionByName(p)
-    blend = sum(F.col(f"pred_m{m + 1}") * F.lit(w) for m, w in enumerate(weights))
-    oof = oof.withColumn("blend", blend)
-    return FoldModels(models, profiles, weights, k), oof
-
-
-def predict_fold_average(models: FoldModels, df: DataFrame, features: str = "features", out: str = "prediction") -> DataFrame:
-    """Mean over folds of each fold's weighted member blend (chained transforms, no shuffle)."""
-    scored = df
-    cols = []
-    for (f, m), model in sorted(models.models.items()):
-        name = f"_p{f}_{m}"
-        scored = model.setPredictionCol(name).transform(scored).withColumn(name, from_log(F.col(name)))
-        cols.append((f, m, name))
-    fold_blends = []
-    for f in range(models.k):
-        fold_blends.append(sum(F.col(n) * F.lit(models.weights[m]) for ff, m, n in cols if ff == f))
-    avg = sum(fold_blends) / F.lit(float(models.k))
-    return scored.withColumn(out, avg).drop(*[n for _, _, n in cols])
-
-
-def fit_full(train: DataFrame, profiles: list[Profile], features: str = "features", label: str = "label"):
-    """Fit each member once on all rows (in parallel), on the log of the price label."""
-    data = cut_lineage(train.select(to_log(F.col(label)).alias("_log_label"), features))
-    return run_parallel([lambda p=p: fit(data, p, features, "_log_label") for p in profiles])
-
-
-def predict_blend(models, weights: list[float], df: DataFrame, out: str = "prediction") -> DataFrame:
-    scored = df
-    names = []
-    for i, m in enumerate(models):
-        name = f"_b{i}"
-        scored = m.setPredictionCol(name).transform(scored).withColumn(name, from_log(F.col(name)))
-        names.append(name)
+    data = packed(train.select("sample_id", "fold", "label", "features", to_log(F.col("label")).alias("log_label")))
+    jobs = [
+        lambda f=f, p=p: fit(data.where(F.col("fold") != f), p, label="log_label") for f in range(k) for p in profiles
+    ]
+    fitted = run_parallel(jobs)
+    models = [fitted[i : i + len(profiles)] for i in range(0, len(fitted), len(profiles))]
+    oof = None
+    names = [f"pred_m{m + 1}" for m in range(len(profiles))]
+    for f, members in enumerate(models):
+        scored = data.where(F.col("fold") == f)
+        for name, model in zip(names, members):
+            scored = model.setPredictionCol(name).transform(scored)
+        oof = scored if oof is None else oof.unionByName(scored)
+    oof = oof.select("sample_id", "fold", "label", *[from_log(F.col(n)).alias(n) for n in names])
     blend = sum(F.col(n) * F.lit(w) for n, w in zip(names, weights))
-    return scored.withColumn(out, blend).drop(*names)
-
+    return models, cut_lineage(oof.withColumn("blend", blend))
 
-def early_stopping_curve(model: GBTRegressionModel, valid: DataFrame, patience: int) -> tuple[list[float], int, int]:
-    """RMSE per round of the predicted prices of ``valid`` against its ``price``, the best round (first minimum) and the last
-    round evaluated.  The model predicts logarithms, which are mapped back before errors are taken.
 
-    Rounds are scanned in order and scanning stops ``patience`` rounds after
-    the best so far, as a round-by-round booster with early stopping would.
-    """
-    so_far, errors = F.lit(0.0), []
-    for i, (tree, weight) in enumerate(zip(model.trees, model.treeWeights)):
-        valid = tree.setPredictionCol(f"tree_{i}").transform(valid).withColumn(f"sum_{i}", so_far + weight * F.col(f"tree_{i}"))
-        so_far = F.col(f"sum_{i}")
-        errors.append(F.sqrt(F.avg(F.pow(from_log(so_far) - F.col("price"), F.lit(2)))))
-    rmse = list(valid.agg(*errors).first())
-    best, last = 0, 0
-    for i, v in enumerate(rmse):
-        last = i
-        if v < rmse[best]:
-            best = i
-        if i - best >= patience:
-            break
-    return rmse[: last + 1], best + 1, last + 1
+def fit_full(train: DataFrame, profiles: list[Profile]) -> list[GBTRegressionModel]:
+    """Fit each member once on all rows (in parallel), on the log of the price ``label``."""
+    data = packed(train.select("sample_id", "features", to_log(F.col("label")).alias("log_label")))
+    return run_parallel([lambda p=p: fit(data, p, label="log_label") for p in profiles])
 
 
 def random_profiles(base: Profile, trials: int, seed: int = 42) -> list[Profile]:
@@ -282,7 +195,7 @@ def random_profiles(base: Profile, trials: int, seed: int = 42) -> list[Profile]
                 base,
                 name=f"{base.name}_trial{i}",
                 depth=rng.randint(3, max(3, base.depth)),
-                step=round(10 ** rng.uniform(-2, -0.7), 5),
+                step=round(10 ** rng.uniform(-1.3, -0.4), 5),
                 min_leaf=rng.randint(1, 20),
                 subsample=round(rng.uniform(0.6, 1.0), 3),
                 seed=base.seed + i,

@@ -4,7 +4,8 @@
 values are range-partitioned and sorted across the cluster instead; each row
 gets its rank within its group from a per-partition offset table (one row per
 partition and group), and only the rows at the ranks that a quantile needs
-(two per quantile) reach the driver.  Interpolation is linear between closest
+(two per quantile) reach the driver.  Quantiles count equal values first, so
+ties take no room.  Interpolation is linear between closest
 ranks: position ``p × (n − 1)`` in the sorted values.
 """
 
@@ -54,6 +55,31 @@ def ranked(df: DataFrame, value: str, groups: list[str] | None = None) -> DataFr
     )
 
 
+def counted(df: DataFrame, value: str, groups: list[str]) -> DataFrame:
+    """Each distinct ``value`` of a group once, with the ranks ``_first`` to ``_last`` that it takes and the group's size.
+
+    Equal values are counted before they are sorted, so that a value which most rows share is a single row.
+    """
+    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    base = df.select(*groups, value).where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count("*").alias("_cnt"))
+    sorted_ = (
+        base.repartitionByRange(parts, *groups, value).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    )
+    blocks = sorted_.groupBy("_part", *groups).agg(F.sum("_cnt").alias("_cnt"))
+    w = Window.partitionBy(*groups).orderBy("_part") if groups else Window.orderBy("_part")
+    blocks = blocks.select(
+        "_part",
+        *groups,
+        F.coalesce(F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
+    )
+    within = F.sum("_cnt").over(Window.partitionBy("_part", *groups).orderBy(value))
+    # One row per (partition, group): bounded by partitions x groups.
+    ranks = sorted_.withColumn("_upto", within).join(F.broadcast(blocks), ["_part", *groups])
+    last = F.col("_off") + F.col("_upto") - 1
+    return ranks.select(*groups, value, (last - F.col("_cnt") + 1).alias("_first"), last.alias("_last"), "_n")
+
+
 def quantile_rows(df: DataFrame, value: str, probs: list[float], groups: list[str] | None = None) -> list[dict]:
     """Exact linear-interpolated quantiles per group, as a list of small dicts.
 
@@ -61,33 +87,26 @@ def quantile_rows(df: DataFrame, value: str, probs: list[float], groups: list[st
     ``probs`` order).  Groups with no non-NULL value are absent.
     """
     groups = groups or []
-    r = ranked(df, value, groups)
-    needed = []
-    for i, p in enumerate(probs):
-        pos = F.lit(p) * (F.col("_n") - 1)
-        needed.append((F.col("_rank") == F.floor(pos)) | (F.col("_rank") == F.ceil(pos)))
-    cond = needed[0]
-    for c in needed[1:]:
-        cond = cond | c
-    rows = r.where(cond).select(*groups, value, "_rank", "_n").collect()
-    by_group: dict[tuple, dict] = {}
-    for row in rows:
-        key = tuple(row[g] for g in groups)
-        entry = by_group.setdefault(key, {"n": row["_n"], "at": {}})
-        entry["at"][row["_rank"]] = row[value]
+    needed = F.lit(False)
+    for p in probs:
+        for rank in (F.floor(F.lit(p) * (F.col("_n") - 1)), F.ceil(F.lit(p) * (F.col("_n") - 1))):
+            needed = needed | rank.between(F.col("_first"), F.col("_last"))
+    by_group: dict[tuple, list] = {}
+    for row in counted(df, value, groups).where(needed).collect():  # two rows at most for each quantile of a group
+        by_group.setdefault(tuple(row[g] for g in groups), []).append(row)
     out = []
-    for key, entry in by_group.items():
-        n = entry["n"]
-        qs = []
+    for key, rows in by_group.items():
+        n = rows[0]["_n"]
+
+        def at(rank: int) -> float:
+            return next(r[value] for r in rows if r["_first"] <= rank <= r["_last"])
+
+        quantiles = []
         for p in probs:
-            pos = p * (n - 1)
-            lo, hi = math.floor(pos), math.ceil(pos)
-            vlo, vhi = entry["at"][lo], entry["at"][hi]
-            qs.append(vlo + (pos - lo) * (vhi - vlo) if hi != lo else vlo)
-        d = {g: k for g, k in zip(groups, key)}
-        d["n"] = n
-        d["q"] = qs
-        out.append(d)
+            place = p * (n - 1)
+            low, high = at(math.floor(place)), at(math.ceil(place))
+            quantiles.append(low if low == high else low + (place - math.floor(place)) * (high - low))
+        out.append({**dict(zip(groups, key)), "n": n, "q": quantiles})
     return out
 
 
@@ -111,6 +130,12 @@ def column_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict
     return out
 
 
+def position_quantiles(df: DataFrame, array: str, probs: list[float]) -> dict[int, list[float]]:
+    """Exact quantiles of each position of an array column."""
+    places = df.select(F.posexplode(array).alias("_i", "_x"))
+    return {row["_i"]: row["q"] for row in quantile_rows(places, "_x", probs, ["_i"])}
+
+
 def one_row(spark: SparkSession, values: dict, types: dict[str, T.DataType]) -> DataFrame:
     """A one-row DataFrame of fitted statistics (for joins and reports)."""
     schema = T.StructType([T.StructField(k, types[k]) for k in values])

@@ -7,9 +7,10 @@
   already hash-partitioned by ``sample_id``: the vocabulary is broadcast when
   its counted size allows (it is the parameter k in every preset), so counting
   terms per document and normalizing per document need no further shuffle.
-* SVD uses ``RowMatrix.computeSVD`` on the training TF-IDF rows (a Gramian
-  tree-aggregate plus a small eigen-solve), and the projection multiplies each
-  Arrow batch of sparse rows by the broadcast k-column basis.
+* SVD sums up the Gram matrix of the training TF-IDF rows, or its product
+  with a few columns, in one pass or a handful, and solves a small
+  eigenproblem on the driver.  The projection multiplies each Arrow batch of
+  sparse rows by the broadcast k-column basis.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +32,10 @@ from pricelens.functions import text as tx
 from pricelens.operators.encoding import ordered_index
 from pricelens.session import cut_lineage, join_lookup, ship_package
 
+GRAM_TERMS = 2048  # 32 MB for the whole Gram matrix
+PASSES = 4
+EXTRA = 20  # columns beyond the components wanted
+
 
 def ngram_column(text: Column, lo: int = 1, hi: int = 2) -> Column:
     """Lower-cased word n-grams (tokens of two or more word characters), n in lo..hi."""
@@ -125,26 +132,57 @@ class SvdModel:
         return self.basis.shape[1]
 
 
+def gram_times(rows: DataFrame, n_terms: int, factor: np.ndarray | None) -> np.ndarray:
+    """AᵀA times ``factor`` (or AᵀA itself) for the matrix A of sparse ``rows``, in one pass.
+
+    Each task adds up its own rows first, so one row per task and term is shuffled.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(factor)
+    ship_package(rows.sparkSession)
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        factor = shared.value
+        total = np.zeros((n_terms, n_terms if factor is None else factor.shape[1]))
+        for batch in batches:
+            for own, weights in zip(batch["indices"], batch["values"]):
+                if factor is None:
+                    total[np.ix_(own, own)] += np.outer(weights, weights)
+                else:
+                    total[own] += np.outer(weights, weights @ factor[own])
+        used = np.flatnonzero(total.any(axis=1))
+        yield pd.DataFrame({"term": used, "sums": list(total[used])})
+
+    parts = rows.select("indices", "values").mapInPandas(add, "term int, sums array<double>")
+    sums = parts.groupBy("term").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
+    result = np.zeros((n_terms, n_terms if factor is None else factor.shape[1]))
+    for row in sums.toLocalIterator():  # as many rows as the vocabulary has terms
+        result[row["term"]] = row["sums"]
+    return result
+
+
 def fit_svd(rows: DataFrame, n_terms: int, k: int) -> SvdModel:
-    """Top-k right singular vectors of the (uncentred) matrix of sparse rows."""
-    from pyspark.mllib.linalg import Vectors as MV
-    from pyspark.mllib.linalg.distributed import RowMatrix
+    """Top-k right singular vectors of the (uncentred) matrix of sparse rows.
 
+    Up to ``GRAM_TERMS`` terms they come from the whole Gram matrix.  Beyond, a random subspace is multiplied by it
+    ``PASSES`` times (N. Halko and others, 2011), which leaves small errors in the last components.
+    """
     k = max(0, min(k, n_terms))
-    if k == 0 or n_terms == 0:
+    if k == 0:
         return SvdModel(np.zeros((n_terms, 0)), np.zeros(0))
-    rdd = rows.select("indices", "values").rdd.map(lambda r: MV.sparse(n_terms, r[0], r[1]))
-    mat = RowMatrix(rdd, numCols=n_terms)
-    svd = mat.computeSVD(k, computeU=False, rCond=1e-9)
-    s = np.array(svd.s.toArray())
-    v = np.array(svd.V.toArray()).reshape(n_terms, -1)
-    keep = s > 1e-9 * (s[0] if s.size else 1.0)
+    if n_terms <= GRAM_TERMS:
+        squares, vectors = np.linalg.eigh(gram_times(rows, n_terms, None))
+    else:
+        basis = np.random.default_rng(42).normal(size=(n_terms, min(n_terms, k + EXTRA)))
+        for _ in range(PASSES):
+            basis, _ = np.linalg.qr(gram_times(rows, n_terms, basis))
+        squares, turned = np.linalg.eigh(basis.T @ gram_times(rows, n_terms, basis))
+        vectors = basis @ turned
+    s = np.sqrt(np.maximum(squares[::-1][:k], 0))
+    v = vectors[:, ::-1][:, :k]
+    keep = s > 1e-6 * s[0]
     s, v = s[keep], v[:, keep]
-    for j in range(v.shape[1]):
-        i = int(np.argmax(np.abs(v[:, j])))
-        if v[i, j] < 0:
-            v[:, j] = -v[:, j]
-    return SvdModel(basis=v, singular_values=s)
+    largest = np.abs(v).argmax(axis=0)
+    return SvdModel(basis=v * np.where(v[largest, np.arange(v.shape[1])] < 0, -1.0, 1.0), singular_values=s)
 
 
 def project(rows: DataFrame, model: SvdModel, out: str = "svd") -> DataFrame:
@@ -189,7 +227,7 @@ def svd_features(
     n_terms = vocab.size
     long = tfidf_long(docs, "ngrams", vocab)
     rows = sparse_rows(long)
-    train_rows = rows.join(docs.where(F.col("split") == "train").select("sample_id"), "sample_id", "left_semi")
+    train_rows = rows.join(docs.where(F.col("split") == "train").select("sample_id"), "sample_id", "left_semi").persist()
     model = fit_svd(train_rows, n_terms, k)
     all_rows = docs.select("sample_id").join(rows, "sample_id", "left")
     proj = project(all_rows, model, out)

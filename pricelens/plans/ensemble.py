@@ -1,195 +1,178 @@
-"""The price-ensemble pipeline shared by all presets.
-
-Steps: text block → TF-IDF/SVD block → image block → sanitize and scale →
-assemble one feature vector → (optionally clipped) target → key-hash folds →
-cross-fit members per fold (or fit once on all rows) → out-of-fold report →
-fold-averaged test prices → floor (and clip) → prediction file and saved
-models.  Vocabulary, SVD and scaler are fitted on the training rows before
-the folds are cut.
+"""The price model shared by all presets: fit, save, load and price.
+
+Missing images are fetched first.  Then come the text block, the TF-IDF/SVD block and the image block, one scaled vector, the
+(optionally clipped) target, key-hash folds and the members' fits.  Vocabulary, SVD and scaler are fitted on the training rows
+before the folds are cut.  All that was fitted is one ``PipelineModel``; its newest complete version is the one in use.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.hashing import fold_of
 from pricelens.operators import image_features as imf
 from pricelens.operators import models as mdl
-from pricelens.operators import prep, stats
-from pricelens.operators import vectors as vec
-from pricelens.plans import catalog_jobs
+from pricelens.operators import stats
+from pricelens.operators.steps import FoldBlend, ImageBlock, Scale, TermBlock, TextBlock
 from pricelens.plans.context import Tables
-from pricelens.plans.presets import Preset
-from pricelens.session import new_run_id
-from pricelens.sources.catalog import write_predictions, write_table
-
+from pricelens.plans.presets import PRESETS, Preset
+from pricelens.session import cut_lineage, new_run_id
+from pricelens.sources import model_store
+from pricelens.sources.catalog import read_predictions, write_predictions, write_table
+
+# Preset image blocks made of named statistics: their columns, the flag for a found image, and whether it ends the block.
+IMAGE_STATISTICS = {
+    "robust": (imf.ROBUST_IMAGE_COLUMNS, "img_found"),
+    "simple": (imf.SIMPLE_IMAGE_COLUMNS, "img_has_image"),
+}
+
+
+def with_images(tb: Tables, preset: Preset, products: DataFrame) -> DataFrame:
+    """``products`` with the numbers of each one's image as ``image``; NULL without a valid image."""
+    if preset.image is None:
+        return products
+    if preset.image == "embedding":
+        from pricelens.plans.embedding_jobs import product_image_embeddings
 
-def sanitize(c: Column) -> Column:
-    """NULL, NaN and ±Inf become 0."""
-    x = c.cast("double")
-    return F.when(x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")), F.lit(0.0)).otherwise(x)
+        return products.join(product_image_embeddings(tb).withColumnRenamed("img_emb", "image"), "sample_id", "left")
+    from pricelens.plans.image_jobs import image_features_of
+
+    columns, found = IMAGE_STATISTICS[preset.image]
+    found_rows = image_features_of(tb, columns, found).where(F.col(found) == 1)
+    return products.join(found_rows.select("sample_id", F.array(*(n for n, _ in columns)).alias("image")), "sample_id", "left")
+
+
+def fit_image_block(preset: Preset, train: DataFrame) -> ImageBlock:
+    """Products without an image get the medians of those with one (robust statistics), or zeros."""
+    if preset.image == "embedding":
+        first = train.where("image is not null").select(F.size("image")).first()
+        return ImageBlock(missing=[0.0] * (first[0] if first else 0), flag=False)
+    width = len(IMAGE_STATISTICS[preset.image][0])
+    missing = [0.0] * width
+    if preset.image == "robust":
+        medians = stats.position_quantiles(train, "image", [0.5])
+        missing = [medians[i][0] if i in medians else 0.0 for i in range(width)]
+    return ImageBlock(missing=missing, flag=True)
+
+
+def fit_scale(preset: Preset, blocks: list[str], train: DataFrame) -> Scale:
+    """Median and interquartile range of each position, or mean and population deviation; a spread of 0 becomes 1."""
+    center, spread = {}, {}
+    for block in blocks:
+        if preset.scaler == "robust":
+            fitted = {i: (m, high - low) for i, (low, m, high) in stats.position_quantiles(train, block, [0.25, 0.5, 0.75]).items()}
+        else:
+            places = train.select(F.posexplode(block).alias("i", "x")).groupBy("i").agg(F.avg("x"), F.stddev_pop("x"))
+            fitted = {i: (m, s) for i, m, s in places.collect()}  # one row for each position
+        center[block] = [fitted[i][0] for i in range(len(fitted))]
+        spread[block] = [fitted[i][1] or 1.0 for i in range(len(fitted))]
+    return Scale(blocks=blocks, center=center, spread=spread)
 
 
 @dataclass
-class FeatureFrame:
-    """One row per product: sample_id, split, price, the feature vector and the names of its slots."""
+class Features:
+    """The fitted steps up to the vector, and every product's row: sample_id, split, price, the blocks and ``features``."""
 
+    steps: list
     frame: DataFrame
-    names: list[str]
-    blocks: dict[str, list[str]]
-
-
-def image_block(tb: Tables, kind: str) -> DataFrame:
-    if kind == "robust":
-        from pricelens.plans.image_jobs import image_features_of
-
-        feats = image_features_of(tb).persist()
-        train = feats.join(tb.products.where(F.col("split") == "train").select("sample_id"), "sample_id", "left_semi")
-        cols = [n for n, _ in imf.ROBUST_IMAGE_COLUMNS]
-        return imf.impute_by_flag(feats, cols, "img_found", train)
-    if kind == "simple":
-        from pricelens.plans.image_jobs import image_features_of
-
-        return image_features_of(tb, imf.SIMPLE_IMAGE_COLUMNS, found="img_has_image")
-    if kind == "embedding":
-        from pricelens.plans.embedding_jobs import product_image_embeddings
-
-        return product_image_embeddings(tb)
-    raise ValueError(kind)
+    names: dict[str, list[str]]  # by block
 
 
-def build_features(tb: Tables, preset: Preset) -> FeatureFrame:
-    products = tb.products.persist()
-    base = products.select("sample_id", "split", "price")
-    blocks: dict[str, list[str]] = {}
-    parts = base
-    numeric: list[str] = []
+def fit_features(tb: Tables, preset: Preset, products: DataFrame) -> Features:
+    """Fit the feature steps on the ``products`` of the train split and apply them to all."""
+    frame = with_images(tb, preset, products).persist()
+    is_train = F.col("split") == "train"
+    train, steps, names = frame.where(is_train), [], {}
     if preset.text:
-        text = catalog_jobs.encoded_preset(tb, preset.text, products)
-        text_cols = [c for c in text.columns if c != "sample_id"]
-        parts = parts.join(text, "sample_id", "left")
-        numeric += text_cols
-        blocks["text"] = text_cols
-    svd_names: list[str] = []
+        steps.append(TextBlock.fit(train, preset.text))
+        names["text_block"] = steps[-1].names()
     if preset.rank:
-        proj, _, model = vec.svd_features(
-            products, "catalog_content", preset.vocab, preset.rank, preset.ngram, preset.strip_accents
-        )
-        parts = parts.join(proj, "sample_id", "left")
-        svd_names = [f"svd_{j}" for j in range(model.k)]
-        blocks["svd"] = svd_names
-    image_cols: list[str] = []
-    array_cols: list[str] = []
+        steps.append(TermBlock.fit(train, preset.vocab, preset.rank, preset.ngram, preset.strip_accents))
+        names["svd_block"] = [f"svd_{j}" for j in range(steps[-1].basis.shape[1])]
     if preset.image:
-        img = image_block(tb, preset.image)
-        parts = parts.join(img, "sample_id", "left")
-        for c, t in img.dtypes:
-            if c == "sample_id":
-                continue
-            if t.startswith("array"):
-                array_cols.append(c)
-            else:
-                image_cols.append(c)
-        numeric += image_cols
-        blocks["image"] = image_cols
-    clean = parts.select(
-        "sample_id", "split", "price", *[sanitize(F.col(c)).alias(c) for c in numeric],
-        *([F.transform(F.coalesce(F.col("svd"), F.array_repeat(F.lit(0.0), len(svd_names))), sanitize).alias("svd")]
-          if svd_names else []),
-        *[F.transform(F.col(c), sanitize).alias(c) for c in array_cols],
-    ).persist()
-    if preset.scaler and numeric:
-        train = clean.where(F.col("split") == "train")
-        scaler = prep.fit_robust(train, numeric) if preset.scaler == "robust" else prep.fit_standard(train, numeric)
-        clean = scaler.transform(clean, numeric)
-    vector_inputs = list(numeric)
-    names = list(numeric)
-    if svd_names:
-        clean = clean.withColumn("svd", array_to_vector("svd"))
-        vector_inputs.append("svd")
-        names += svd_names
-    for c in array_cols:
-        clean = clean.withColumn(c, array_to_vector(c))
-        vector_inputs.append(c)
-        width = len(clean.select(c).head()[0]) if clean.select(c).head() else 0
-        more = [f"{c}_{j}" for j in range(width)]
-        names += more
-        blocks.setdefault("image", []).extend(more)
-    assembled = VectorAssembler(inputCols=vector_inputs, outputCol="features").transform(clean)
-    return FeatureFrame(assembled.select("sample_id", "split", "price", "features"), names, blocks)
-
-
-@dataclass
-class EnsembleResult:
-    predictions: DataFrame
-    oof: DataFrame | None
-    report: DataFrame | None
-    run_path: str
-    model_path: str
-
-
-def run_preset(tb: Tables, preset: Preset, budget: mdl.Budget | None = None) -> EnsembleResult:
-    spark = tb.spark
-    budget = budget or mdl.Budget.from_session(spark)
-    profiles = [budget.apply(p) for p in preset.profiles]
-    ff = build_features(tb, preset)
-    frame = ff.frame
-    train = frame.where(
-        (F.col("split") == "train") & F.col("price").isNotNull() & ~F.isnan("price")
-    ).withColumn("label", F.col("price"))
-    if preset.clip_target_iqr:
-        q = stats.quantiles(train, "price", [0.25, 0.75])
-        if q is not None:
-            lo, hi = q[0] - 3 * (q[1] - q[0]), q[1] + 3 * (q[1] - q[0])
-            train = train.withColumn(
-                "label", F.when(F.col("price") < lo, lo).when(F.col("price") > hi, hi).otherwise(F.col("price"))
-            )
-    test = frame.where(F.col("split") == "test")
-    model_path = tb.out("models", preset.name)
-    report = None
+        steps.append(fit_image_block(preset, train))
+        last = steps[-1].state
+        named = [n for n, _ in IMAGE_STATISTICS[preset.image][0]] if preset.image in IMAGE_STATISTICS else None
+        names["image_block"] = (named or [f"image_{j}" for j in range(len(last["missing"]))]) + ["img_found"] * last["flag"]
+    blocks = cut_lineage(PipelineModel(steps).transform(frame).select("sample_id", "split", "price", *names))
+    frame.unpersist()
+    scale = fit_scale(preset, list(names), blocks.where(is_train))
+    return Features([*steps, scale], scale.transform(blocks), names)
+
+
+def priced(frame: DataFrame) -> DataFrame:
+    """Train rows with a price that is a number."""
+    return frame.where((F.col("split") == "train") & F.col("price").isNotNull() & ~F.isnan("price"))
+
+
+def clipped_target(frame: DataFrame) -> DataFrame:
+    """``label``: the price, moved to the fences that lie three interquartile ranges beyond the quartiles."""
+    q = stats.quantiles(frame, "price", [0.25, 0.75])
+    if q is None:
+        return frame.withColumn("label", F.col("price"))
+    low, high = q[0] - 3 * (q[1] - q[0]), q[1] + 3 * (q[1] - q[0])
+    price = F.col("price")
+    return frame.withColumn("label", F.when(price < low, low).when(price > high, high).otherwise(price))
+
+
+def fit_price_model(tb: Tables, preset: Preset, products: DataFrame) -> tuple[PipelineModel, DataFrame | None, Features]:
+    """The whole fitted model, its out-of-fold predictions (if the preset has folds) and the features it was fitted on."""
+    features = fit_features(tb, preset, products)
+    train = priced(features.frame).select("sample_id", "price", "features")
+    train = clipped_target(train) if preset.clip_target_iqr else train.withColumn("label", F.col("price"))
     oof = None
     if preset.folds:
         train = train.withColumn("fold", fold_of(F.col("sample_id"), preset.folds))
-        models, oof = mdl.cross_fit(train, profiles, preset.weights, preset.folds)
-        oof = oof.persist()
-        report = cv_member_report(oof, len(profiles))
-        write_table(report, tb.out("reports", preset.name, "cv"))
-        models.save(spark, model_path)
-        scored = mdl.predict_fold_average(models, test)
+        models, oof = mdl.cross_fit(train, preset.profiles, preset.weights, preset.folds)
     else:
-        fitted = mdl.fit_full(train, profiles)
-        for i, m in enumerate(fitted):
-            m.write().overwrite().save(f"{model_path}/member={i}")
-        scored = mdl.predict_blend(fitted, preset.weights, test)
-    price = mdl.floor_at(F.col("prediction"), preset.floor)
-    scored = scored.select("sample_id", price.alias("price"))
-    if preset.clip_pred_quantiles:
-        q = stats.quantiles(train, "price", [0.001, 0.999])
-        if q is not None:
-            p = F.col("price")
-            scored = scored.select("sample_id", F.when(p < q[0], q[0]).when(p > q[1], q[1]).otherwise(p).alias("price"))
-    root = tb.out("predictions", preset.name)
-    run_path = write_predictions(scored, root, new_run_id(preset.name))
-    from pricelens.sources.catalog import read_predictions
-
-    return EnsembleResult(read_predictions(spark, run_path), oof, report, run_path, model_path)
-
-
-def cv_member_report(oof: DataFrame, members: int) -> DataFrame:
-    """Out-of-fold SMAPE per fold for each member and the blend, plus pooled rows."""
-    cols = [f"pred_m{i + 1}" for i in range(members)] + ["blend"]
-    long = oof.select(
-        "fold", "label", F.explode(F.array(*[F.struct(F.lit(c).alias("member"), F.col(c).alias("p")) for c in cols])).alias("m")
-    ).select("fold", "label", "m.member", "m.p")
-    den = (F.abs(F.col("label")) + F.abs(F.col("p"))) / 2
-    term = F.when(den == 0, 0.0).otherwise(F.abs(F.col("label") - F.col("p")) / den)
-    per = long.groupBy("member", "fold").agg(F.count("*").alias("rows"), (F.avg(term) * 100).alias("smape"))
-    pooled = long.groupBy("member").agg(F.count("*").alias("rows"), (F.avg(term) * 100).alias("smape"))
-    return per.select("member", F.col("fold").cast("string").alias("scope"), "rows", "smape").unionByName(
-        pooled.select("member", F.lit("all").alias("scope"), "rows", "smape")
-    )
+        models = [mdl.fit_full(train, preset.profiles)]
+    bounds = stats.quantiles(train, "price", [0.001, 0.999]) if preset.clip_pred_quantiles else None
+    blend = FoldBlend(weights=preset.weights, folds=len(models), floor=preset.floor, bounds=bounds)
+    blend.models = models
+    return PipelineModel([*features.steps, blend]), oof, features
+
+
+def run_preset(tb: Tables, preset: Preset) -> DataFrame:
+    """Fit a preset, put its model into use, report its out-of-fold errors and write a run of test prices."""
+    if preset.image:
+        from pricelens.plans.fetch_jobs import fetch_missing
+
+        fetch_missing(tb)
+    model, oof, features = fit_price_model(tb, preset, tb.products)
+    model_store.publish(tb.spark, model_path(tb, preset), model.save)
+    if oof is not None:
+        write_table(oof, tb.out("reports", preset.name, "out_of_fold"))
+        write_table(member_errors(oof, len(preset.profiles)), tb.out("reports", preset.name, "cv"))
+    scored = model.stages[-1].transform(features.frame.where(F.col("split") == "test"))
+    path = write_predictions(scored, tb.out("predictions", preset.name), new_run_id(preset.name))
+    return read_predictions(tb.spark, path)
+
+
+def model_path(tb: Tables, preset: Preset) -> str:
+    return tb.out("models", preset.name)
+
+
+def model_in_use(tb: Tables, name: str = "robust") -> PipelineModel:
+    """The saved model of a preset; fitted first only if there is none yet."""
+    path = model_path(tb, PRESETS[name])
+    if model_store.in_use(tb.spark, path) is None:
+        run_preset(tb, PRESETS[name])
+    return model_store.load(tb.spark, path)
+
+
+def smape_term(actual, predicted):
+    """One row's share of SMAPE in percent; 0 where both are 0."""
+    size = (F.abs(actual) + F.abs(predicted)) / 2
+    return F.when(size == 0, 0.0).otherwise(100 * F.abs(actual - predicted) / size)
+
+
+def member_errors(oof: DataFrame, members: int) -> DataFrame:
+    """Out-of-fold SMAPE of each member and the blend, per fold and over all rows ('all')."""
+    columns = [f"pred_m{i + 1}" for i in range(members)] + ["blend"]
+    errors = [F.avg(smape_term(F.col("label"), F.col(c))).alias(f"smape_{c.removeprefix('pred_')}") for c in columns]
+    by_fold = oof.rollup("fold").agg(F.count("*").alias("products"), *errors)
+    return by_fold.withColumn("scope", F.coalesce(F.col("fold").cast("string"), F.lit("all"))).drop("fold")

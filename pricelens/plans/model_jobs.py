@@ -1,9 +1,7 @@
 """Model jobs: folds and holdout, the tabular model, single boosters, cross-fitting and the presets.
 
-Boosting budgets: every job takes its preset's profiles through a ``Budget``
-chosen by the session setting ``pricelens.boosting.budget``.  ``full`` (the default) fits the preset values
-as stated; ``capped`` (at most 20 rounds, depth 4, step ≥ 0.1) makes a trial
-run finish in minutes.
+Fits hold back some of their training rows and stop by their error; see ``operators.models``.  Saved models are versions
+of which the newest complete one is in use; see ``sources.model_store``.
 """
 
 from __future__ import annotations
@@ -11,24 +9,26 @@ from __future__ import annotations
 import os
 from dataclasses import replace
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pricelens.functions.hashing import fold_of, holdout_role
 from pricelens.operators import encoding, models as mdl, stats
 from pricelens.operators import features as fx
+from pricelens.operators.steps import FoldBlend, Scale, TextBlock
 from pricelens.plans import catalog_jobs
 from pricelens.plans.context import Tables
-from pricelens.plans.ensemble import EnsembleResult, run_preset
+from pricelens.plans.ensemble import clipped_target, fit_features, priced, run_preset
 from pricelens.plans.presets import PRESETS, TABULAR_PROFILE
 from pricelens.session import cut_lineage, new_run_id
+from pricelens.sources import model_store
 from pricelens.sources.catalog import read_predictions, write_predictions, write_table
 
 TABULAR_FEATURES = ["brand", "quantity", "pack_count", "unit_quantity", "category"]
-ROBUST_WEIGHTS = [0.50, 0.30, 0.20]
+ROBUST = PRESETS["robust"]
 
 
 def _priced_train(tb: Tables) -> DataFrame:
@@ -50,38 +50,33 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- tabular model
 
 
-def _tabular_model_dir(tb: Tables) -> str:
+def _tabular_path(tb: Tables) -> str:
     return tb.out("models", "tabular")
 
 
-def fit_tabular(tb: Tables, budget: mdl.Budget | None = None) -> DataFrame:
-    """Fit the tabular booster on the fitting rows and save it with its median and code maps."""
+def fit_tabular(tb: Tables) -> DataFrame:
+    """Fit the tabular booster on the fitting rows and save it with its median and code maps, as one version."""
     spark = tb.spark
-    budget = budget or mdl.Budget.from_session(spark)
-    raw = fx.tabular_raw(tb.products)
-    train_raw = raw.where(F.col("split") == "train")
-    model_dir = _tabular_model_dir(tb)
-    brand_codes = encoding.fit_codes(train_raw, "brand")
-    category_codes = encoding.fit_codes(train_raw, "category")
-    brand_saved = encoding.save_codes(brand_codes, os.path.join(model_dir, "brand_codes"))
-    category_saved = encoding.save_codes(category_codes, os.path.join(model_dir, "category_codes"))
-    feats = catalog_jobs.encode_tabular(
-        raw,
-        encoding.load_codes(spark, brand_saved),
-        encoding.load_codes(spark, category_saved),
-    )
-    labelled = feats.join(
+    raw = fx.tabular_raw(tb.products).persist()
+    train = raw.where(F.col("split") == "train")
+    codes = {c: cut_lineage(encoding.fit_codes(train, c)) for c in ("brand", "category")}
+    labelled = catalog_jobs.encode_tabular(raw, codes["brand"], codes["category"]).join(
         tb.train_priced.select("sample_id", "price"), "sample_id"
-    ).withColumn("role", holdout_role(F.col("sample_id"))).persist()
-    fitting = labelled.where(F.col("role") == "fit")
-    m = stats.quantiles(fitting, "quantity", [0.5])
-    median = float(m[0]) if m else None
-    spark.createDataFrame([(median,)], "median double").write.mode("overwrite").parquet(
-        os.path.join(model_dir, "quantity_median")
     )
-    ready = _tabular_ready(labelled, median).withColumn("log_price", mdl.to_log(F.col("price")))
-    model = mdl.fit(ready.where(F.col("role") == "fit"), budget.apply(TABULAR_PROFILE), label="log_price")
-    model.write().overwrite().save(os.path.join(model_dir, "booster"))
+    labelled = cut_lineage(labelled.withColumn("role", holdout_role(F.col("sample_id"))))
+    raw.unpersist()
+    m = stats.quantiles(labelled.where(F.col("role") == "fit"), "quantity", [0.5])
+    median = float(m[0]) if m else None
+    ready = mdl.packed(_tabular_ready(labelled, median).withColumn("log_price", mdl.to_log(F.col("price"))))
+    model = mdl.fit(ready.where(F.col("role") == "fit"), TABULAR_PROFILE, label="log_price")
+
+    def save(folder: str) -> None:
+        for name, table in codes.items():
+            table.write.parquet(os.path.join(folder, f"{name}_codes"))
+        spark.createDataFrame([(median,)], "median double").write.parquet(os.path.join(folder, "quantity_median"))
+        model.save(os.path.join(folder, "booster"))
+
+    model_store.publish(spark, _tabular_path(tb), save)
     valid = model.transform(ready.where(F.col("role") == "valid"))
     return valid.select("sample_id", "price", mdl.from_log(F.col("prediction")).alias("predicted"))
 
@@ -108,155 +103,119 @@ def fit_tabular_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_prices_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every test product with the saved tabular model and write a new prediction run."""
     tb = Tables(spark, data_dir)
-    model_dir = _tabular_model_dir(tb)
-    booster_dir = os.path.join(model_dir, "booster")
-    if not _exists(spark, booster_dir):
+    if model_store.in_use(spark, _tabular_path(tb)) is None:
         fit_tabular(tb)
-    model = GBTRegressionModel.load(booster_dir)
-    median = spark.read.parquet(os.path.join(model_dir, "quantity_median")).head()["median"]
-    raw = fx.tabular_raw(tb.products.where(F.col("split") == "test"))
+    folder = model_store.in_use(spark, _tabular_path(tb))
+    part = lambda name: os.path.join(folder, name)
+    median = spark.read.parquet(part("quantity_median")).head()["median"]
     feats = catalog_jobs.encode_tabular(
-        raw,
-        encoding.load_codes(spark, os.path.join(model_dir, "brand_codes")),
-        encoding.load_codes(spark, os.path.join(model_dir, "category_codes")),
+        fx.tabular_raw(tb.products.where(F.col("split") == "test")),
+        spark.read.parquet(part("brand_codes")),
+        spark.read.parquet(part("category_codes")),
     )
-    scored = model.transform(_tabular_ready(feats, median)).select(
+    scored = GBTRegressionModel.load(part("booster")).transform(_tabular_ready(feats, median)).select(
         "sample_id", mdl.from_log(F.col("prediction")).alias("price")
     )
     path = write_predictions(scored, tb.out("predictions", "tabular"), new_run_id("tabular"))
     return read_predictions(spark, path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 # ---------------------------------------------------------------- single boosters on robust text features
 
 
-def robust_text_frame(tb: Tables) -> tuple[DataFrame, list[str]]:
-    """Robust text features of every product, assembled, with split and price."""
-    feats = catalog_jobs.encoded_preset(tb, "robust")
-    cols = [c for c in feats.columns if c != "sample_id"]
-    clean = feats.select("sample_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
-    joined = clean.join(tb.products.select("sample_id", "split", "price"), "sample_id")
-    return VectorAssembler(inputCols=cols, outputCol="features").transform(joined), cols
+def text_vectors(products: DataFrame) -> tuple[list, DataFrame]:
+    """The steps from a text to the robust preset's vector of text features, and every product's row with it."""
+    steps = [TextBlock.fit(products.where(F.col("split") == "train"), "robust")]
+    width = len(steps[0].names())
+    steps.append(Scale(blocks=["text_block"], center={"text_block": [0.0] * width}, spread={"text_block": [1.0] * width}))
+    return steps, PipelineModel(steps).transform(products).select("sample_id", "split", "price", "features")
 
 
-def _priced(frame: DataFrame) -> DataFrame:
-    """Priced train rows with ``label`` (the price) and ``log_label`` (what single boosters fit)."""
-    return (
-        frame.where((F.col("split") == "train") & F.col("price").isNotNull() & ~F.isnan("price"))
-        .withColumn("label", F.col("price"))
-        .withColumn("log_label", mdl.to_log(F.col("price")))
-    )
+def fitting_rows(tb: Tables) -> DataFrame:
+    """Priced train products with their text features, the price and its logarithm, and their role in the holdout."""
+    _, frame = text_vectors(tb.products)
+    rows = priced(frame).withColumn("role", holdout_role(F.col("sample_id")))
+    return mdl.packed(rows.select("sample_id", "role", "price", "features", mdl.to_log(F.col("price")).alias("log_label")))
 
 
 def fit_booster(spark: SparkSession, data_dir: str) -> DataFrame:
     """One booster of price on the robust text features, fitted on 'fit' rows, scored on 'valid' rows."""
     tb = Tables(spark, data_dir)
-    frame, _ = robust_text_frame(tb)
-    data = _priced(frame).withColumn("role", holdout_role(F.col("sample_id"))).persist()
-    profile = mdl.Budget.from_session(spark).apply(PRESETS["robust"].profiles[0])
-    model = mdl.fit(data.where(F.col("role") == "fit"), profile, label="log_label")
-    model.write().overwrite().save(tb.out("models", "robust_text_booster"))
+    data = fitting_rows(tb)
+    model = mdl.fit(data.where(F.col("role") == "fit"), ROBUST.profiles[0], label="log_label")
+    model_store.publish(spark, tb.out("models", "robust_text_booster"), lambda folder: model.save(os.path.join(folder, "booster")))
     return model.transform(data.where(F.col("role") == "valid")).select(
         "sample_id", "price", mdl.from_log(F.col("prediction")).alias("predicted")
     )
 
 
-def early_stopped_booster(spark: SparkSession, data_dir: str, rounds: int | None = None, patience: int = 8) -> DataFrame:
-    """Validation RMSE of the price per boosting round with patience-based stopping; saves the best-round model.
-
-    ``rounds`` bounds the preset's rounds further than the session's budget does.
-    """
+def early_stopped_booster(spark: SparkSession, data_dir: str, rounds: int | None = None, patience: int | None = None) -> DataFrame:
+    """Validation RMSE of the price per boosting round until ``patience`` rounds brought no gain; saves the best round's model."""
     tb = Tables(spark, data_dir)
-    frame, _ = robust_text_frame(tb)
-    data = _priced(frame).withColumn("role", holdout_role(F.col("sample_id"))).persist()
+    data = fitting_rows(tb)
+    profile = ROBUST.profiles[0]
+    profile = replace(profile, rounds=rounds or profile.rounds, patience=patience or profile.patience)
+    # Fitted to the price itself, so that the errors are those of prices.
     fitting, valid = data.where(F.col("role") == "fit"), data.where(F.col("role") == "valid")
-    profile = mdl.Budget.from_session(spark).apply(PRESETS["robust"].profiles[0])
-    if rounds is not None:
-        profile = replace(profile, rounds=min(rounds, profile.rounds))
-    full = mdl.fit(fitting, profile, label="log_label")
-    curve, best, _ = mdl.early_stopping_curve(full, valid, patience)
-    best_model = mdl.fit(fitting, replace(profile, rounds=best), label="log_label")
-    best_model.write().overwrite().save(tb.out("models", "robust_text_booster_best"))
-    rows = [(i + 1, float(v), i + 1 == best) for i, v in enumerate(curve)]
-    schema = T.StructType(
-        [
-            T.StructField("round", T.IntegerType()),
-            T.StructField("valid_rmse", T.DoubleType()),
-            T.StructField("is_best", T.BooleanType()),
-        ]
+    model, errors = mdl.fit_until_worse(fitting, valid, profile, label="price")
+    model_store.publish(
+        spark, tb.out("models", "robust_text_booster_best"), lambda folder: model.save(os.path.join(folder, "booster"))
     )
-    return spark.createDataFrame(rows, schema)
-
-
-def _robust_members(spark: SparkSession) -> list[mdl.Profile]:
-    return [mdl.Budget.from_session(spark).apply(p) for p in PRESETS["robust"].profiles]
+    best = errors.index(min(errors))
+    rows = [(i + 1, float(e) ** 0.5, i == best) for i, e in enumerate(errors)]
+    return spark.createDataFrame(rows, "round int, valid_rmse double, is_best boolean")
 
 
-def _cross_fit_robust_text(tb: Tables):
-    frame, _ = robust_text_frame(tb)
-    train = _priced(frame).withColumn("fold", fold_of(F.col("sample_id"), 5))
-    models, oof = mdl.cross_fit(train, _robust_members(tb.spark), ROBUST_WEIGHTS, 5)
-    models.save(tb.spark, tb.out("models", "robust_text_folds"))
-    return frame, models, oof
+def cross_fit_robust_text(tb: Tables) -> DataFrame:
+    """Cross-fit the three members on text features; save the steps and all fold models as one pipeline."""
+    steps, frame = text_vectors(tb.products)
+    train = priced(frame).withColumn("label", F.col("price")).withColumn("fold", fold_of(F.col("sample_id"), 5))
+    models, oof = mdl.cross_fit(train, ROBUST.profiles, ROBUST.weights, 5)
+    blend = FoldBlend(weights=ROBUST.weights, folds=5, floor=ROBUST.floor, bounds=None)
+    blend.models = models
+    model_store.publish(tb.spark, tb.out("models", "robust_text_folds"), PipelineModel([*steps, blend]).save)
+    return oof
 
 
 def cross_fit_oof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold predictions of three members over five folds, and their 0.5/0.3/0.2 blend."""
-    tb = Tables(spark, data_dir)
-    _, _, oof = _cross_fit_robust_text(tb)
-    return oof.select(
-        "sample_id", "fold", F.col("label").alias("price"), "pred_m1", "pred_m2", "pred_m3", "blend"
-    )
+    oof = cross_fit_robust_text(Tables(spark, data_dir))
+    return oof.select("sample_id", "fold", F.col("label").alias("price"), "pred_m1", "pred_m2", "pred_m3", "blend")
 
 
 def fold_average_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test prices as the mean of the five fold blends, floored at 0.01 (reuses saved fold models)."""
+    """Test prices as the mean of the five fold blends, floored at 0.01, by the saved fold models."""
     tb = Tables(spark, data_dir)
     path = tb.out("models", "robust_text_folds")
-    if _exists(spark, os.path.join(path, "manifest.json")):
-        frame, _ = robust_text_frame(tb)
-        models = mdl.FoldModels.load(spark, path)
-    else:
-        frame, models, _ = _cross_fit_robust_text(tb)
-    test = frame.where(F.col("split") == "test")
-    scored = mdl.predict_fold_average(models, test)
-    return scored.select("sample_id", mdl.floor_at(F.col("prediction"), 0.01).alias("price"))
+    if model_store.in_use(spark, path) is None:
+        cross_fit_robust_text(tb)
+    return model_store.load(spark, path).transform(tb.products.where(F.col("split") == "test")).select("sample_id", "price")
 
 
 def fit_full_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member fitted once on all priced train rows; test prices are the fixed-weight blend."""
     tb = Tables(spark, data_dir)
-    frame, _ = robust_text_frame(tb)
-    fitted = mdl.fit_full(_priced(frame), _robust_members(tb.spark))
-    for i, m in enumerate(fitted):
-        m.write().overwrite().save(tb.out("models", "robust_text_full", f"member={i}"))
-    scored = mdl.predict_blend(fitted, ROBUST_WEIGHTS, frame.where(F.col("split") == "test"))
-    return scored.select("sample_id", F.col("prediction").alias("price"))
+    steps, frame = text_vectors(tb.products)
+    blend = FoldBlend(weights=ROBUST.weights, folds=1, floor=ROBUST.floor, bounds=None)
+    blend.models = [mdl.fit_full(priced(frame).withColumn("label", F.col("price")), ROBUST.profiles)]
+    model_store.publish(spark, tb.out("models", "robust_text_full"), PipelineModel([*steps, blend]).save)
+    return blend.transform(frame.where(F.col("split") == "test")).select("sample_id", "price")
 
 
 def tune_booster(spark: SparkSession, data_dir: str, trials: int = 6) -> DataFrame:
     """Seeded random search minimizing validation SMAPE; the best profile is refitted on all rows."""
     tb = Tables(spark, data_dir)
-    frame, _ = robust_text_frame(tb)
-    data = _priced(frame).withColumn("role", holdout_role(F.col("sample_id")))
-    data = cut_lineage(data.select("sample_id", "label", "log_label", "features", "role"))
+    data = fitting_rows(tb)
     fitting, valid = data.where(F.col("role") == "fit"), data.where(F.col("role") == "valid")
-    base = mdl.Budget.from_session(spark).apply(PRESETS["robust"].profiles[0])
-    candidates = mdl.random_profiles(base, trials)
+    candidates = mdl.random_profiles(ROBUST.profiles[0], trials)
     fitted = mdl.run_parallel([lambda p=p: mdl.fit(fitting, p, label="log_label") for p in candidates])
     scores = [
-        mdl.smape_value(m.transform(valid).withColumn("price_hat", mdl.from_log(F.col("prediction"))), "label", "price_hat")
+        mdl.smape_value(m.transform(valid).withColumn("price_hat", mdl.from_log(F.col("prediction"))), "price", "price_hat")
         for m in fitted
     ]
     best = min(range(len(scores)), key=lambda i: (scores[i], i))
     final = mdl.fit(data, candidates[best], label="log_label")
-    final.write().overwrite().save(tb.out("models", "robust_text_tuned"))
+    model_store.publish(spark, tb.out("models", "robust_text_tuned"), lambda folder: final.save(os.path.join(folder, "booster")))
     rows = [
         (i, p.depth, float(p.step), p.min_leaf, float(p.subsample), float(s), i == best)
         for i, (p, s) in enumerate(zip(candidates, scores))
@@ -269,20 +228,16 @@ def tune_booster(spark: SparkSession, data_dir: str, trials: int = 6) -> DataFra
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten features of a booster on the robust preset's features, and each block's share of gain."""
-    from pricelens.plans.ensemble import build_features
-
     tb = Tables(spark, data_dir)
-    ff = build_features(tb, PRESETS["robust"])
-    train = _priced(ff.frame)
-    model = mdl.fit(train, mdl.Budget.from_session(spark).apply(PRESETS["robust"].profiles[0]), label="log_label")
-    imp = model.featureImportances.toArray()
-    block_of = {n: b for b, names in ff.blocks.items() for n in names}
-    ranked = sorted(range(len(imp)), key=lambda i: (-imp[i], i))[:10]
-    rows = [("feature", ff.names[i], block_of.get(ff.names[i], "text"), r + 1, float(imp[i])) for r, i in enumerate(ranked)]
-    total = float(imp.sum()) or 1.0
-    for b, names in ff.blocks.items():
-        idx = [i for i, n in enumerate(ff.names) if n in set(names)]
-        rows.append(("block", b, b, None, float(sum(imp[i] for i in idx)) / total))
+    features = fit_features(tb, ROBUST, tb.products)
+    train = clipped_target(priced(features.frame)).select("sample_id", "features", mdl.to_log(F.col("label")).alias("log_label"))
+    gain = mdl.fit(mdl.packed(train), ROBUST.profiles[0], label="log_label").featureImportances.toArray()
+    names = [(n, block.removesuffix("_block")) for block, own in features.names.items() for n in own]
+    ranked = sorted(range(len(gain)), key=lambda i: (-gain[i], i))[:10]
+    rows = [("feature", *names[i], r + 1, float(gain[i])) for r, i in enumerate(ranked)]
+    for block in dict.fromkeys(b for _, b in names):
+        share = sum(gain[i] for i, (_, b) in enumerate(names) if b == block) / (gain.sum() or 1.0)
+        rows.append(("block", block, block, None, float(share)))
     return spark.createDataFrame(rows, "kind string, name string, block string, rank int, importance double")
 
 
@@ -290,8 +245,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _preset_prices(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    result: EnsembleResult = run_preset(Tables(spark, data_dir), PRESETS[name])
-    return result.predictions
+    return run_preset(Tables(spark, data_dir), PRESETS[name])
 
 
 def robust_price_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:

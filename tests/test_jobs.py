@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens.functions import text
-from pricelens.plans import catalog_jobs, fetch_jobs, image_jobs, model_jobs, stream_jobs
+from pricelens.plans import catalog_jobs, ensemble, fetch_jobs, image_jobs, model_jobs, stream_jobs
 from pricelens.plans.context import Tables
+from pricelens.plans.presets import PRESETS
 from pricelens.session import work_dir
+from pricelens.sources import keyed_table
 
 
 def _scratch() -> str:
@@ -171,12 +173,20 @@ def test_cross_fit_predicts_each_priced_product_once(spark, sf001):
     assert oof.where(F.col("blend").isNull() | F.isnan("blend")).count() == 0
 
 
-def test_robust_ensemble_prices_every_test_product(spark, sf001):
-    got = model_jobs.robust_price_ensemble(spark, sf001)
-    test_ids = Tables(spark, sf001).products.where("split = 'test'").select("sample_id").distinct().count()
-    assert got.count() == test_ids
-    assert got.select("sample_id").distinct().count() == test_ids
-    assert got.where(F.col("price").isNull() | F.isnan("price") | (F.col("price") < 0.01)).count() == 0
+def test_saved_model_gives_every_test_product_the_same_price_again(spark, sf001):
+    got = {r["sample_id"]: r["price"] for r in model_jobs.robust_price_ensemble(spark, sf001).collect()}
+    tb = Tables(spark, sf001)
+    test = tb.products.where("split = 'test'")
+    assert set(got) == {r["sample_id"] for r in test.select("sample_id").collect()}
+    assert all(p is not None and 0.01 <= p < float("inf") for p in got.values())
+    model = ensemble.model_in_use(tb)  # read from storage
+    again = model.transform(ensemble.with_images(tb, PRESETS["robust"], test)).select("sample_id", "price").collect()
+    assert len(again) == len(got)
+    for row in again:
+        assert row["price"] == pytest.approx(got[row["sample_id"]], rel=1e-9)
+    errors = keyed_table.read(spark, tb.out("reports", "robust", "cv")).where("scope = 'all'").first()
+    prices = [r["price"] for r in tb.train_priced.select("price").collect()]
+    assert errors["smape_blend"] < _smape([(p, sorted(prices)[len(prices) // 2]) for p in prices])
 
 
 def test_log_files_in_reverse_order_lose_no_attempt(spark, odd, tmp_path):

@@ -195,25 +195,53 @@ def test_append_table_reads_only_committed_runs(spark):
     assert committed == [0, 2] and every == [0, 1, 2]
 
 
-def test_early_stopping_measures_prices(spark):
+def steps_of_price(spark, n, noise):
+    """Made-up rows whose label is a step function of two features, plus noise that nothing explains."""
     from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.regression import GBTRegressor
 
-    from pricelens.operators import models
-
-    rows = spark.range(60).select(
-        array_to_vector(F.array(F.col("id").cast("double"))).alias("features"), (F.col("id") % 7 * 10 + F.col("id")).alias("price")
-    )
-    rows = rows.withColumn("log_label", models.to_log(F.col("price")))
-    model = GBTRegressor(labelCol="log_label", maxIter=4, maxDepth=2, seed=1).fit(rows)
-    curve, best, last = models.early_stopping_curve(model, rows, patience=4)
-    scored = model.transform(rows).select("price", models.from_log(F.col("prediction")).alias("predicted")).collect()
-    expected = (sum((r["price"] - r["predicted"]) ** 2 for r in scored) / len(scored)) ** 0.5
-    assert last == 4 and abs(curve[-1] - expected) < 1e-6
-    assert best == curve.index(min(curve)) + 1
-
-
-def test_models_have_their_stated_size_by_default(spark):
-    budget = models.Budget.from_session(spark)
-    profiles = [TABULAR_PROFILE, *(p for preset in PRESETS.values() for p in preset.profiles)]
-    assert [budget.apply(p) for p in profiles] == profiles
+    x, y = F.rand(1), F.rand(2)
+    rows = spark.range(n).select("id", x.alias("x"), y.alias("y"))
+    label = F.floor(8 * F.col("x")) + F.floor(4 * F.col("y")) + noise * F.randn(3)
+    return rows.select(F.col("id").alias("sample_id"), array_to_vector(F.array("x", "y")).alias("features"), label.alias("label")).persist()
+
+
+def test_boosting_stops_when_validation_errors_no_longer_fall(spark):
+    profile = models.Profile("p", rounds=60, step=0.3, depth=3, patience=4, seed=1)
+    found = {}
+    for noise in (0.0, 3.0):
+        rows = steps_of_price(spark, 400, noise)
+        fitting, stopping = rows.where("sample_id % 4 != 0"), rows.where("sample_id % 4 = 0")
+        model, errors = models.fit_until_worse(fitting, stopping, profile)
+        best = errors.index(min(errors)) + 1
+        assert model.getNumTrees == best and len(errors) == min(profile.rounds, best + profile.patience)
+        assert model.evaluateEachIteration(stopping, "squared") == pytest.approx(errors[:best])
+        found[noise] = best
+    assert found[3.0] < found[0.0]  # noise is learned by heart, which the rows held back reveal
+
+
+def test_presets_boost_in_proportion_to_what_they_state():
+    from pricelens.plans.presets import STEP
+
+    robust = PRESETS["robust"].profiles[0]
+    assert (robust.rounds * STEP, robust.patience * STEP) == pytest.approx((4000 * 0.005, 400 * 0.005))
+    assert 2**robust.depth <= 80 and 2**TABULAR_PROFILE.depth <= 127
+
+
+def test_singular_vectors_equal_numpy(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    dense = rng.normal(size=(40, 12)) * (rng.random((40, 12)) < 0.4) * 0.5 ** np.arange(12)
+    rows = [([int(i) for i in np.flatnonzero(r)], [float(x) for x in r[r != 0]]) for r in dense]
+    table = spark.createDataFrame(rows, "indices array<int>, values array<double>")
+    _, s, v = np.linalg.svd(dense)
+    for whole in (2048, 5):  # from the whole Gram matrix, and by repeated products
+        monkeypatch.setattr(vectors, "GRAM_TERMS", whole)
+        model = vectors.fit_svd(table, 12, 4)
+        assert model.singular_values == pytest.approx(s[:4], rel=1e-3)
+        assert np.abs((model.basis * v[:4].T).sum(axis=0)) == pytest.approx(np.ones(4), rel=1e-3)
+        assert (model.basis[np.abs(model.basis).argmax(axis=0), range(4)] > 0).all()
+
+
+def test_a_value_that_most_rows_share_is_a_single_row(spark):
+    df = spark.range(5000).select(F.when(F.col("id") < 4900, 0).otherwise(F.col("id")).cast("double").alias("v"))
+    ranks = stats.counted(df, "v", []).orderBy("v").collect()
+    assert len(ranks) == 101 and (ranks[0]["_first"], ranks[0]["_last"], ranks[-1]["_last"]) == (0, 4899, 4999)
