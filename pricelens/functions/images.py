@@ -1,158 +1,19 @@
-"""Per-image NumPy helpers used inside Arrow batches: PNG decoding, resizing, statistics.
-
-Only PNG can be decoded here (the standard library has zlib but no JPEG codec);
-a JPEG, a junk or an empty file decodes to ``None`` and is reported invalid by
-the callers rather than failing the task.
-"""
+"""Per-image NumPy helpers used inside Arrow batches: pixels of decoded images, resizing, statistics."""
 
 from __future__ import annotations
 
-import math
-import struct
-import zlib
 from functools import lru_cache
 
 import numpy as np
 
-PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
-CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
-# Adam7 passes: (x start, y start, x step, y step).
-ADAM7 = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
-
-
-def _paeth(a: int, b: int, c: int) -> int:
-    p = a + b - c
-    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-    if pa <= pb and pa <= pc:
-        return a
-    return b if pb <= pc else c
-
-
-def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray | None:
-    """Undo PNG scanline filters; ``raw`` holds (1 + stride) bytes per row."""
-    if raw.size < height * (stride + 1):
-        return None
-    rows = raw[: height * (stride + 1)].reshape(height, stride + 1)
-    out = np.zeros((height, stride), dtype=np.uint8)
-    prior = np.zeros(stride, dtype=np.int32)
-    for y in range(height):
-        ftype = int(rows[y, 0])
-        line = rows[y, 1:].astype(np.int32)
-        if ftype == 0:
-            cur = line
-        elif ftype == 1:
-            pad = (-stride) % bpp
-            grid = np.concatenate([line, np.zeros(pad, np.int32)]).reshape(-1, bpp)
-            cur = (np.cumsum(grid, axis=0) % 256).reshape(-1)[:stride]
-        elif ftype == 2:
-            cur = (line + prior) % 256
-        elif ftype in (3, 4):
-            cur = np.zeros(stride, dtype=np.int32)
-            lst = line.tolist()
-            up = prior.tolist()
-            res = [0] * stride
-            for i in range(stride):
-                a = res[i - bpp] if i >= bpp else 0
-                b = up[i]
-                if ftype == 3:
-                    res[i] = (lst[i] + ((a + b) >> 1)) & 0xFF
-                else:
-                    c = up[i - bpp] if i >= bpp else 0
-                    res[i] = (lst[i] + _paeth(a, b, c)) & 0xFF
-            cur = np.array(res, dtype=np.int32)
-        else:
-            return None
-        out[y] = cur.astype(np.uint8)
-        prior = cur
-    return out
 
+def rgb(data: bytes, height: int, width: int, channels: int) -> np.ndarray:
+    """Pixels of a row of Spark's image source (blue first) as an (h, w, 3) array, red first.
 
-def _samples(rows: np.ndarray, width: int, depth: int, chans: int) -> np.ndarray:
-    """Scanline bytes to an (h, w, chans) array of 8-bit samples."""
-    h = rows.shape[0]
-    if depth == 8:
-        return rows[:, : width * chans].reshape(h, width, chans)
-    if depth == 16:
-        return rows[:, : width * chans * 2].reshape(h, width, chans, 2)[..., 0]
-    bits = np.unpackbits(rows, axis=1)[:, : width * chans * depth].reshape(h, width * chans, depth)
-    weights = 1 << np.arange(depth - 1, -1, -1)
-    vals = (bits * weights).sum(axis=2).astype(np.uint16)
-    return vals.reshape(h, width, chans)
-
-
-def decode_png(data: bytes | None) -> np.ndarray | None:
-    """Decode a complete PNG to an (h, w, 3) uint8 RGB array; None when it is not one.
-
-    Grey is copied to three channels, a palette is expanded, alpha is dropped.
+    Grey is copied to all three channels and alpha is dropped.
     """
-    if not data or len(data) < 33 or bytes(data[:8]) != PNG_SIGNATURE:
-        return None
-    data = bytes(data)
-    pos = 8
-    header = None
-    palette = None
-    idat = []
-    ended = False
-    while pos + 12 <= len(data):
-        (length,) = struct.unpack(">I", data[pos : pos + 4])
-        ctype = data[pos + 4 : pos + 8]
-        body = data[pos + 8 : pos + 8 + length]
-        if len(body) < length or pos + 12 + length > len(data):
-            return None
-        (crc,) = struct.unpack(">I", data[pos + 8 + length : pos + 12 + length])
-        if zlib.crc32(ctype + body) & 0xFFFFFFFF != crc:
-            return None
-        if ctype == b"IHDR":
-            header = struct.unpack(">IIBBBBB", body)
-        elif ctype == b"PLTE":
-            palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
-        elif ctype == b"IDAT":
-            idat.append(body)
-        elif ctype == b"IEND":
-            ended = True
-            break
-        pos += 12 + length
-    if header is None or not ended or not idat:
-        return None
-    width, height, depth, color, _, _, interlace = header
-    if width < 1 or height < 1 or color not in CHANNELS or depth not in (1, 2, 4, 8, 16):
-        return None
-    try:
-        raw = np.frombuffer(zlib.decompress(b"".join(idat)), dtype=np.uint8)
-    except zlib.error:
-        return None
-    chans = CHANNELS[color]
-    bpp = max(1, chans * depth // 8)
-    if interlace:
-        img = np.zeros((height, width, chans), dtype=np.uint16)
-        offset = 0
-        for x0, y0, dx, dy in ADAM7:
-            pw = (width - x0 + dx - 1) // dx if width > x0 else 0
-            ph = (height - y0 + dy - 1) // dy if height > y0 else 0
-            if pw == 0 or ph == 0:
-                continue
-            stride = (pw * chans * depth + 7) // 8
-            part = _unfilter(raw[offset:], ph, stride, bpp)
-            if part is None:
-                return None
-            offset += ph * (stride + 1)
-            img[y0::dy, x0::dx] = _samples(part, pw, depth, chans)
-    else:
-        stride = (width * chans * depth + 7) // 8
-        rows = _unfilter(raw, height, stride, bpp)
-        if rows is None:
-            return None
-        img = _samples(rows, width, depth, chans)
-    if color == 3:
-        if palette is None or int(img.max()) >= len(palette):
-            return None
-        return palette[img[..., 0].astype(np.intp)]
-    if depth < 8 and color == 0:
-        img = img * (255 // ((1 << depth) - 1))
-    img = img.astype(np.uint8)
-    if color in (0, 4):
-        return np.repeat(img[..., :1], 3, axis=2)
-    return np.ascontiguousarray(img[..., :3])
+    pixels = np.frombuffer(data, np.uint8).reshape(height, width, channels)
+    return np.repeat(pixels, 3, axis=2) if channels == 1 else pixels[..., 2::-1]
 
 
 def _cubic(x: np.ndarray, a: float = -0.5) -> np.ndarray:
@@ -222,8 +83,3 @@ def color_stats(v: np.ndarray) -> dict[str, float]:
         "complexity": contrast / denom,
     }
     return out
-
-
-def geometry(width: int, height: int) -> dict[str, float]:
-    area = width * height
-    return {"aspect": width / max(height, 1), "area": area, "area_log": math.log1p(area)}

@@ -46,15 +46,19 @@ def pending(products: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def attach(products: DataFrame, listed: DataFrame) -> DataFrame:
-    """Each product's stored image path: jpg, then jpeg, then png, then smallest path."""
-    best = (
+def best_files(listed: DataFrame) -> DataFrame:
+    """The file named by each id, per split: jpg, then jpeg, then png, then smallest path."""
+    return (
         listed.where(F.col("stem_id").isNotNull())
         .groupBy("split", F.col("stem_id").alias("sample_id"))
         .agg(F.min(F.struct(ext_rank().alias("r"), F.col("path").alias("p"))).alias("best"))
         .select("split", "sample_id", F.col("best.p").alias("img_path"))
     )
-    return products.select("sample_id", "split").join(best, ["split", "sample_id"], "left").select(
+
+
+def attach(products: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each product's stored image path, at most one."""
+    return products.select("sample_id", "split").join(best_files(listed), ["split", "sample_id"], "left").select(
         "sample_id", "split", "img_path"
     )
 

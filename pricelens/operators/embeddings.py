@@ -1,190 +1,121 @@
-"""Image and text embeddings computed per Arrow batch with a model loaded once per Python worker.
-
-The model is an ONNX file named by a session setting (``pricelens.image.model``
-for a headless CNN taking N×3×224×224 normalized input and returning N×1280;
-``pricelens.text.model`` and ``pricelens.text.tokenizer`` for a language model
-taking ``input_ids`` and ``attention_mask`` of length 64).  When no model is
-configured, a deterministic stand-in encoder of the same output shape is used
-(seeded random projections); it keeps the pipeline runnable and testable but
-carries no pretrained knowledge.
+"""Image and text vectors: from given networks, or fitted to the catalog.
+
+A network is an ONNX file that the caller names: a headless CNN taking N×3×224×224 normalized input, or a language model taking
+``input_ids`` and ``attention_mask`` of length 64, with its tokenizer.  It is loaded once per Python worker.
+
+Without one, vectors are learned from the tables themselves: principal components of all images' thumbnails, and averages of
+word vectors trained on all texts.  These tell similar pictures and texts apart from others, but know nothing beyond the catalog.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import PCA, Word2Vec, Word2VecModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pricelens.functions import images as im
+from pricelens.functions import text as tx
 from pricelens.session import ship_package
+from pricelens.sources.assets import described
 
 IMAGE_SIZE = 224
-IMAGE_DIM = 1280
 # Channel mean and standard deviation of the normalization the CNN was trained with.
 IMAGE_MEAN = np.array([0.485, 0.456, 0.406])
 IMAGE_STD = np.array([0.229, 0.224, 0.225])
 TEXT_LENGTH = 64
-TEXT_DIM = 768
-BATCH_IMAGES = 32
 BATCH_TEXTS = 16
 
-_MODELS: dict[str, object] = {}
+THUMBNAIL = 16  # pixels on each side
+GREY = [128 / 255] * (THUMBNAIL * THUMBNAIL * 3)  # stands for a missing image
+IMAGE_COMPONENTS = 128
+WORD_DIMENSIONS = 100
+TEXTS_PER_TASK = 50_000  # Word2Vec trains in each partition on its own and averages
 
+_SESSIONS: dict[str, object] = {}
 
-def preprocess(img: np.ndarray) -> np.ndarray:
-    """RGB uint8 image → 3×224×224 float32, scaled to [0, 1] and normalized per channel."""
-    x = im.resize(img, IMAGE_SIZE) / 255.0
-    x = (x - IMAGE_MEAN) / IMAGE_STD
-    return np.transpose(x, (2, 0, 1)).astype(np.float32)
 
+def session(model_path: str):
+    """The network, loaded once per Python worker."""
+    if model_path not in _SESSIONS:
+        import onnxruntime
 
-def grey_placeholder() -> np.ndarray:
-    """The 224×224 mid-grey image used when a product has no usable image."""
-    return np.full((IMAGE_SIZE, IMAGE_SIZE, 3), 128, dtype=np.uint8)
+        _SESSIONS[model_path] = onnxruntime.InferenceSession(model_path, providers=["CPUExecutionProvider"])
+    return _SESSIONS[model_path]
 
 
-def _stand_in_image(batch: np.ndarray) -> np.ndarray:
-    """Deterministic stand-in CNN: 28×28 average pooling, a seeded projection to 1280, ReLU."""
-    w = _MODELS.get("image_standin")
-    if w is None:
-        w = np.random.default_rng(0).standard_normal((3 * 8 * 8, IMAGE_DIM)).astype(np.float32) / 8.0
-        _MODELS["image_standin"] = w
-    n = batch.shape[0]
-    pooled = batch.reshape(n, 3, 8, 28, 8, 28).mean(axis=(3, 5)).reshape(n, -1)
-    return np.maximum(pooled @ w, 0.0)
+def preprocess(pixels: np.ndarray) -> np.ndarray:
+    """RGB uint8 image → 1×3×224×224 float32, scaled to [0, 1] and normalized per channel."""
+    x = (im.resize(pixels, IMAGE_SIZE) / 255.0 - IMAGE_MEAN) / IMAGE_STD
+    return np.transpose(x, (2, 0, 1)).astype(np.float32)[None]
 
 
-def _image_model(path: str | None):
-    if not path:
-        return _stand_in_image
-    if path not in _MODELS:
-        import onnxruntime as ort
+def image_numbers(files: DataFrame, model_path: str | None = None) -> DataFrame:
+    """``path``, ``is_valid`` and ``numbers`` of each listed file: the network's output, or the thumbnail's pixels from 0 to 1."""
 
-        _MODELS[path] = ort.InferenceSession(path, providers=["CPUExecutionProvider"])
-    sess = _MODELS[path]
-    name = sess.get_inputs()[0].name
+    def describe(pixels: np.ndarray) -> dict:
+        if model_path is None:
+            return {"numbers": (im.resize(pixels, THUMBNAIL) / 255.0).ravel()}
+        network = session(model_path)
+        return {"numbers": network.run(None, {network.get_inputs()[0].name: preprocess(pixels)})[0].ravel().astype(np.float64)}
 
-    def run(batch: np.ndarray) -> np.ndarray:
-        out = sess.run(None, {name: batch})[0]
-        return out.reshape(out.shape[0], -1)
+    return described(files, describe, "path string, is_valid boolean, numbers array<double>")
 
-    return run
+
+def pixel_components(numbers: DataFrame, column: str) -> np.ndarray:
+    """The directions in which thumbnails differ most, one column each (at most ``IMAGE_COMPONENTS``)."""
+    rows = numbers.where(F.col(column).isNotNull()).select(array_to_vector(column).alias("v")).persist()
+    if rows.isEmpty():
+        return np.zeros((len(GREY), 0))
+    return PCA(k=IMAGE_COMPONENTS, inputCol="v", outputCol="c").fit(rows).pc.toArray()
 
 
 def image_embeddings(files: DataFrame, model_path: str | None = None) -> DataFrame:
-    """(path, is_valid, embedding) for every listed image file; invalid files get no embedding."""
-    from pricelens.sources.assets import is_listed
+    """``path`` and ``embedding`` of each valid image."""
+    found = image_numbers(files, model_path).where("is_valid")
+    if model_path:
+        return found.select("path", F.col("numbers").alias("embedding"))
+    found = found.persist()
+    basis = found.sparkSession.sparkContext.broadcast(pixel_components(found, "numbers"))
 
-    spark = files.sparkSession
-    ship_package(spark)
+    @F.pandas_udf("array<double>")
+    def project(rows: pd.Series) -> pd.Series:
+        return pd.Series(list(np.stack(rows) @ basis.value) if len(rows) else [], dtype=object)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = _image_model(model_path)
-        for b in batches:
-            paths, valid, tensors = [], [], []
-            for path, content in zip(b["path"], b["content"]):
-                img = im.decode_png(content)
-                paths.append(path)
-                valid.append(img is not None)
-                tensors.append(preprocess(img) if img is not None else None)
-            embs: list = [None] * len(paths)
-            idx = [i for i, t in enumerate(tensors) if t is not None]
-            for s in range(0, len(idx), BATCH_IMAGES):
-                chunk = idx[s : s + BATCH_IMAGES]
-                out = model(np.stack([tensors[i] for i in chunk]))
-                for i, e in zip(chunk, out):
-                    embs[i] = e.astype(np.float32).tolist()
-            yield pd.DataFrame({"path": paths, "is_valid": valid, "embedding": embs})
-
-    schema = T.StructType(
-        [
-            T.StructField("path", T.StringType()),
-            T.StructField("is_valid", T.BooleanType()),
-            T.StructField("embedding", T.ArrayType(T.FloatType())),
-        ]
-    )
-    return files.select("path", "content").where(is_listed(F.col("path"))).mapInPandas(run, schema)
-
-
-def placeholder_embedding(model_path: str | None = None) -> list[float]:
-    """Embedding of the grey placeholder (computed on the driver once; one image)."""
-    model = _image_model(model_path)
-    return model(preprocess(grey_placeholder())[None])[0].astype(np.float32).tolist()
-
-
-# ---------------------------------------------------------------- text
-
-_TOKEN = re.compile(r"\w+|[^\w\s]", re.UNICODE)
-
-
-def _hash_id(token: str, vocab: int = 30522) -> int:
-    return 1000 + int.from_bytes(hashlib.blake2b(token.encode(), digest_size=8).digest(), "little") % (vocab - 1000)
-
-
-def stand_in_tokenize(text: str) -> tuple[list[int], list[int]]:
-    """Lower-cased word and punctuation pieces hashed to ids, [CLS]=101 first, [SEP]=102, padded or cut to 64."""
-    ids = [101] + [_hash_id(t) for t in _TOKEN.findall(text.lower())][: TEXT_LENGTH - 2] + [102]
-    mask = [1] * len(ids)
-    pad = TEXT_LENGTH - len(ids)
-    return ids + [0] * pad, mask + [0] * pad
-
-
-def _stand_in_text(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
-    """Deterministic stand-in encoder: the first position's state is a masked mean of seeded token vectors."""
-    rows = []
-    for row_ids, row_mask in zip(ids, mask):
-        vecs = []
-        for t, m in zip(row_ids, row_mask):
-            if m:
-                rng = np.random.default_rng(int(t))
-                vecs.append(rng.standard_normal(TEXT_DIM))
-        rows.append(np.tanh(np.mean(vecs, axis=0)) if vecs else np.zeros(TEXT_DIM))
-    return np.asarray(rows, dtype=np.float32)
-
-
-def text_embeddings(df: DataFrame, text_col: str, model_path: str | None = None, tokenizer_path: str | None = None) -> DataFrame:
-    """(sample_id, embedding): the first token's hidden state over text padded or cut to 64 tokens."""
-    spark = df.sparkSession
-    ship_package(spark)
+    return found.select("path", project("numbers").alias("embedding"))
+
+
+def fit_word_vectors(texts: DataFrame, text: str) -> Word2VecModel:
+    """Train word vectors on all ``texts``, each word by the company it keeps."""
+    words = texts.select(tx.word_tokens(tx.lowered(F.col(text))).alias("words")).persist()
+    tasks = max(1, words.count() // TEXTS_PER_TASK)
+    trainer = Word2Vec(vectorSize=WORD_DIMENSIONS, minCount=3, maxIter=3, numPartitions=tasks, seed=42)
+    return trainer.setInputCol("words").setOutputCol("vector").fit(words)
+
+
+def text_embeddings(df: DataFrame, text: str, model_path: str | None = None, tokenizer_path: str | None = None) -> DataFrame:
+    """``sample_id`` and ``embedding``: the network's first hidden state over 64 tokens, or the mean of the text's word vectors."""
+    if not (model_path and tokenizer_path):
+        words = df.select("sample_id", tx.word_tokens(tx.lowered(F.col(text))).alias("words"))
+        return fit_word_vectors(df, text).transform(words).select("sample_id", vector_to_array("vector").alias("embedding"))
+    ship_package(df.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if model_path and tokenizer_path:
-            import onnxruntime as ort
-            from tokenizers import Tokenizer
-
-            sess = _MODELS.setdefault(model_path, ort.InferenceSession(model_path, providers=["CPUExecutionProvider"]))
-            tok = Tokenizer.from_file(tokenizer_path)
-            tok.enable_truncation(TEXT_LENGTH)
-            tok.enable_padding(length=TEXT_LENGTH)
-
-            def encode(texts):
-                enc = tok.encode_batch(texts)
-                return np.array([e.ids for e in enc], np.int64), np.array([e.attention_mask for e in enc], np.int64)
-
-            def model(ids, mask):
-                return sess.run(None, {"input_ids": ids, "attention_mask": mask})[0][:, 0, :]
-        else:
-
-            def encode(texts):
-                pairs = [stand_in_tokenize(t) for t in texts]
-                return np.array([p[0] for p in pairs]), np.array([p[1] for p in pairs])
-
-            model = _stand_in_text
-        for b in batches:
-            texts = [t if isinstance(t, str) else "" for t in b[text_col]]
-            out = []
-            for s in range(0, len(texts), BATCH_TEXTS):
-                ids, mask = encode(texts[s : s + BATCH_TEXTS])
-                out.extend(model(ids, mask).astype(np.float32).tolist())
-            yield pd.DataFrame({"sample_id": b["sample_id"], "embedding": out})
-
-    schema = T.StructType(
-        [T.StructField("sample_id", T.LongType()), T.StructField("embedding", T.ArrayType(T.FloatType()))]
-    )
-    return df.select("sample_id", text_col).mapInPandas(run, schema)
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(tokenizer_path)
+        tokenizer.enable_truncation(TEXT_LENGTH)
+        tokenizer.enable_padding(length=TEXT_LENGTH)
+        for batch in batches:
+            texts, out = [t or "" for t in batch[text]], []
+            for at in range(0, len(texts), BATCH_TEXTS):
+                coded = tokenizer.encode_batch(texts[at : at + BATCH_TEXTS])
+                ids, mask = (np.array([getattr(e, c) for e in coded], np.int64) for c in ("ids", "attention_mask"))
+                out += list(session(model_path).run(None, {"input_ids": ids, "attention_mask": mask})[0][:, 0, :].astype(np.float64))
+            yield pd.DataFrame({"sample_id": batch["sample_id"], "embedding": out})
+
+    return df.select("sample_id", text).mapInPandas(run, "sample_id long, embedding array<double>")

@@ -73,14 +73,17 @@ def with_geometry(decoded_stats: DataFrame) -> DataFrame:
     )
 
 
-def per_listing(attached: DataFrame, image_stats: DataFrame, columns=ROBUST_IMAGE_COLUMNS, found="img_found") -> DataFrame:
-    """One row per product: the attached image's statistics, or zeros and found 0."""
-    joined = attached.select("sample_id", "img_path").join(
-        image_stats.withColumnRenamed("path", "img_path"), "img_path", "left"
-    )
-    ok = F.col("is_valid").isNotNull() & F.col("is_valid")
-    cols = [F.when(ok, F.col(src).cast("double")).otherwise(F.lit(0.0)).alias(name) for name, src in columns]
-    return joined.select("sample_id", *cols, F.when(ok, 1).otherwise(0).cast("int").alias(found))
+def by_product(best: DataFrame, image_stats: DataFrame, columns=ROBUST_IMAGE_COLUMNS) -> DataFrame:
+    """``split``, ``sample_id`` and the statistics of each product's file (``img_path``), if that is a valid image."""
+    stats = image_stats.select(F.col("path").alias("img_path"), *[F.col(src).cast("double").alias(name) for name, src in columns])
+    return best.join(stats, "img_path").drop("img_path")
+
+
+def per_listing(products: DataFrame, found_images: DataFrame, found="img_found") -> DataFrame:
+    """One row per product: its image's statistics, or zeros and found 0."""
+    names = [c for c in found_images.columns if c not in ("split", "sample_id")]
+    joined = products.select("split", "sample_id").join(found_images.withColumn(found, F.lit(1)), ["split", "sample_id"], "left")
+    return joined.select("sample_id", *names, found).fillna(0, [*names, found])
 
 
 def impute_by_flag(df: DataFrame, cols: list[str], flag: str, fit_rows: DataFrame) -> DataFrame:

@@ -39,6 +39,16 @@ def numbers(values) -> Column:
     return F.array(*map(F.lit, map(float, values))).cast("array<double>")
 
 
+def save_matrix(spark: SparkSession, path: str, matrix: np.ndarray) -> None:
+    rows = [(i, row) for i, row in enumerate(matrix.tolist())]
+    spark.createDataFrame(rows, "place int, numbers array<double>").coalesce(1).write.parquet(os.path.join(path, "basis"))
+
+
+def load_matrix(spark: SparkSession, path: str) -> np.ndarray:
+    rows = spark.read.parquet(os.path.join(path, "basis")).orderBy("place").collect()
+    return np.array([r["numbers"] for r in rows]).reshape(len(rows), -1)
+
+
 class StepWriter(MLWriter):
     def __init__(self, step: "Step"):
         super().__init__()
@@ -169,12 +179,10 @@ class TermBlock(Step):
         return df.withColumn("svd_block", self.projected(self.ngrams(df)))
 
     def save_parts(self, spark: SparkSession, path: str) -> None:
-        rows = [(i, row) for i, row in enumerate(self.basis.tolist())]
-        spark.createDataFrame(rows, "term int, components array<double>").coalesce(1).write.parquet(os.path.join(path, "basis"))
+        save_matrix(spark, path, self.basis)
 
     def load_parts(self, spark: SparkSession, path: str) -> None:
-        rows = spark.read.parquet(os.path.join(path, "basis")).orderBy("term").collect()
-        self.basis = np.array([r["components"] for r in rows]).reshape(len(rows), -1)
+        self.basis = load_matrix(spark, path)
 
 
 class ImageBlock(Step):
@@ -189,6 +197,28 @@ class ImageBlock(Step):
         return df.withColumn("image_block", F.coalesce(own, numbers([*self.state["missing"], *(0.0 for _ in flag)])))
 
 
+class PixelBlock(Step):
+    """The thumbnail in ``image_block`` by its principal components."""
+
+    basis: np.ndarray
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        ship_package(df.sparkSession)
+        basis = df.sparkSession.sparkContext.broadcast(self.basis)
+
+        @F.pandas_udf("array<double>")
+        def project(rows: pd.Series) -> pd.Series:
+            return pd.Series([row @ basis.value for row in rows], dtype=object)
+
+        return df.withColumn("image_block", project("image_block"))
+
+    def save_parts(self, spark: SparkSession, path: str) -> None:
+        save_matrix(spark, path, self.basis)
+
+    def load_parts(self, spark: SparkSession, path: str) -> None:
+        self.basis = load_matrix(spark, path)
+
+
 class Scale(Step):
     """Every position of the blocks less its centre, divided by its spread; all of them together are ``features``."""
 

@@ -1,4 +1,4 @@
-"""Embedding jobs and the image-with-fallback resolution used by the deep-image preset."""
+"""Embedding jobs, and the image of every product from wherever there is one."""
 
 from __future__ import annotations
 
@@ -16,65 +16,40 @@ TOKENIZER_CONF = "pricelens.text.tokenizer"
 
 
 def image_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """1280-wide embeddings of every valid stored image (batches of 32 per worker)."""
-    tb = Tables(spark, data_dir)
-    out = emb.image_embeddings(tb.table("image_files"), spark.conf.get(IMAGE_MODEL_CONF, None))
-    return out.where(F.col("is_valid")).select("path", "embedding")
+    """A vector for every valid stored image."""
+    return emb.image_embeddings(Tables(spark, data_dir).table("image_files"), spark.conf.get(IMAGE_MODEL_CONF, None))
 
 
 def text_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First-token hidden state of each listing text, padded or cut to 64 tokens."""
-    tb = Tables(spark, data_dir)
-    text = tb.products.select("sample_id", F.coalesce(F.col("catalog_content"), F.lit("")).alias("text"))
-    return emb.text_embeddings(
-        text, "text", spark.conf.get(TEXT_MODEL_CONF, None), spark.conf.get(TOKENIZER_CONF, None)
-    )
+    """A vector for every listing text."""
+    text = Tables(spark, data_dir).products.select("sample_id", F.coalesce("catalog_content", F.lit("")).alias("text"))
+    return emb.text_embeddings(text, "text", spark.conf.get(TEXT_MODEL_CONF, None), spark.conf.get(TOKENIZER_CONF, None))
 
 
 def images_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's image source: its valid stored file, else a fetched copy, else the grey placeholder.
+    """Each product's image as RGB ``pixels``: its valid stored file, else what its link gives, else a grey placeholder.
 
-    Fetched copies come from the resumable fetch table (see ``fetch_missing_images``).
+    Links are fetched first for products without a stored file, as in ``fetch_missing_images``.
     """
-    from pricelens.plans.fetch_jobs import latest_fetches
+    from pricelens.plans.fetch_jobs import fetch_missing
 
     tb = Tables(spark, data_dir)
-    files = tb.table("image_files")
-    attached = asset_ops.attach(tb.products, store.list_assets(files))
-    valid = store.decode(files).select(F.col("path").alias("img_path"), "is_valid", "width", "height")
-    fetched = latest_fetches(tb).where(F.col("ok")).select(
-        "sample_id", "split", F.col("url").alias("fetched_url"), F.col("fetched_width"), F.col("fetched_height")
-    )
-    rows = attached.join(valid, "img_path", "left").join(fetched, ["sample_id", "split"], "left")
-    stored_ok = F.coalesce(F.col("is_valid"), F.lit(False))
-    source = (
-        F.when(stored_ok, F.lit("stored"))
-        .when(F.col("fetched_url").isNotNull(), F.lit("fetched"))
-        .otherwise(F.lit("placeholder"))
-    )
-    return rows.select(
+    fetched = fetch_missing(tb).where("ok")
+    own = F.concat(F.lit("fetched/"), "split", F.lit("/"), "sample_id", F.lit(".jpg"))
+    files = tb.table("image_files").select("path", "content").union(fetched.select(own, "content"))
+    images = store.decode(files, with_pixels=True).where("is_valid").drop("is_valid")
+    stored = asset_ops.best_files(store.list_assets(tb.table("image_files"))).withColumn("source", F.lit("stored"))
+    paths = stored.union(fetched.select("split", "sample_id", own, F.lit("fetched")))
+    found = paths.join(images.withColumnRenamed("path", "img_path"), "img_path").groupBy("split", "sample_id")
+    best = found.agg(F.max_by(F.struct("source", "img_path", "width", "height", "pixels"), "source").alias("i"))
+    size = emb.IMAGE_SIZE
+    grey = F.lit(bytes([128]) * (3 * size * size))
+    return tb.products.select("sample_id", "split").join(best, ["split", "sample_id"], "left").select(
         "sample_id",
         "split",
-        source.alias("source"),
-        F.when(stored_ok, F.col("img_path")).alias("img_path"),
-        F.when(~stored_ok, F.col("fetched_url")).alias("fetched_url"),
-        F.when(stored_ok, F.col("width")).when(F.col("fetched_url").isNotNull(), F.col("fetched_width"))
-        .otherwise(F.lit(emb.IMAGE_SIZE)).alias("width"),
-        F.when(stored_ok, F.col("height")).when(F.col("fetched_url").isNotNull(), F.col("fetched_height"))
-        .otherwise(F.lit(emb.IMAGE_SIZE)).alias("height"),
-    )
-
-
-def product_image_embeddings(tb: Tables) -> DataFrame:
-    """(sample_id, img_emb): the attached image's embedding, or the grey placeholder's."""
-    spark = tb.spark
-    model = spark.conf.get(IMAGE_MODEL_CONF, None)
-    files = tb.table("image_files")
-    attached = asset_ops.attach(tb.products, store.list_assets(files))
-    embs = emb.image_embeddings(files, model).where(F.col("is_valid")).select(
-        F.col("path").alias("img_path"), "embedding"
-    )
-    grey = F.array(*[F.lit(float(v)) for v in emb.placeholder_embedding(model)])
-    return attached.join(embs, "img_path", "left").select(
-        "sample_id", F.coalesce(F.col("embedding").cast("array<double>"), grey).alias("img_emb")
+        F.coalesce("i.source", F.lit("placeholder")).alias("source"),
+        "i.img_path",
+        F.coalesce("i.width", F.lit(size)).alias("width"),
+        F.coalesce("i.height", F.lit(size)).alias("height"),
+        F.coalesce("i.pixels", grey).alias("pixels"),
     )

@@ -14,49 +14,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.hashing import fold_of
+from pricelens.operators import assets as asset_ops
+from pricelens.operators import embeddings
 from pricelens.operators import image_features as imf
 from pricelens.operators import models as mdl
 from pricelens.operators import stats
-from pricelens.operators.steps import FoldBlend, ImageBlock, Scale, TermBlock, TextBlock
+from pricelens.operators.steps import FoldBlend, ImageBlock, PixelBlock, Scale, Step, TermBlock, TextBlock
 from pricelens.plans.context import Tables
+from pricelens.plans.embedding_jobs import IMAGE_MODEL_CONF
+from pricelens.plans.fetch_jobs import fetch_missing
+from pricelens.plans.image_jobs import found_images
 from pricelens.plans.presets import PRESETS, Preset
 from pricelens.session import cut_lineage, new_run_id
+from pricelens.sources import assets as store
 from pricelens.sources import model_store
 from pricelens.sources.catalog import read_predictions, write_predictions, write_table
 
-# Preset image blocks made of named statistics: their columns, the flag for a found image, and whether it ends the block.
-IMAGE_STATISTICS = {
-    "robust": (imf.ROBUST_IMAGE_COLUMNS, "img_found"),
-    "simple": (imf.SIMPLE_IMAGE_COLUMNS, "img_has_image"),
-}
+# Columns of the image blocks that are made of named statistics.
+IMAGE_STATISTICS = {"robust": imf.ROBUST_IMAGE_COLUMNS, "simple": imf.SIMPLE_IMAGE_COLUMNS}
 
 
 def with_images(tb: Tables, preset: Preset, products: DataFrame) -> DataFrame:
-    """``products`` with the numbers of each one's image as ``image``; NULL without a valid image."""
+    """``products`` (a table or a stream) with the numbers of each one's stored image as ``image``; NULL without a valid one."""
     if preset.image is None:
         return products
     if preset.image == "embedding":
-        from pricelens.plans.embedding_jobs import product_image_embeddings
-
-        return products.join(product_image_embeddings(tb).withColumnRenamed("img_emb", "image"), "sample_id", "left")
-    from pricelens.plans.image_jobs import image_features_of
+        files = tb.table("image_files")
+        numbers = embeddings.image_numbers(files, tb.spark.conf.get(IMAGE_MODEL_CONF, None)).where("is_valid")
+        best = asset_ops.best_files(store.list_assets(files)).withColumnRenamed("img_path", "path")
+        images = best.join(numbers, "path").select("split", "sample_id", F.col("numbers").alias("image"))
+    else:
+        columns = IMAGE_STATISTICS[preset.image]
+        images = found_images(tb, columns).select("split", "sample_id", F.array(*(n for n, _ in columns)).alias("image"))
+    return products.join(images, ["split", "sample_id"], "left")
 
-    columns, found = IMAGE_STATISTICS[preset.image]
-    found_rows = image_features_of(tb, columns, found).where(F.col(found) == 1)
-    return products.join(found_rows.select("sample_id", F.array(*(n for n, _ in columns)).alias("image")), "sample_id", "left")
 
+def fit_image_steps(preset: Preset, train: DataFrame) -> tuple[list[Step], list[str]]:
+    """The steps of the image block, and its names.
 
-def fit_image_block(preset: Preset, train: DataFrame) -> ImageBlock:
-    """Products without an image get the medians of those with one (robust statistics), or zeros."""
+    Products without an image get the medians of those with one (robust statistics), a grey picture, or zeros.
+    """
     if preset.image == "embedding":
-        first = train.where("image is not null").select(F.size("image")).first()
-        return ImageBlock(missing=[0.0] * (first[0] if first else 0), flag=False)
-    width = len(IMAGE_STATISTICS[preset.image][0])
-    missing = [0.0] * width
-    if preset.image == "robust":
-        medians = stats.position_quantiles(train, "image", [0.5])
-        missing = [medians[i][0] if i in medians else 0.0 for i in range(width)]
-    return ImageBlock(missing=missing, flag=True)
+        if train.sparkSession.conf.get(IMAGE_MODEL_CONF, None):
+            first = train.where("image is not null").select(F.size("image")).first()
+            width = first[0] if first else 0
+            return [ImageBlock(missing=[0.0] * width, flag=False)], [f"image_{j}" for j in range(width)]
+        components = PixelBlock()
+        components.basis = embeddings.pixel_components(train, "image")
+        return [ImageBlock(missing=embeddings.GREY, flag=False), components], [f"image_{j}" for j in range(components.basis.shape[1])]
+    names = [n for n, _ in IMAGE_STATISTICS[preset.image]]
+    medians = stats.position_quantiles(train, "image", [0.5]) if preset.image == "robust" else {}
+    missing = [medians[i][0] if i in medians else 0.0 for i in range(len(names))]
+    return [ImageBlock(missing=missing, flag=True)], [*names, "img_found"]
 
 
 def fit_scale(preset: Preset, blocks: list[str], train: DataFrame) -> Scale:
@@ -94,10 +103,8 @@ def fit_features(tb: Tables, preset: Preset, products: DataFrame) -> Features:
         steps.append(TermBlock.fit(train, preset.vocab, preset.rank, preset.ngram, preset.strip_accents))
         names["svd_block"] = [f"svd_{j}" for j in range(steps[-1].basis.shape[1])]
     if preset.image:
-        steps.append(fit_image_block(preset, train))
-        last = steps[-1].state
-        named = [n for n, _ in IMAGE_STATISTICS[preset.image][0]] if preset.image in IMAGE_STATISTICS else None
-        names["image_block"] = (named or [f"image_{j}" for j in range(len(last["missing"]))]) + ["img_found"] * last["flag"]
+        image_steps, names["image_block"] = fit_image_steps(preset, train)
+        steps += image_steps
     blocks = cut_lineage(PipelineModel(steps).transform(frame).select("sample_id", "split", "price", *names))
     frame.unpersist()
     scale = fit_scale(preset, list(names), blocks.where(is_train))
@@ -139,8 +146,6 @@ def fit_price_model(tb: Tables, preset: Preset, products: DataFrame) -> tuple[Pi
 def run_preset(tb: Tables, preset: Preset) -> DataFrame:
     """Fit a preset, put its model into use, report its out-of-fold errors and write a run of test prices."""
     if preset.image:
-        from pricelens.plans.fetch_jobs import fetch_missing
-
         fetch_missing(tb)
     model, oof, features = fit_price_model(tb, preset, tb.products)
     model_store.publish(tb.spark, model_path(tb, preset), model.save)

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.operators import assets as asset_ops
 from pricelens.operators import fetch_log as fl
+from pricelens.operators.assets import has_link
 from pricelens.plans.context import Tables
+from pricelens.session import cut_lineage
+from pricelens.sources import append_table, keyed_table
+from pricelens.sources import assets as store
+from pricelens.sources.fetch import FETCH_SCHEMA, POLICY_PLAIN, Fetcher, FetchPolicy, fetch_assets
 
 
 def fetch_outcomes_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,17 +68,51 @@ def approx_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fetch_retry_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose last fetch may succeed if it is tried again: no response, too many requests or a server error."""
+    log = fl.dedup(Tables(spark, data_dir).table("fetch_log"))
+    last = F.max_by(F.struct("url", "status"), F.struct("fetched_at", "attempt", "attempt_id"))
+    products = log.groupBy("sample_id").agg(last.alias("last"), F.count("*").alias("attempts"))
+    return products.where(may_pass_again(F.col("last.status"))).select(
+        "sample_id", "last.url", "attempts", F.col("last.status").alias("last_status")
+    )
+
+
+def may_pass_again(status: Column) -> Column:
+    return status.isNull() | (status == 429) | status.between(500, 599)
+
+
+def missing_image_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each product without a valid stored image has none: a bad file, no link, or where its download came to."""
+    from pricelens.plans.asset_jobs import image_audit_log
+
+    tb = Tables(spark, data_dir)
+    files = image_audit_log(spark, data_dir).where("sample_id is not null").groupBy("split", "sample_id")
+    stored = files.agg(F.bool_or(F.col("status") == "SUCCESS").alias("valid"))
+    fetched = fetch_outcomes_by_product(spark, data_dir).select("sample_id", "succeeded", "last_status")
+    missing = tb.products.join(stored, ["split", "sample_id"], "left").where("valid is null or not valid")
+    cause = (
+        F.when(F.col("valid").isNotNull(), "bad_file")
+        .when(~has_link(F.col("image_link")), "no_link")
+        .when(F.col("succeeded").isNull(), "not_fetched")
+        .when(~F.col("succeeded"), "fetch_failed")
+        .otherwise("not_matched")
+    )
+    return missing.join(fetched, "sample_id", "left").select("sample_id", "split", cause.alias("cause"), "last_status")
+
+
 # ---------------------------------------------------------------- resumable image fetch
 
+LINKS_PER_FILE = 250  # of the work list; the links of one file are fetched by one task
+FILES_AT_ONCE = 64  # whose outcomes are committed together
+
 
 def fetched_images(tb: Tables) -> DataFrame:
     """All committed fetch outcomes of this catalog (empty when nothing was fetched yet)."""
-    from pricelens.sources import append_table
-    from pricelens.sources.fetch import FETCH_SCHEMA
-
     current = append_table.read(tb.spark, tb.out("fetched_images"))
     if current is None:
-        return tb.spark.createDataFrame([], FETCH_SCHEMA).withColumn("fetched_at", F.current_timestamp())
+        extra = {"fetched_at": F.current_timestamp(), "batch": F.lit("")}
+        return tb.spark.createDataFrame([], FETCH_SCHEMA).withColumns(extra)
     return current
 
 
@@ -84,31 +124,47 @@ def latest_fetches(tb: Tables) -> DataFrame:
     return rows.groupBy("sample_id", "split").agg(best.alias("r")).select("sample_id", "split", "r.*")
 
 
-def fetch_missing(tb: Tables, policy=None, fetcher=None, chunks: int = 4) -> DataFrame:
-    """Fetch every pending product not fetched successfully before, committing one run per chunk.
+def work_off(tb: Tables, queue: str, policy: FetchPolicy, fetcher: Fetcher | None) -> int:
+    """Fetch all links of the work list that no earlier run committed; return the number of batches.
 
-    The work list is split into ``chunks`` by a hash of sample_id; each chunk
-    is committed as soon as it is done, so a stopped job resumes with the
-    chunks it had not finished and never fetches a stored image twice.
+    A checkpointed stream reads a few files of the list at a time and commits each batch's outcomes, so a stopped run goes on
+    with the batch it was in.
     """
-    from pricelens.operators import assets as asset_ops
-    from pricelens.sources import append_table
-    from pricelens.sources import assets as store
-    from pricelens.sources.fetch import POLICY_PLAIN, fetch_assets
+    table, batches = tb.out("fetched_images"), []
+
+    def fetch(links: DataFrame, number: int) -> None:
+        name = f"{queue}#{number}"
+        batches.append(name)
+        if fetched_images(tb).where(F.col("batch") == name).isEmpty():  # else the run stopped just after this batch
+            fetched = fetch_assets(links, policy, fetcher)
+            append_table.append(fetched.withColumns({"fetched_at": F.current_timestamp(), "batch": F.lit(name)}), table)
+
+    links = tb.spark.readStream.schema("sample_id long, split string, image_link string")
+    stream = links.option("maxFilesPerTrigger", FILES_AT_ONCE).parquet(queue).writeStream.foreachBatch(fetch)
+    query = stream.option("checkpointLocation", f"{queue}_progress").trigger(availableNow=True).start()
+    query.awaitTermination()
+    return len(batches)
 
-    path = tb.out("fetched_images")
+
+def fetch_missing(tb: Tables, policy: FetchPolicy = POLICY_PLAIN, fetcher: Fetcher | None = None) -> DataFrame:
+    """Fetch the link of every product without a stored file, and return the latest outcome of each product.
+
+    Links are written to a work list of many small files first.  If an earlier run was stopped, its list is finished.
+    Otherwise a new one is made of the products that were never fetched, or whose failure may have passed.
+    """
+    queue = tb.out("fetch_queue")
+    if keyed_table.exists(tb.spark, queue) and work_off(tb, queue, policy, fetcher):
+        return latest_fetches(tb)
     pending = asset_ops.pending(tb.products, store.list_assets(tb.table("image_files")))
-    for c in range(chunks):
-        done = fetched_images(tb).where(F.col("ok")).select("sample_id", "split")
-        todo = pending.where(F.pmod(F.xxhash64("sample_id"), F.lit(chunks)) == c).join(
-            done, ["sample_id", "split"], "left_anti"
-        )
-        fetched = fetch_assets(todo, policy or POLICY_PLAIN, fetcher).withColumn("fetched_at", F.current_timestamp())
-        append_table.append(fetched, path)
+    settled = latest_fetches(tb).where(F.col("ok") | ~may_pass_again(F.col("status"))).select("sample_id", "split")
+    todo = cut_lineage(pending.join(settled, ["sample_id", "split"], "left_anti"))
+    if links := todo.count():
+        spread = todo.select("sample_id", "split", "image_link").repartition(-(-links // LINKS_PER_FILE), "sample_id")
+        spread.write.mode("append").parquet(queue)
+        work_off(tb, queue, policy, fetcher)
     return latest_fetches(tb)
 
 
 def fetch_missing_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download the image of every product with a link and no stored file; resumable, never twice."""
-    out = fetch_missing(Tables(spark, data_dir))
-    return out.drop("content")
+    return fetch_missing(Tables(spark, data_dir)).drop("content", "batch")

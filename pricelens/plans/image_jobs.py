@@ -42,10 +42,15 @@ def image_texture(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("path", "edges", "complexity")
 
 
-def image_features_of(tb: Tables, columns=imf.ROBUST_IMAGE_COLUMNS, found: str = "img_found") -> DataFrame:
+def found_images(tb: Tables, columns=imf.ROBUST_IMAGE_COLUMNS) -> DataFrame:
+    """Statistics of the valid stored image of every id that has one, per split."""
     files = tb.table("image_files")
-    attached = asset_ops.attach(tb.products, store.list_assets(files))
-    return imf.per_listing(attached, imf.with_geometry(store.decode(files, with_stats=True)), columns, found)
+    stats = imf.with_geometry(store.decode(files, with_stats=True))
+    return imf.by_product(asset_ops.best_files(store.list_assets(files)), stats, columns)
+
+
+def image_features_of(tb: Tables, columns=imf.ROBUST_IMAGE_COLUMNS, found: str = "img_found") -> DataFrame:
+    return imf.per_listing(tb.products, found_images(tb, columns), found)
 
 
 def image_features_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,27 @@
 """The image store: file listing, decoding and per-image statistics.
 
-The store is a table ``path, modified_at, length, content``.  Listing reads
-only ``path`` and ``length`` (the scan prunes ``content``).  Decoding runs one
-Arrow-batched ``mapInPandas`` pass that reduces each image to a handful of
-numbers before anything is shuffled; pixels leave the pass only when asked for.
+The store is a table ``path, modified_at, length, content``.  Listing reads only ``path`` and ``length`` (the scan prunes
+``content``).  For decoding, tasks write the contents as files to the shared work folder, and Spark's image source reads them
+there, JPEG and PNG alike.  One Arrow-batched pass then reduces each image to a handful of numbers; pixels leave it only when
+asked for.
 """
 
 from __future__ import annotations
 
+import base64
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.functions import images as im
-from pricelens.session import ship_package
+from pricelens.session import checkpoint_dir, new_run_id, ship_package, work_dir
+
+IMAGE_SIGNATURES = (b"\x89PNG\r\n\x1a\n", b"\xff\xd8\xff")  # how PNG and JPEG files begin
+NAME_CHARS = 200  # of an encoded path, in one file or folder name
 
 IMAGE_EXTENSIONS = ("jpg", "jpeg", "png")
 
@@ -41,7 +46,7 @@ STATS_SCHEMA = T.StructType(
 )
 
 # Rows per output batch of the pixel pass; a decoded image can be ~100x its file.
-PIXEL_BATCH_ROWS = 256
+PIXEL_BATCH_ROWS = 64
 
 
 def list_assets(files: DataFrame) -> DataFrame:
@@ -66,52 +71,88 @@ def list_assets(files: DataFrame) -> DataFrame:
     )
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame], with_pixels: bool, with_stats: bool) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for path, content in zip(batch["path"], batch["content"]):
-            img = im.decode_png(content)
-            row = {"path": path, "is_valid": img is not None, "width": None, "height": None}
-            if img is not None:
-                row["height"], row["width"] = int(img.shape[0]), int(img.shape[1])
-                if with_pixels:
-                    row["pixels"] = img.tobytes()
-                if with_stats:
-                    row.update(im.color_stats(im.resize(img, 64)))
-            elif with_pixels:
-                row["pixels"] = None
-            out.append(row)
-            if len(out) >= PIXEL_BATCH_ROWS and with_pixels:
-                yield _frame(out, with_pixels, with_stats)
-                out = []
-        if out:
-            yield _frame(out, with_pixels, with_stats)
-
-
-def _frame(rows: list[dict], with_pixels: bool, with_stats: bool) -> pd.DataFrame:
-    schema = PIXELS_SCHEMA if with_pixels else STATS_SCHEMA if with_stats else DECODED_SCHEMA
-    df = pd.DataFrame(rows, columns=schema.fieldNames())
-    df["width"] = df["width"].astype("Int32")
-    df["height"] = df["height"].astype("Int32")
-    if with_stats:
-        df["red_dominant"] = df["red_dominant"].astype("Int32")
-    return df
-
-
 def is_listed(path) -> "F.Column":
     """The listing rule on a path column: an image extension, any case."""
     return F.substring_index(path, "/", -1).rlike(r"(?i)\.(jpg|jpeg|png)$")
 
 
-def decode(files: DataFrame, with_pixels: bool = False, with_stats: bool = False) -> DataFrame:
-    """Decode the listed files' contents; corrupt, empty or non-PNG files are flagged invalid.
+def file_name(path: str) -> str:
+    """A relative file name that holds the whole ``path`` and that Spark doesn't skip, as it does with names like ``_x``."""
+    code = base64.urlsafe_b64encode(path.encode()).decode()
+    return "/".join("i" + code[i : i + NAME_CHARS] for i in range(0, len(code), NAME_CHARS))
+
 
-    The listing rule is applied as a narrow filter on the scan, so the content
-    bytes are never shuffled.
+def path_of(origin: str, folder: str) -> str:
+    """The path that ``file_name`` put into a file below ``folder``."""
+    code = "".join(part[1:] for part in origin.rsplit(f"/{folder}/", 1)[1].split("/"))
+    return base64.urlsafe_b64decode(code).decode()
+
+
+def pictures(files: DataFrame) -> tuple[DataFrame, str]:
+    """The listed files as rows of Spark's image source (``image``), and the name of the folder they were written to.
+
+    A file that is neither PNG nor JPEG, or that can't be decoded, has a width of -1.
     """
-    ship_package(files.sparkSession)
+    from pyarrow import fs
+
+    spark = files.sparkSession
+    ship_package(spark)
+    name = new_run_id("pictures")
+    folder = work_dir(spark, name)
+
+    def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        system, root = fs.FileSystem.from_uri(folder)
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                target = f"{root}/{file_name(path)}"
+                system.create_dir(target.rsplit("/", 1)[0])
+                with system.open_output_stream(target) as out:
+                    known = content is not None and bytes(content[:8]).startswith(IMAGE_SIGNATURES)
+                    out.write(content if known else b"-")  # an empty file would be skipped
+            yield pd.DataFrame({"n": [len(batch)]})
+
     contents = files.select("path", "content").where(is_listed(F.col("path")))
-    schema = PIXELS_SCHEMA if with_pixels else STATS_SCHEMA if with_stats else DECODED_SCHEMA
-    return contents.mapInPandas(
-        lambda it: _decode_batches(it, with_pixels, with_stats), schema
-    )
+    if not contents.mapInPandas(store, "n long").agg(F.sum("n")).first()[0]:
+        empty = "image struct<origin string, height int, width int, nChannels int, mode int, data binary>"
+        return spark.createDataFrame([], empty), name
+    return spark.read.format("image").option("recursiveFileLookup", True).load(folder), name
+
+
+def described(files: DataFrame, describe, schema: T.StructType | str, batch_rows: int = 1024) -> DataFrame:
+    """``path``, ``is_valid`` and what ``describe`` makes of each image's RGB pixels, a dict; one row per listed file."""
+    images, folder = pictures(files)
+    kind = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first in range(0, len(batch), batch_rows):
+                rows = []
+                for r in batch.iloc[first : first + batch_rows].itertuples(index=False):
+                    row = {"path": path_of(r.origin, folder), "is_valid": r.width > 0}
+                    if r.width > 0:
+                        row |= describe(im.rgb(r.data, r.height, r.width, r.nChannels))
+                    rows.append(row)
+                frame = pd.DataFrame(rows, columns=kind.fieldNames()).astype(object)
+                yield frame.where(frame.notna(), None)
+
+    return images.select("image.*").mapInPandas(run, kind)
+
+
+def decode(files: DataFrame, with_pixels: bool = False, with_stats: bool = False) -> DataFrame:
+    """Size of each listed file's image, with its pixels or statistics; corrupt, empty and other files are flagged invalid.
+
+    Statistics are kept in the checkpoint folder, so that no image is decoded twice.
+    """
+
+    def describe(pixels: np.ndarray) -> dict:
+        row = {"height": pixels.shape[0], "width": pixels.shape[1]}
+        if with_pixels:
+            row["pixels"] = pixels.tobytes()
+        if with_stats:
+            row |= im.color_stats(im.resize(pixels, 64))
+        return row
+
+    if with_pixels:
+        return described(files, describe, PIXELS_SCHEMA, PIXEL_BATCH_ROWS)
+    checkpoint_dir(files.sparkSession)
+    return described(files, describe, STATS_SCHEMA if with_stats else DECODED_SCHEMA).checkpoint()

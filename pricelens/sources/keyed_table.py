@@ -20,6 +20,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, root, _ = _fs(spark, path)
+    return fs.exists(root)
+
+
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Committed version numbers of the table at ``path``, ascending."""
     fs, root, jvm = _fs(spark, path)

@@ -4,13 +4,14 @@ import os
 import shutil
 import tempfile
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from pricelens.functions import text
-from pricelens.plans import catalog_jobs, ensemble, fetch_jobs, image_jobs, model_jobs, stream_jobs
+from pricelens.plans import asset_jobs, catalog_jobs, embedding_jobs, ensemble, fetch_jobs, image_jobs, model_jobs, stream_jobs
 from pricelens.plans.context import Tables
 from pricelens.plans.presets import PRESETS
 from pricelens.session import work_dir
@@ -61,41 +62,111 @@ def _write_catalog(folder: str, png: bytes) -> None:
     pq.write_table(files, os.path.join(folder, "image_files.parquet"))
 
 
-def test_fetch_resumes_after_a_stop_without_fetching_twice(spark, odd):
+def test_fetch_resumes_after_a_stop_without_fetching_twice(spark, odd, monkeypatch):
+    monkeypatch.setattr(fetch_jobs, "LINKS_PER_FILE", 1)
+    monkeypatch.setattr(fetch_jobs, "FILES_AT_ONCE", 1)
     png = _png_bytes(os.path.join(os.path.dirname(odd), "sf0.001"))
     folder = _scratch()
     _write_catalog(folder, png)
     tb = Tables(spark, folder)
+    requests = os.path.join(folder, "requests")
 
-    def stopping_host(url, timeout):
-        if "/boom/" in url:
-            raise RuntimeError("made-up crash of the fetch job")
-        if "/good/" in url:
-            return 200, "image/png", png, None
-        if "/missing/" in url:
-            return 404, None, None, "HTTP 404"
-        return None, None, None, "timeout"
-
-    def healthy_host(url, timeout):
-        if "/good/" in url or "/boom/" in url:
-            return 200, "image/png", png, None
-        if "/missing/" in url:
-            return 404, None, None, "HTTP 404"
-        return None, None, None, "timeout"
+    def host(stops):
+        """A made-up image host that notes every request, and may bring the job down."""
+
+        def answer(url, timeout):
+            with open(requests, "a") as log:
+                log.write(url + "\n")
+            if stops and "/boom/" in url:
+                raise RuntimeError("made-up crash of the fetch job")
+            if "/good/" in url or "/boom/" in url:
+                return 200, "image/png", png, None
+            return (404, None, None, "HTTP 404") if "/missing/" in url else (None, None, None, "timeout")
+
+        return answer
+
+    def asked():
+        with open(requests) as log:
+            return log.read().split()
 
     with pytest.raises(Exception):
-        fetch_jobs.fetch_missing(tb, fetcher=stopping_host)
-    fetch_jobs.fetch_missing(tb, fetcher=healthy_host)
-    fetch_jobs.fetch_missing(tb, fetcher=healthy_host)
+        fetch_jobs.fetch_missing(tb, fetcher=host(stops=True))
+    committed = {r["url"] for r in fetch_jobs.fetched_images(tb).collect()}
+    before = asked()
+    fetch_jobs.fetch_missing(tb, fetcher=host(stops=False))
+    assert not committed & set(asked()[len(before) :])
+    done = asked()
+    latest = {r["sample_id"]: r for r in fetch_jobs.fetch_missing(tb, fetcher=host(stops=False)).collect()}
+    assert {url.split("/")[3] for url in asked()[len(done) :]} == {"flaky"}  # only what may have passed is tried again
 
     every = fetch_jobs.fetched_images(tb)
-    ok_per_product = {r["sample_id"]: r["n"] for r in every.where("ok").groupBy("sample_id").count().withColumnRenamed("count", "n").collect()}
-    assert ok_per_product == {1: 1, 6: 1, 7: 1, 8: 1}
-    latest = {r["sample_id"]: r for r in fetch_jobs.latest_fetches(tb).collect()}
+    assert {r["sample_id"]: r["count"] for r in every.where("ok").groupBy("sample_id").count().collect()} == {1: 1, 6: 1, 7: 1, 8: 1}
     assert set(latest) == {1, 3, 4, 6, 7, 8}  # 2 is stored already, 5 has no link
     assert latest[3]["status"] == 404 and latest[3]["attempts"] == 1
     assert latest[4]["status"] is None and latest[4]["attempts"] == 3
-    assert latest[1]["fetched_width"] > 0
+
+    images = {r["sample_id"]: r for r in embedding_jobs.images_with_fallback(spark, folder).collect()}
+    assert {i: r["source"] for i, r in images.items()} == {
+        1: "fetched", 2: "stored", 3: "placeholder", 4: "placeholder", 5: "placeholder", 6: "fetched", 7: "fetched", 8: "fetched",
+    }
+    assert all(len(r["pixels"]) == 3 * r["width"] * r["height"] for r in images.values())
+
+
+def _encoded(spark, kind):
+    """A made-up picture, red on the left and dark on the right, as a file of the given kind."""
+    jvm = spark.sparkContext._jvm
+    image = jvm.java.awt.image.BufferedImage(60, 40, 1)
+    for x in range(60):
+        for y in range(40):
+            image.setRGB(x, y, 0xC81E1E if x < 30 else 0x101010)
+    out = jvm.java.io.ByteArrayOutputStream()
+    jvm.javax.imageio.ImageIO.write(image, kind, out)
+    return bytes(out.toByteArray())
+
+
+def test_jpeg_and_png_of_one_photo_are_alike(spark, odd):
+    folder = _scratch()
+    jpeg, png = _encoded(spark, "jpg"), _encoded(spark, "png")
+    _write_catalog(folder, png)
+    contents = {"1.jpg": jpeg, "2.jpg": png, "3.png": jpeg[:300], "4.jpg": b"", "_5.jpg": b"GIF89a"}
+    rows = [(f"/srv/store/images/train/000/{name}", len(c), c) for name, c in contents.items()]
+    pq.write_table(
+        pa.table(
+            {
+                "path": [r[0] for r in rows],
+                "modified_at": pa.array([0] * len(rows), pa.timestamp("us", tz="UTC")),
+                "length": pa.array([r[1] for r in rows], pa.int64()),
+                "content": pa.array([r[2] for r in rows], pa.binary()),
+            }
+        ),
+        os.path.join(folder, "image_files.parquet"),
+    )
+    shapes = {r["path"][-5:]: (r["width"], r["height"]) for r in image_jobs.image_geometry(spark, folder).collect()}
+    assert shapes == {"1.jpg": (60, 40), "2.jpg": (60, 40)}
+    status = {r["original"]: r["status"] for r in asset_jobs.image_audit_log(spark, folder).collect()}
+    assert status == {"1.jpg": "SUCCESS", "2.jpg": "SUCCESS", "3.png": "FAILED", "4.jpg": "FAILED", "_5.jpg": "NO_MATCH"}
+    first, second = sorted(image_jobs.image_color_stats(spark, folder).collect())
+    assert first["mean_r"] == pytest.approx(second["mean_r"], abs=1.5) and first["red_dominant"] == second["red_dominant"] == 1
+
+
+def test_similar_images_and_texts_have_similar_vectors(spark, sf001):
+    def likeness(rows, same):
+        vectors = {k: np.array(v) / (np.linalg.norm(v) or 1) for k, v in rows}
+        keys = sorted(vectors)
+        pairs = [(a, b) for i, a in enumerate(keys) for b in keys[i + 1 : i + 40]]
+        near = [float(vectors[a] @ vectors[b]) for a, b in pairs if same(a, b)]
+        far = [float(vectors[a] @ vectors[b]) for a, b in pairs if not same(a, b)]
+        return np.mean(near), np.mean(far)
+
+    tb = Tables(spark, sf001)
+    contents = {r["path"]: bytes(r["content"]) for r in tb.table("image_files").select("path", "content").collect()}
+    images = [tuple(r) for r in embedding_jobs.image_embeddings(spark, sf001).collect()]
+    near, far = likeness(images, lambda a, b: contents[a] == contents[b])
+    assert near == pytest.approx(1.0) and far < 0.999
+    category = dict(map(tuple, catalog_jobs.primary_category(spark, sf001).where("primary_category != 'other'").collect()))
+    texts = [tuple(r) for r in embedding_jobs.text_embeddings(spark, sf001).collect() if r["sample_id"] in category]
+    near, far = likeness(texts, lambda a, b: category[a] == category[b])
+    assert near > far
 
 
 def test_clean_log_stream_survives_restart_and_new_files(spark, odd):
