@@ -101,6 +101,7 @@ def test_rare_words_reach_their_documents(monkeypatch, corpus):
     vocabulary = pieces.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     rows = pieces.encode(corpus([(1, "one two one"), (2, "two three")]), vocabulary).collect()
     assert {r["doc_id"]: b"".join(vocabulary.texts()[i] for i in r["ids"]) for r in rows} == {1: b" one two one", 2: b" two three"}
+    assert pieces.encode(corpus([]), vocabulary).count() == 0
 
 
 def test_languages_are_told_apart_on_held_out_texts(spark, corpus):
