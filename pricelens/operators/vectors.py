@@ -154,9 +154,10 @@ def gram_times(rows: DataFrame, n_terms: int, factor: np.ndarray | None) -> np.n
 
     parts = rows.select("indices", "values").mapInPandas(add, "term int, sums array<double>")
     sums = parts.groupBy("term").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
-    result = np.zeros((n_terms, n_terms if factor is None else factor.shape[1]))
-    for row in sums.toLocalIterator():  # as many rows as the vocabulary has terms
-        result[row["term"]] = row["sums"]
+    width = n_terms if factor is None else factor.shape[1]
+    result = np.zeros((n_terms, width))
+    found = sums.toArrow()  # as many rows as the vocabulary has terms
+    result[found["term"].to_numpy()] = found["sums"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     return result
 
 
