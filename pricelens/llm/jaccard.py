@@ -31,7 +31,7 @@ from pricelens.llm.components import connected_components
 from pricelens.session import checkpoint_dir, ship_package
 
 MOST_SHARED = 4  # greatest k that a document may choose
-POOL = 1.5  # width of the counted hash range, in prefixes
+POOL = 1.25  # width of the counted hash range, in prefixes
 BITS = 512  # size of a set's parities
 COMPARE_COST = 10  # cost of comparing a pair, in list entries read
 BROADCAST_ROWS = 1_000_000  # rows of one id; a larger side is joined by a shuffle
@@ -263,13 +263,15 @@ def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     """
     checkpoint_dir(docs.sparkSession)
     sets = described(docs, width, percent).checkpoint()
-    classes = sets.where("n > 0").groupBy("digest", "n").agg(F.min("doc_id").alias("class_id")).checkpoint()
+    about = sets.select("doc_id", "n", "digest").checkpoint()  # so that the elements needn't be kept to the end
+    classes = about.where("n > 0").groupBy("digest", "n").agg(F.min("doc_id").alias("class_id")).checkpoint()
     first = sets.join(small(classes.select(F.col("class_id").alias("doc_id"))), "doc_id", "left_semi")
     lists = prefixes(first, percent).checkpoint()
+    del sets, first
     links = similar(leading_pairs(lists), docs, width, percent).checkpoint()
     more = similar(remaining_pairs(lists, connected_components(links), docs, width, percent), docs, width, percent)
     groups = connected_components(links.union(more)).toDF("class_id", "component")
-    members = sets.join(classes, ["digest", "n"], "left")
+    members = about.join(classes, ["digest", "n"], "left")
     return members.join(groups, "class_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class_id", "doc_id").alias("component_id")
     )
