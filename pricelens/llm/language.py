@@ -26,6 +26,7 @@ WINDOW = 256  # bytes
 WIDTHS = (2, 3, 4)
 FILTERS = 10  # of each width
 SURE = 0.9  # a clarity that tells a known language, however much higher those of a few held-out texts are
+BATCH_TEXTS = 256  # copied into windows at once
 BATCH_WINDOWS = 64  # bounds a worker's memory, however long a text is
 
 TEXTS_PER_LANGUAGE = 1500  # the training sample's bound
@@ -201,27 +202,32 @@ def with_language(docs: DataFrame, network: LanguageNetwork, text: str = "text")
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
+    def told(texts: pd.Series, fast: FastNetwork) -> pd.DataFrame:
+        model = fast.network
+        data = [t.encode() for t in texts]
+        counts = np.array([max(1, -(-len(d) // WINDOW)) for d in data], int)
+        totals = np.zeros((len(data), len(model.languages)))
+        greatest = np.zeros(len(data))
+        owner = np.repeat(np.arange(len(data)), counts)
+        windows = np.frombuffer(b"".join(d.ljust(n * WINDOW) for d, n in zip(data, counts)), np.uint8).reshape(-1, WINDOW)
+        for at in range(0, len(windows), BATCH_WINDOWS):
+            own = slice(at, at + BATCH_WINDOWS)
+            found = fast.log_probabilities(windows[own])
+            np.add.at(totals, owner[own], found)
+            np.add.at(greatest, owner[own], found.max(axis=1))
+        best = totals.argmax(axis=1) if len(data) else np.zeros(0, int)
+        score = np.exp(totals[np.arange(len(data)), best] / counts)
+        clarity = np.exp(greatest / counts)
+        return pd.DataFrame(
+            {"lang": [model.languages[i] for i in best], "score": np.clip(score, 0.0, 1.0), "clarity": np.clip(clarity, 0.0, 1.0)}
+        )
+
     @F.pandas_udf("struct<lang:string,score:double,clarity:double>")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model, fast = shared.value, FastNetwork(shared.value)
+        fast = FastNetwork(shared.value)
         for texts in batches:
-            data = [t.encode() for t in texts]
-            counts = np.array([max(1, -(-len(d) // WINDOW)) for d in data], int)
-            totals = np.zeros((len(data), len(model.languages)))
-            greatest = np.zeros(len(data))
-            owner = np.repeat(np.arange(len(data)), counts)
-            windows = np.frombuffer(b"".join(d.ljust(n * WINDOW) for d, n in zip(data, counts)), np.uint8).reshape(-1, WINDOW)
-            for at in range(0, len(windows), BATCH_WINDOWS):
-                own = slice(at, at + BATCH_WINDOWS)
-                found = fast.log_probabilities(windows[own])
-                np.add.at(totals, owner[own], found)
-                np.add.at(greatest, owner[own], found.max(axis=1))
-            best = totals.argmax(axis=1) if len(data) else np.zeros(0, int)
-            score = np.exp(totals[np.arange(len(data)), best] / counts)
-            clarity = np.exp(greatest / counts)
-            yield pd.DataFrame(
-                {"lang": [model.languages[i] for i in best], "score": np.clip(score, 0.0, 1.0), "clarity": np.clip(clarity, 0.0, 1.0)}
-            )
+            parts = [told(texts.iloc[i : i + BATCH_TEXTS], fast) for i in range(0, max(1, len(texts)), BATCH_TEXTS)]
+            yield pd.concat(parts, ignore_index=True)
 
     readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     found = docs.withColumn("_found", identify(F.coalesce(F.col(text), F.lit(""))))
