@@ -174,8 +174,8 @@ def prefixes(classes: DataFrame, percent: int) -> DataFrame:
     pool = classes.select("doc_id", "n", "counted", F.posexplode("pool").alias("place", "element"))
     # A counted element's place is yet to be found; leaving it out keeps the shuffled rows small.
     pool = pool.withColumn("place", F.when(F.col("place") >= F.col("counted"), F.col("place")))
-    shared = pool.groupBy("element").agg(F.count("*").alias("docs")).where("docs > 1")
-    listed = pool.join(shared.hint("shuffle_hash"), "element")
+    # Counting within a window moves each element once; a join with the counts would move it twice.
+    listed = pool.withColumn("docs", F.count("*").over(Window.partitionBy("element"))).where("docs > 1")
     # Within the counted range rare elements come first, and before them those left out.
     of_doc = Window.partitionBy("doc_id")
     counted = F.col("place").isNull()
