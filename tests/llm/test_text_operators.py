@@ -45,6 +45,19 @@ def test_fingerprints_ignore_order_and_can_be_updated(spark):
     assert all(row)
 
 
+def test_fingerprints_equal_sums_of_hashes(spark):
+    text = "one\n\ntwo. three! two.\none"
+    parts = ["one", "", "two.", "three!", "two.", "one"]
+    hashes = spark.createDataFrame([(p,) for p in parts], "p string").select(*(F.xxhash64("p", F.lit(seed)) for seed in (0, 1)))
+    expected = []
+    for column in zip(*hashes.collect()):
+        # Bit 15 * i + k of a hash belongs to the i-th coordinate of the k-th group of four.
+        expected += [sum(h >> 15 * i + k & 1 for h in column) for k in range(15) for i in range(4)]
+        expected.append(sum(column) % 2**61)
+    found = spark.createDataFrame([(text,)], "x string").select(fingerprint.fingerprint(F.col("x"))).first()[0]
+    assert found == [*expected, len(parts)]
+
+
 def test_fingerprint_likeness_follows_shared_paragraphs(spark):
     lines = [f"line {i}" for i in range(90)]
     other = lines[:60] + [f"other {i}" for i in range(30)]
