@@ -1,4 +1,4 @@
-"""Exact quantiles without gathering a column in one task.
+"""Quantiles without gathering a column in one task: exact ones, and approximate ones in a single pass.
 
 ``percentile`` keeps every value of a group in one task's memory.  Here the
 values are range-partitioned and sorted across the cluster instead; each row
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -140,3 +140,23 @@ def one_row(spark: SparkSession, values: dict, types: dict[str, T.DataType]) ->
     """A one-row DataFrame of fitted statistics (for joins and reports)."""
     schema = T.StructType([T.StructField(k, types[k]) for k in values])
     return spark.createDataFrame([tuple(values[k] for k in values)], schema)
+
+
+GRID = 1000  # up to this many rows an approximate quantile is the value nearest to its rank
+
+
+def approx_quantiles(value: Column, points: list[float], accuracy: int) -> Column:
+    """Aggregate: an array with a value of ``value`` for each of ``points``, in bounded memory; null without any value.
+
+    The rank of each lies near ``p * (n - 1)``.  ``percentile_approx`` rounds ``p * n`` up instead, which is up to one rank
+    away.  That matters in small groups only, so these take the right one of ``GRID`` evenly spaced percentages.
+    """
+    n = F.count(value)
+    # Just below each step, so that rounding errors never reach the next rank.
+    steps = [(i + 1) / GRID - 1e-9 for i in range(GRID)]
+    found = F.percentile_approx(value, [*steps, *points], accuracy)
+    chosen = [
+        F.get(found, F.when(n <= GRID, F.floor(GRID * F.round(p * (n - 1)) / n)).otherwise(GRID + i).cast("int"))
+        for i, p in enumerate(points)
+    ]
+    return F.when(n > 0, F.array(*chosen))

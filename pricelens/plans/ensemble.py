@@ -27,7 +27,7 @@ from pricelens.plans.image_jobs import found_images
 from pricelens.plans.presets import PRESETS, Preset
 from pricelens.session import cut_lineage, new_run_id
 from pricelens.sources import assets as store
-from pricelens.sources import model_store
+from pricelens.sources import keyed_table, model_store
 from pricelens.sources.catalog import read_predictions, write_predictions, write_table
 
 # Columns of the image blocks that are made of named statistics.
@@ -164,7 +164,7 @@ def model_path(tb: Tables, preset: Preset) -> str:
 def model_in_use(tb: Tables, name: str = "robust") -> PipelineModel:
     """The saved model of a preset; fitted first only if there is none yet."""
     path = model_path(tb, PRESETS[name])
-    if model_store.in_use(tb.spark, path) is None:
+    if keyed_table.current(tb.spark, path) is None:
         run_preset(tb, PRESETS[name])
     return model_store.load(tb.spark, path)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import assets as asset_ops
 from pricelens.operators import fetch_log as fl
+from pricelens.operators import stats
 from pricelens.operators.assets import has_link
 from pricelens.plans.context import Tables
 from pricelens.session import cut_lineage
@@ -58,7 +59,7 @@ def late_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50, p95 and p99 attempt duration per response status (bounded memory)."""
     log = fl.dedup(Tables(spark, data_dir).table("fetch_log"))
-    q = F.percentile_approx(F.col("elapsed_ms").cast("double"), [0.5, 0.95, 0.99], 10000)
+    q = stats.approx_quantiles(F.col("elapsed_ms").cast("double"), [0.5, 0.95, 0.99], 10000)
     return log.groupBy("status").agg(F.count("*").cast("bigint").alias("attempts"), q.alias("q")).select(
         "status",
         "attempts",

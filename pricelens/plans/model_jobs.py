@@ -24,7 +24,7 @@ from pricelens.plans.context import Tables
 from pricelens.plans.ensemble import clipped_target, fit_features, priced, run_preset
 from pricelens.plans.presets import PRESETS, TABULAR_PROFILE
 from pricelens.session import cut_lineage, new_run_id
-from pricelens.sources import model_store
+from pricelens.sources import keyed_table, model_store
 from pricelens.sources.catalog import read_predictions, write_predictions, write_table
 
 TABULAR_FEATURES = ["brand", "quantity", "pack_count", "unit_quantity", "category"]
@@ -103,9 +103,9 @@ def fit_tabular_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_prices_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every test product with the saved tabular model and write a new prediction run."""
     tb = Tables(spark, data_dir)
-    if model_store.in_use(spark, _tabular_path(tb)) is None:
+    if keyed_table.current(spark, _tabular_path(tb)) is None:
         fit_tabular(tb)
-    folder = model_store.in_use(spark, _tabular_path(tb))
+    folder = keyed_table.current(spark, _tabular_path(tb))
     part = lambda name: os.path.join(folder, name)
     median = spark.read.parquet(part("quantity_median")).head()["median"]
     feats = catalog_jobs.encode_tabular(
@@ -187,7 +187,7 @@ def fold_average_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test prices as the mean of the five fold blends, floored at 0.01, by the saved fold models."""
     tb = Tables(spark, data_dir)
     path = tb.out("models", "robust_text_folds")
-    if model_store.in_use(spark, path) is None:
+    if keyed_table.current(spark, path) is None:
         cross_fit_robust_text(tb)
     return model_store.load(spark, path).transform(tb.products.where(F.col("split") == "test")).select("sample_id", "price")
 

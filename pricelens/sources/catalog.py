@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelens.sources import keyed_table
+
 SPLITS = ("train", "test")
 
 CATALOG_SCHEMA = T.StructType(
@@ -32,17 +34,24 @@ PREDICTION_SCHEMA = T.StructType(
 )
 
 
+def by_header(spark: SparkSession, path: str, schema: T.StructType) -> T.StructType:
+    """``schema`` in the order of the file's header, as CSV fields are matched by place; unknown columns become text."""
+    types = {f.name: f.dataType for f in schema.fields}
+    header = spark.read.option("header", True).option("escape", '"').csv(path).columns
+    return T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in header])
+
+
 def read_catalog_csv(spark: SparkSession, path: str, split: str | None = None) -> DataFrame:
-    """Read a headered catalog CSV with multi-line, quoted text and a declared schema.
+    """Read a headered catalog CSV with multi-line, quoted text and a declared schema, whatever the order of its columns.
 
     ``price`` is optional in the file (test files have none); ``split`` is set
     from the argument when the file has no such column.  A multi-line CSV
     cannot be split inside a file, so the result is repartitioned by key.
     """
-    header = spark.read.option("header", True).csv(path).columns
-    fields = [f for f in CATALOG_SCHEMA.fields if f.name in header]
+    schema = by_header(spark, path, CATALOG_SCHEMA)
+    header = schema.fieldNames()
     df = (
-        spark.read.schema(T.StructType(fields))
+        spark.read.schema(schema)
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
@@ -58,8 +67,12 @@ def read_catalog_csv(spark: SparkSession, path: str, split: str | None = None) -
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a prepared CSV table (features, labels or predictions); an empty field is NULL."""
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    """Read the columns of ``schema`` from a prepared CSV table (features, labels or predictions), found by their names.
+
+    An empty field is NULL.
+    """
+    found = spark.read.schema(by_header(spark, path, schema)).option("header", True).option("escape", '"').csv(path)
+    return found.select(*schema.fieldNames())
 
 
 def valid_split(df: DataFrame) -> DataFrame:
@@ -107,7 +120,8 @@ def write_catalog(df: DataFrame, path: str) -> str:
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CATALOG_SCHEMA.fieldNames())
+    """The clean catalog at ``path`` as the last complete run left it; ``path`` may also be the folder of one version."""
+    return spark.read.parquet(keyed_table.current(spark, path) or path).select(*CATALOG_SCHEMA.fieldNames())
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:

@@ -39,12 +39,16 @@ def versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(found)
 
 
+def current(spark: SparkSession, path: str) -> str | None:
+    """Folder of the latest committed version, if there is one."""
+    committed = versions(spark, path)
+    return f"{path.rstrip('/')}/v={committed[-1]}" if committed else None
+
+
 def read(spark: SparkSession, path: str) -> DataFrame | None:
     """The latest committed version, or None when the table has none."""
-    v = versions(spark, path)
-    if not v:
-        return None
-    return spark.read.parquet(f"{path.rstrip('/')}/v={v[-1]}")
+    folder = current(spark, path)
+    return spark.read.parquet(folder) if folder else None
 
 
 def merge(updates: DataFrame, path: str, keys: list[str]) -> DataFrame:

@@ -24,13 +24,7 @@ def publish(spark: SparkSession, path: str, save: Callable[[str], None]) -> str:
     return folder
 
 
-def in_use(spark: SparkSession, path: str) -> str | None:
-    """Folder of the version in use, if there is one."""
-    versions = keyed_table.versions(spark, path)
-    return f"{path.rstrip('/')}/v={versions[-1]}" if versions else None
-
-
 def load(spark: SparkSession, path: str) -> PipelineModel | None:
     """The pipeline in use, if there is one."""
-    folder = in_use(spark, path)
+    folder = keyed_table.current(spark, path)
     return PipelineModel.load(folder) if folder else None

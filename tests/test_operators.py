@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import encoding, models, stats, topk, vectors
 from pricelens.plans.presets import PRESETS, TABULAR_PROFILE
+from pricelens.sources import catalog, keyed_table
 
 
 def _linear_quantile(values, p):
@@ -169,8 +170,6 @@ def test_svd_projection_matches_dense_numpy(spark):
 
 
 def test_keyed_table_merge_upserts_and_is_idempotent(spark):
-    from pricelens.sources import keyed_table
-
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "state")
     first = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
     keyed_table.merge(first, path, ["k"])
@@ -245,3 +244,39 @@ def test_a_value_that_most_rows_share_is_a_single_row(spark):
     df = spark.range(5000).select(F.when(F.col("id") < 4900, 0).otherwise(F.col("id")).cast("double").alias("v"))
     ranks = stats.counted(df, "v", []).orderBy("v").collect()
     assert len(ranks) == 101 and (ranks[0]["_first"], ranks[0]["_last"], ranks[-1]["_last"]) == (0, 4899, 4999)
+
+
+@pytest.mark.parametrize("n", [1, 2, 7, 35, 36, 464, 999, 1000, 1001])
+def test_approximate_quantiles_take_the_nearest_rank(spark, n):
+    points = [0.25, 0.5, 0.75, 0.95, 0.99]
+    rows = spark.range(n).select(F.col("id").cast("double").alias("x"))
+    found = rows.agg(stats.approx_quantiles(F.col("x"), points, 20000).alias("q")).first()["q"]
+    for p, rank in zip(points, found):
+        assert abs(rank - p * (n - 1)) <= (0.5 if n <= 1000 else 1)
+
+
+def test_approximate_quantiles_of_nothing(spark):
+    rows = spark.createDataFrame([("a", None), ("b", 3.0), ("b", None)], "g string, x double")
+    found = rows.groupBy("g").agg(stats.approx_quantiles(F.col("x"), [0.5], 100).alias("q")).collect()
+    assert {r["g"]: r["q"] for r in found} == {"a": None, "b": [3.0]}
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    path = tmp_path / "catalog.csv"
+    path.write_text('price,note,image_link,catalog_content,sample_id\n2.5,x,,"two ""quoted""\nlines, one item",7\n,y,,,8\n')
+    rows = catalog.read_catalog_csv(spark, str(path), split="train").orderBy("sample_id").collect()
+    assert [tuple(r) for r in rows] == [(7, 'two "quoted"\nlines, one item', None, 2.5, "train"), (8, None, None, None, "train")]
+    prices = tmp_path / "prices.csv"
+    prices.write_text("price,sample_id\n2.5,7\n")
+    assert [tuple(r) for r in catalog.read_predictions(spark, str(prices)).collect()] == [(7, 2.5)]
+
+
+def test_catalog_reads_as_its_last_complete_version(spark, tmp_path):
+    path = str(tmp_path / "catalog")
+    rows = spark.createDataFrame([(i, "a", None, 1.0, "train") for i in range(5)], catalog.CATALOG_SCHEMA)
+    catalog.write_catalog(rows, path)
+    catalog.write_catalog(rows, path)
+    assert catalog.read_catalog(spark, path).count() == 5
+    stopped = catalog.write_catalog(rows.limit(2), path)
+    os.remove(os.path.join(stopped, "_SUCCESS"))  # as a run leaves it that stops midway
+    assert catalog.read_catalog(spark, path).count() == 5
