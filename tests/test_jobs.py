@@ -15,7 +15,7 @@ from pricelens.plans import asset_jobs, catalog_jobs, embedding_jobs, ensemble,
 from pricelens.plans.context import Tables
 from pricelens.plans.presets import PRESETS
 from pricelens.session import work_dir
-from pricelens.sources import keyed_table
+from pricelens.sources import assets, keyed_table
 
 
 def _scratch() -> str:
@@ -149,6 +149,11 @@ def test_jpeg_and_png_of_one_photo_are_alike(spark, odd):
     assert first["mean_r"] == pytest.approx(second["mean_r"], abs=1.5) and first["red_dominant"] == second["red_dominant"] == 1
 
 
+def test_png_images_are_decoded_where_they_are_read(spark, odd):
+    files = Tables(spark, odd).table("image_files")
+    assert assets.decode(files).rdd.getNumPartitions() == files.rdd.getNumPartitions()
+
+
 def test_similar_images_and_texts_have_similar_vectors(spark, sf001):
     def likeness(rows, same):
         vectors = {k: np.array(v) / (np.linalg.norm(v) or 1) for k, v in rows}

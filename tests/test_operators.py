@@ -13,6 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from pricelens.functions import images
 from pricelens.operators import encoding, models, stats, topk, vectors
 from pricelens.plans.presets import PRESETS, TABULAR_PROFILE
 from pricelens.sources import catalog, keyed_table
@@ -280,3 +281,20 @@ def test_catalog_reads_as_its_last_complete_version(spark, tmp_path):
     stopped = catalog.write_catalog(rows.limit(2), path)
     os.remove(os.path.join(stopped, "_SUCCESS"))  # as a run leaves it that stops midway
     assert catalog.read_catalog(spark, path).count() == 5
+
+
+def test_png_filters_are_undone():
+    def guess(kind, left, up, corner):
+        nearest = min((left, up, corner), key=lambda x: abs(left + up - corner - x))
+        return [0, left, up, (left + up) // 2, nearest][kind]
+
+    rng = np.random.default_rng(3)
+    for kinds in ([0, 0, 0], [1, 1, 1], [2, 2, 2], [4, 4, 4], [3, 1, 4, 2, 0, 4, 3]):
+        pixels = rng.integers(0, 256, (len(kinds), 5, 3))
+        around = np.pad(pixels, ((1, 0), (1, 0), (0, 0)))
+        rows = [
+            [[p - guess(kind, around[y + 1, x, c], around[y, x + 1, c], around[y, x, c]) for c, p in enumerate(pixel)] for x, pixel in enumerate(row)]
+            for y, (kind, row) in enumerate(zip(kinds, pixels))
+        ]
+        filtered = (np.array(rows) % 256).astype(np.uint8)
+        assert (images.unfiltered(np.array(kinds, np.uint8), filtered) == pixels).all()
