@@ -165,7 +165,9 @@ def test_similar_images_and_texts_have_similar_vectors(spark, sf001):
 
     tb = Tables(spark, sf001)
     contents = {r["path"]: bytes(r["content"]) for r in tb.table("image_files").select("path", "content").collect()}
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
     images = [tuple(r) for r in embedding_jobs.image_embeddings(spark, sf001).collect()]
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= kept  # thumbnails are larger than their files
     near, far = likeness(images, lambda a, b: contents[a] == contents[b])
     assert near == pytest.approx(1.0) and far < 0.999
     category = dict(map(tuple, catalog_jobs.primary_category(spark, sf001).where("primary_category != 'other'").collect()))
