@@ -219,6 +219,19 @@ def test_boosting_stops_when_validation_errors_no_longer_fall(spark):
     assert found[3.0] < found[0.0]  # noise is learned by heart, which the rows held back reveal
 
 
+def test_best_round_does_not_depend_on_how_many_are_fitted_at_once(spark, monkeypatch):
+    errors = [5.0, 3.0, 4.0, 4.0, 1.0, 2.0]  # after round 2 two rounds bring no gain, so round 5 is never reached
+    assert models.rounds_until_worse(errors, 2) == models.rounds_until_worse(errors[:4], 2) == (2, True)
+    assert models.rounds_until_worse(errors, 3) == (5, False)
+    rows = steps_of_price(spark, 400, 3.0)
+    fitting, stopping = rows.where("sample_id % 4 != 0"), rows.where("sample_id % 4 = 0")
+    profile, found = models.Profile("p", rounds=60, step=0.3, depth=3, patience=4, seed=1), []
+    for look in (1, 15):
+        monkeypatch.setattr(models, "FIRST_LOOK", look)
+        found.append(models.fit_until_worse(fitting, stopping, profile)[1])
+    assert found[0] == pytest.approx(found[1])
+
+
 def test_presets_boost_in_proportion_to_what_they_state():
     from pricelens.plans.presets import STEP
 
