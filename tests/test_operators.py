@@ -232,6 +232,13 @@ def test_best_round_does_not_depend_on_how_many_are_fitted_at_once(spark, monkey
     assert found[0] == pytest.approx(found[1])
 
 
+def test_training_rows_have_no_more_partitions_than_cores(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 1)
+    cores = spark.sparkContext.defaultParallelism
+    rows = models.packed(spark.range(0, 100 * cores, 1, 3 * cores))
+    assert rows.rdd.getNumPartitions() == cores and rows.count() == 100 * cores
+
+
 def test_presets_boost_in_proportion_to_what_they_state():
     from pricelens.plans.presets import STEP
 
