@@ -232,6 +232,17 @@ def test_best_round_does_not_depend_on_how_many_are_fitted_at_once(spark, monkey
     assert found[0] == pytest.approx(found[1])
 
 
+def test_colour_statistics_equal_their_plain_formulas():
+    pixels = np.random.default_rng(5).integers(0, 256, (64, 64, 3)).astype(float)
+    for v in (pixels, np.full((64, 64, 3), 7.0)):
+        found = images.color_stats(v)
+        assert [found[f"mean_{c}"] for c in "rgb"] == pytest.approx(v.mean(axis=(0, 1)))
+        assert [found[f"std_{c}"] for c in "rgb"] == pytest.approx(v.std(axis=(0, 1)))
+        assert (found["bright"], found["contrast"]) == pytest.approx((v.mean(), v.std()))
+        assert found["sat"] == pytest.approx((v.max(axis=2) - v.min(axis=2)).mean())
+        assert found["edges"] == pytest.approx(np.abs(np.diff(v, axis=0)).mean() + np.abs(np.diff(v, axis=1)).mean())
+
+
 def test_training_rows_have_no_more_partitions_than_cores(spark, monkeypatch):
     monkeypatch.setattr(models, "ROWS_PER_TASK", 1)
     cores = spark.sparkContext.defaultParallelism
