@@ -13,8 +13,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.functions import images
-from pricelens.operators import encoding, models, stats, topk, vectors
+from pricelens.functions import images, text
+from pricelens.operators import encoding, features, models, stats, topk, vectors
+from pricelens.operators.steps import Scale, TextBlock
 from pricelens.plans.presets import PRESETS, TABULAR_PROFILE
 from pricelens.sources import catalog, keyed_table
 
@@ -329,3 +330,24 @@ def test_png_filters_are_undone():
         ]
         filtered = (np.array(rows) % 256).astype(np.uint8)
         assert (images.unfiltered(np.array(kinds, np.uint8), filtered) == pixels).all()
+
+
+def test_scaled_text_columns_are_worked_out_once(spark):
+    listings = spark.createDataFrame([(1, "train", "Value: 12 oz, pack of 6 (made up for this test)")], "sample_id long, split string, catalog_content string")
+    block = TextBlock(preset="robust", labels=["weight"])
+    width = len(block.names())
+    scale = Scale(blocks=["text_block"], center={"text_block": [0.0] * width}, spread={"text_block": [1.0] * width})
+    scaled = scale.transform(block.transform(listings)).select("features")
+
+    def patterns(df):
+        return df._jdf.queryExecution().optimizedPlan().toJSON().count("expressions.RegExp")
+
+    assert 0 < patterns(scaled) <= patterns(features.preset_raw(listings, "robust"))
+    assert scaled.first()[0].toArray()[[0, 4, 6, 7, -1]].tolist() == [12.0, 6.0, 2.0, 72.0, 0.0]
+
+
+def test_whole_words_are_found_at_word_boundaries_only(spark):
+    texts = ["12 oz", "dozen", "éoz", "oz", "fl  oz", "10ct", "a piece.", "kg_", "(kg)", ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(text.unit_class_words(F.col("t"))).collect()]
+    assert got == ["weight", "other", "other", "weight", "weight", "other", "count", "other", "weight", "other"]
