@@ -11,6 +11,7 @@ import tempfile
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from pricelens.functions import images, text
@@ -351,3 +352,18 @@ def test_whole_words_are_found_at_word_boundaries_only(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(text.unit_class_words(F.col("t"))).collect()]
     assert got == ["weight", "other", "other", "weight", "weight", "other", "count", "other", "weight", "other"]
+
+
+def test_large_tables_get_all_rounds_at_once_with_the_same_result(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(Vectors.dense(x), float(x[0] + rng.normal())) for x in rng.random((400, 2))]
+    df = spark.createDataFrame(rows, ["features", "label"]).coalesce(1).persist()
+    profile = models.Profile("small", rounds=20, depth=2, patience=2)
+    fits, estimator = [], models.Profile.estimator
+    monkeypatch.setattr(models.Profile, "estimator", lambda self, *names: fits.append(self.rounds) or estimator(self, *names))
+    few = models.fit_until_worse(df, df, profile)[1]
+    assert fits[0] == 6
+    fits.clear()
+    monkeypatch.setattr(models, "MANY_ROWS", 400)
+    assert models.fit_until_worse(df, df, profile)[1] == few
+    assert fits == [20]
