@@ -235,6 +235,27 @@ def test_best_round_does_not_depend_on_how_many_are_fitted_at_once(spark, monkey
     assert found[0] == pytest.approx(found[1])
 
 
+def test_fit_that_is_best_after_some_patience_is_not_started_again(spark, monkeypatch):
+    fits = []
+
+    class Booster:  # stands for a model whose error is lowest after round 35
+        def __init__(self, rounds):
+            self.rounds = rounds
+
+        def fit(self, _):
+            fits.append(self.rounds)
+            return self
+
+        def evaluateEachIteration(self, *_):
+            return [abs(35.0 - i) for i in range(1, self.rounds + 1)]
+
+    monkeypatch.setattr(models.Profile, "estimator", lambda profile, *_: Booster(profile.rounds))
+    monkeypatch.setattr(models, "truncated", lambda model, rounds: rounds)
+    rows = spark.range(models.SOME_ROWS)
+    best, errors = models.fit_until_worse(rows, rows, models.Profile("p", rounds=200, patience=10))
+    assert (best, len(errors), len(fits)) == (35, 45, 1)
+
+
 def test_colour_statistics_equal_their_plain_formulas():
     pixels = np.random.default_rng(5).integers(0, 256, (64, 64, 3)).astype(float)
     for v in (pixels, np.full((64, 64, 3), 7.0)):
